@@ -12,15 +12,29 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators import entities, messages as msg
+from decimal import Decimal
+
+from parley.operators import conform, entities, history, sequence
+from parley.operators import messages as msg
+from parley.plans import approx, loads, reports, views
+from parley.plans import warehouse as warehouse_plan
 from parley.plans import dimensions as dims
-from parley.plans import reports, views
 from parley.plans.landed import Landed
+from parley.session import new_scratch_dir
+from parley.sinks import tables
+from parley.sinks.tables import Warehouse
+from parley.sources import audit
 from parley.sources import pages as src
+from parley.streaming import loads as streaming
+
+
+def _messages(w: Landed) -> DataFrame:
+    """The message table with its storage columns only."""
+    return w.messages.select(*msg.MESSAGE_COLUMNS)
 
 
 def _fact(w: Landed) -> DataFrame:
-    return views.fact_message(w.messages, w.members, w.channels)
+    return views.fact_message(_messages(w), w.members, w.channels)
 
 
 def _as_of(w: Landed, as_of: dt.date | None) -> Column:
@@ -283,3 +297,329 @@ def search_messages(
     """Messages of a named channel whose text contains ``query``, ignoring case."""
     w = Landed(spark, base)
     return msg.search_messages(w.messages, w.channels, channel_name, query)
+
+
+# Quality checks and audits.
+
+
+def audit_history_paging(spark: SparkSession, base: str) -> DataFrame:
+    """Per fetch run and channel: completeness of the landed history and the next cursor."""
+    return audit.audit_history_paging(Landed(spark, base).history_pages)
+
+
+def audit_star_paging(spark: SparkSession, base: str) -> DataFrame:
+    """Per star fetch run and member: missing page numbers and failures."""
+    return audit.audit_star_paging(Landed(spark, base).star_pages)
+
+
+def conform_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the message table's storage rules."""
+    _, rejects = conform.conform_messages(_messages(Landed(spark, base)))
+    return rejects
+
+
+def conform_members(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the member table's rules by member list elements."""
+    _, rejects = conform.conform_members(Landed(spark, base).user_pages)
+    return rejects
+
+
+def conform_channels(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the channel table's rules by channel list elements."""
+    _, rejects = conform.conform_channels(Landed(spark, base).channel_pages)
+    return rejects
+
+
+def conform_reactions(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the reaction table's limits."""
+    _, rejects = conform.conform_reactions(Landed(spark, base).reactions)
+    return rejects
+
+
+def repair_text(spark: SparkSession, base: str, max_chars: int = 4000) -> DataFrame:
+    """Messages whose text cannot be stored (invalid UTF-8 or over ``max_chars``), reported."""
+    _, report = msg.repair_text(_messages(Landed(spark, base)), max_chars)
+    return report
+
+
+def late_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages first landed after a fetch that could have returned them."""
+    w = Landed(spark, base)
+    return history.late_messages(w.message_items(), w.history_pages)
+
+
+def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    """Ids used by messages and reactions that no member or channel list contains."""
+    w = Landed(spark, base)
+    return history.orphan_references(w.messages, w.reactions, w.members, w.channels)
+
+
+# History kept by the type-1 tables only as their latest state.
+
+
+def message_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct text of each edited message, in order of first appearance."""
+    return history.message_edits(Landed(spark, base).message_items())
+
+
+def member_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Type-2 history of member attributes."""
+    return history.member_changes(Landed(spark, base).user_pages)
+
+
+def channel_membership_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Joins and leaves between consecutive channel list snapshots."""
+    return history.channel_membership_changes(Landed(spark, base).channel_pages)
+
+
+# Approximate dashboards.
+
+
+def approx_daily_active_members(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct posting members per day."""
+    return approx.approx_daily_active_members(_messages(Landed(spark, base)))
+
+
+def approx_message_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of message length per channel."""
+    return approx.approx_message_length_quantiles(_messages(Landed(spark, base)))
+
+
+def approx_top_reaction_names(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The most used reaction names of the workspace."""
+    return approx.top_reaction_names(Landed(spark, base).reactions, k)
+
+
+# Message loads against a warehouse.
+
+
+def _fetch_runs(w: Landed) -> list[int]:
+    """The distinct fetch runs of the landed history (one value per run)."""
+    rows = w.history_pages.select("fetched_at").distinct().orderBy("fetched_at").collect()
+    return [r[0] for r in rows]
+
+
+def _middle_run(w: Landed) -> int:
+    runs = _fetch_runs(w)
+    return runs[len(runs) // 2]
+
+
+def _default_now(w: Landed) -> Decimal:
+    return Decimal(_fetch_runs(w)[-1] + 1)
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, new_scratch_dir(spark, purpose))
+
+
+def upsert_messages(spark: SparkSession, base: str, split_at: int | None = None) -> DataFrame:
+    """Messages of pages fetched before ``split_at`` merged with those fetched from it on.
+
+    The later batch is upserted into a warehouse holding the earlier one, so
+    only the day partitions the later batch touches are rewritten.
+    """
+    w = Landed(spark, base)
+    split_at = split_at if split_at is not None else _middle_run(w)
+    items = w.message_items()
+    wh = _warehouse(spark, "upsert-messages")
+    wh.replace("message", msg.latest_occurrences(items.filter(F.col("fetched_at") < split_at)), "date_key")
+    wh.upsert_messages(msg.latest_occurrences(items.filter(F.col("fetched_at") >= split_at)))
+    return wh.read("message").select(*msg.MESSAGE_COLUMNS)
+
+
+def upsert_reactions(spark: SparkSession, base: str, split_at: int | None = None) -> DataFrame:
+    """Reactions of pages fetched before ``split_at``, plus the absent ones from later pages."""
+    w = Landed(spark, base)
+    split_at = split_at if split_at is not None else _middle_run(w)
+    items = w.message_items(with_reactions=True)
+    wh = _warehouse(spark, "upsert-reactions")
+    wh.replace("reaction", msg.reactions_of(items.filter(F.col("fetched_at") < split_at)), "date_key")
+    wh.insert_reactions(msg.reactions_of(items.filter(F.col("fetched_at") >= split_at)))
+    return wh.read("reaction").select(*msg.REACTION_COLUMNS)
+
+
+def last_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """The mark the next incremental run starts from."""
+    return tables.last_watermark(Landed(spark, base).run_log)
+
+
+def append_run_log(
+    spark: SparkSession, base: str, mark: Decimal | None = None, created_at: dt.datetime | None = None
+) -> DataFrame:
+    """The progress log after appending one row for a finished run."""
+    w = Landed(spark, base)
+    wh = _warehouse(spark, "run-log")
+    wh.replace("run_log", w.run_log)
+    mark = mark if mark is not None else _default_now(w)
+    created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    wh.append_run_log(mark, created_at)
+    return wh.run_log()
+
+
+def _log_before(w: Landed, fetched_at: int) -> DataFrame:
+    """The progress log as it stood when fetch run ``fetched_at`` started."""
+    started = F.timestamp_add("SECOND", F.lit(fetched_at), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return w.run_log.filter(F.col("created_at") < started)
+
+
+def incremental_window(
+    spark: SparkSession,
+    base: str,
+    oldest: Decimal | None = None,
+    latest: Decimal | None = None,
+    lookback: int = 0,
+) -> DataFrame:
+    """History items in (oldest - lookback, latest].
+
+    Defaults describe the newest fetch run: ``latest`` just after it starts,
+    ``oldest`` the mark the progress log held at that moment.
+    """
+    w = Landed(spark, base)
+    newest = _fetch_runs(w)[-1]
+    if oldest is None:
+        oldest = tables.last_watermark(_log_before(w, newest)).first()["mark"]
+    latest = latest if latest is not None else Decimal(newest + 1)
+    return loads.incremental_window(w.history_pages, oldest, latest, lookback)
+
+
+def load_incremental(
+    spark: SparkSession,
+    base: str,
+    fetched_at: int | None = None,
+    now: Decimal | None = None,
+    lookback: int = 0,
+) -> DataFrame:
+    """One incremental run of fetch run ``fetched_at`` (default: the newest), returning the rows it upserts.
+
+    The run starts from the progress log as it stood when that fetch started,
+    in a fresh warehouse, and appends its own log row when its pages are complete.
+    """
+    w = Landed(spark, base)
+    fetched_at = fetched_at if fetched_at is not None else _fetch_runs(w)[-1]
+    now = now if now is not None else Decimal(fetched_at + 1)
+    wh = _warehouse(spark, "incremental")
+    wh.replace("run_log", _log_before(w, fetched_at))
+    channels = loads.stored_channel_ids(w.channel_pages)
+    return loads.load_run(wh, w.history_pages, channels, fetched_at, now, lookback)
+
+
+def _reprocessed(spark: SparkSession, base: str, now: Decimal | None) -> Warehouse:
+    w = Landed(spark, base)
+    now = now if now is not None else _default_now(w)
+    wh = _warehouse(spark, "reprocess")
+    loads.reprocess(wh, w.history_pages, loads.stored_channel_ids(w.channel_pages), now)
+    return wh
+
+
+def reprocess_messages(spark: SparkSession, base: str, now: Decimal | None = None) -> DataFrame:
+    """Full reload of messages up to ``now`` (default: just after the newest fetch run)."""
+    return _reprocessed(spark, base, now).read("message").select(*msg.MESSAGE_COLUMNS)
+
+
+def load_reactions(spark: SparkSession, base: str, now: Decimal | None = None) -> DataFrame:
+    """The reaction table a full reload writes."""
+    return _reprocessed(spark, base, now).read("reaction").select(*msg.REACTION_COLUMNS)
+
+
+def replay_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed fetch run replayed in order from an empty warehouse."""
+    w = Landed(spark, base)
+    wh = _warehouse(spark, "replay")
+    created_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return loads.replay(wh, w.history_pages, loads.stored_channel_ids(w.channel_pages), created_at)
+
+
+def assign_surrogate_keys(spark: SparkSession, base: str, split_at: int | None = None) -> DataFrame:
+    """Integer message ids: messages of pages before ``split_at`` first, then the new ones."""
+    w = Landed(spark, base)
+    split_at = split_at if split_at is not None else _middle_run(w)
+    items = w.message_items()
+    old = msg.latest_occurrences(items.filter(F.col("fetched_at") < split_at))
+    return loads.assign_surrogate_keys(old, w.messages)
+
+
+def fact_message_compat(spark: SparkSession, base: str) -> DataFrame:
+    """The message fact in the original report's layout, with integer message ids."""
+    w = Landed(spark, base)
+    ids = loads.assign_surrogate_keys(w.messages, w.messages.limit(0))
+    return views.fact_message_compat(_fact(w), ids)
+
+
+# Streaming loads over the landed page files.
+
+
+def _run_history_stream(spark: SparkSession, base: str, daily_counts: bool = False) -> Warehouse:
+    wh = _warehouse(spark, "stream")
+    query = streaming.stream_history(
+        spark, base, wh, streaming.checkpoint_of(wh.root, "history"), daily_counts=daily_counts
+    )
+    query.awaitTermination()
+    return wh
+
+
+def stream_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The message table a streaming load of the landed history leaves."""
+    return _run_history_stream(spark, base).read("message").select(*msg.MESSAGE_COLUMNS)
+
+
+def stream_reactions(spark: SparkSession, base: str) -> DataFrame:
+    """The reaction table a streaming load of the landed history leaves."""
+    return _run_history_stream(spark, base).read("reaction").select(*msg.REACTION_COLUMNS)
+
+
+def stream_channel_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel and day counts maintained by the streaming load."""
+    wh = _run_history_stream(spark, base, daily_counts=True)
+    return wh.spark.read.parquet(wh.path("daily_count")).select(
+        "channel_id", F.col("date_key").cast("int").alias("date_key"), "messages", "members"
+    )
+
+
+def stream_member_upserts(spark: SparkSession, base: str) -> DataFrame:
+    """The member table a streaming load of the landed member lists leaves."""
+    wh = _warehouse(spark, "stream-members")
+    streaming.stream_members(spark, base, wh, streaming.checkpoint_of(wh.root, "members")).awaitTermination()
+    return streaming.member_table(wh)
+
+
+def stream_page_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Failed history pages quarantined by the streaming load, each once."""
+    wh = _warehouse(spark, "stream-errors")
+    sink = wh.path("page_error")
+    streaming.stream_page_errors(spark, base, sink, streaming.checkpoint_of(wh.root, "errors")).awaitTermination()
+    return spark.read.schema(
+        "request_id string, fetched_at bigint, page int, channel_id string, error string"
+    ).parquet(sink)
+
+
+# The whole job.
+
+
+def build_warehouse(
+    spark: SparkSession,
+    base: str,
+    init: bool = True,
+    full: bool = True,
+    now: Decimal | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Load every table from the landed pages into a warehouse and register the reporting views.
+
+    Returns one row per table or view with its row count.
+    """
+    w = Landed(spark, base)
+    wh = Warehouse(spark, warehouse) if warehouse else _warehouse(spark, "warehouse")
+    return warehouse_plan.build(wh, w, init=init, full=full, now=now if now is not None else _default_now(w))
+
+
+# Ordered scans within a channel.
+
+
+def first_reply_latency(spark: SparkSession, base: str) -> DataFrame:
+    """For each message, who wrote next in its channel and how many seconds later."""
+    return sequence.first_reply_latency(_messages(Landed(spark, base)))
+
+
+def conversation_sessions(spark: SparkSession, base: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each channel's messages split into conversations at silences over ``gap_seconds``."""
+    return sequence.conversation_sessions(_messages(Landed(spark, base)), gap_seconds)

@@ -46,6 +46,37 @@ def latest_messages(items: DataFrame) -> DataFrame:
     )
 
 
+ORDER_COLUMNS = ["fetched_at", "page", "position"]
+STORED_MESSAGE_COLUMNS = MESSAGE_COLUMNS + ORDER_COLUMNS
+
+
+def latest_occurrences(rows: DataFrame) -> DataFrame:
+    """One row per message: its latest occurrence's text and coordinates.
+
+    ``rows`` carry the message key, text and the occurrence coordinates; they
+    may be raw items or stored rows. Keeping the coordinates in the stored
+    table makes merges commutative and idempotent: merging batches in any
+    order, or one batch twice, gives the same table.
+    """
+    latest = F.max(F.struct(*ORDER_COLUMNS, "text"))
+    return (
+        rows.groupBy(*MESSAGE_KEY)
+        .agg(latest.alias("_l"))
+        .select(
+            *MESSAGE_KEY,
+            F.col("_l.text").alias("text"),
+            ts_date_key("ts").alias("date_key"),
+            *[F.col(f"_l.{c}").alias(c) for c in ORDER_COLUMNS],
+        )
+    )
+
+
+def merge_stored_messages(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Upsert keeping, per message, the occurrence with the greatest (fetched_at, page, position)."""
+    cols = STORED_MESSAGE_COLUMNS
+    return latest_occurrences(target.select(*cols).unionByName(source.select(*cols)))
+
+
 def reactions_of(items: DataFrame) -> DataFrame:
     """Distinct (message, reaction name, reactor) rows of message items with reactions.
 

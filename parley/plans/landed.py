@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parley.operators import entities
 from parley.operators.flatten import message_items
-from parley.operators.messages import latest_messages, reactions_of
+from parley.operators.messages import latest_occurrences, reactions_of
 from parley.sources.pages import read_pages, read_run_log, usable
 
 
@@ -87,8 +87,8 @@ class Landed:
 
     @cached_property
     def messages(self) -> DataFrame:
-        """The message table of one upsert of every landed history page."""
-        return latest_messages(self.message_items())
+        """The message table of one upsert of every landed history page, with occurrence coordinates."""
+        return latest_occurrences(self.message_items())
 
     @cached_property
     def reactions(self) -> DataFrame:
