@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parley.functions import calendar as cal
 from parley.functions.epoch import date_key_to_date, seconds_to_date
 from parley.operators.entities import UNKNOWN
+from parley.plans.landed import with_landed
 
 
 def _month_of(date_key: Column) -> Column:
@@ -305,3 +306,164 @@ def default_as_of(history_pages: DataFrame) -> Column:
 
 def as_of_literal(day: dt.date) -> Column:
     return F.lit(day)
+
+
+# Reference SQL (DuckDB) of the reports, over the landed tables.
+
+
+# Fiscal parts of a date ``d`` with the default offset of 3 (year starts in October).
+_FISCAL_SQL = r"""
+  'FY ' || lpad(((year(d) - CAST(month(d) < 10 AS INTEGER)) % 100)::VARCHAR, 2, '0') || '/' ||
+  lpad(((year(d) - CAST(month(d) < 10 AS INTEGER) + 1) % 100)::VARCHAR, 2, '0')
+"""
+
+CHANNEL_DAILY_ACTIVITY_SQL = with_landed(r"""
+SELECT channel_id, date_key, count(*) AS messages, count(DISTINCT member_id) AS members
+FROM fact GROUP BY ALL
+""")
+
+MEMBER_MONTHLY_ACTIVITY_SQL = with_landed(r"""
+SELECT member_id, date_key // 100 AS month, count(*) AS messages,
+       count(DISTINCT date_key) AS active_days, count(DISTINCT channel_id) AS channels
+FROM fact WHERE date_key IS NOT NULL GROUP BY ALL
+""")
+
+CHANNEL_HOURLY_HEATMAP_SQL = with_landed(r"""
+SELECT channel_id, dayofweek(ts_utc) + 1 AS weekday, hour(ts_utc) AS hour, count(*) AS messages
+FROM fact WHERE ts_utc IS NOT NULL GROUP BY ALL
+""")
+
+FISCAL_QUARTER_ACTIVITY_SQL = with_landed(r"""
+, dated AS (SELECT *, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS d
+            FROM fact WHERE date_key IS NOT NULL)
+SELECT channel_id, """ + _FISCAL_SQL + r""" AS fiscal_year,
+       ((month(d) - 1 + 3) % 12) // 3 + 1 AS fiscal_quarter,
+       count(*) AS messages, count(DISTINCT member_id) AS members
+FROM dated GROUP BY ALL
+""")
+
+TOP_REACTIONS_PER_CHANNEL_SQL = with_landed(r"""
+, counts AS (SELECT channel_id, name, count(*) AS uses FROM reactions GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY uses DESC, name ASC) AS rank
+           FROM counts)
+SELECT channel_id, CAST(rank AS INTEGER) AS rank, name, uses FROM ranked WHERE rank <= 5
+""")
+
+MEMBER_ENGAGEMENT_SQL = with_landed(r"""
+SELECT m.id AS member_id,
+  (SELECT count(*) FROM msg WHERE msg.member_id = m.id) AS messages_sent,
+  (SELECT count(*) FROM reactions r WHERE r.reactor_id = m.id) AS reactions_given,
+  (SELECT count(*) FROM reactions r WHERE r.member_id = m.id) AS reactions_received,
+  (SELECT count(DISTINCT channel_id) FROM channel_members cm WHERE cm.member_id = m.id) AS channels
+FROM members m WHERE m.id <> 'Unknown'
+""")
+
+REACTION_PAIRS_SQL = with_landed(r"""
+, pairs AS (SELECT reactor_id, member_id AS author_id, count(*) AS reactions FROM reactions
+            WHERE reactor_id IS NOT NULL AND member_id IS NOT NULL AND reactor_id <> member_id GROUP BY ALL)
+SELECT p.reactor_id, p.author_id, p.reactions,
+       EXISTS (SELECT 1 FROM pairs q WHERE q.reactor_id = p.author_id AND q.author_id = p.reactor_id) AS mutual
+FROM pairs p
+""")
+
+_AS_OF_SQL = "(SELECT CAST(make_timestamp(max(fetched_at) * 1000000) AS DATE) FROM history_pages)"
+
+INACTIVE_MEMBERS_SQL = with_landed(r"""
+, dated AS (SELECT member_id, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS d
+            FROM msg WHERE date_key IS NOT NULL),
+last AS (SELECT member_id, max(d) AS last_message_date FROM dated WHERE d <= """ + _AS_OF_SQL + r""" GROUP BY ALL)
+SELECT m.id AS member_id, m.name, l.last_message_date
+FROM members m LEFT JOIN last l ON l.member_id = m.id
+WHERE m.id <> 'Unknown' AND NOT coalesce(m.is_deleted, false) AND NOT coalesce(m.is_bot, false)
+  AND (l.last_message_date IS NULL OR l.last_message_date <= """ + _AS_OF_SQL + r""" - 90)
+""")
+
+STALE_CHANNELS_SQL = with_landed(r"""
+, dated AS (SELECT channel_id, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS d
+            FROM msg WHERE date_key IS NOT NULL),
+last AS (SELECT channel_id, max(d) AS last_message_date FROM dated WHERE d <= """ + _AS_OF_SQL + r""" GROUP BY ALL)
+SELECT c.id AS channel_id, c.name, l.last_message_date,
+       (SELECT count(*) FROM channel_members cm WHERE cm.channel_id = c.id) AS members
+FROM channels c LEFT JOIN last l ON l.channel_id = c.id
+WHERE c.id <> 'Unknown' AND NOT coalesce(c.is_archived, false)
+  AND CAST(make_timestamp(c.created * 1000000) AS DATE) <= """ + _AS_OF_SQL + r"""
+  AND (l.last_message_date IS NULL OR l.last_message_date <= """ + _AS_OF_SQL + r""" - 60)
+""")
+
+CHANNEL_GROWTH_SQL = with_landed(r"""
+, monthly AS (
+  SELECT CAST(strftime(make_timestamp(created * 1000000), '%Y%m') AS INTEGER) AS month,
+         count(*) AS created, count(*) FILTER (WHERE is_archived) AS archived
+  FROM channels WHERE id <> 'Unknown' AND created IS NOT NULL GROUP BY ALL)
+SELECT month, created, CAST(sum(created) OVER (ORDER BY month) AS BIGINT) AS total, archived FROM monthly
+""")
+
+BOT_MESSAGE_SHARE_SQL = with_landed(r"""
+SELECT m.channel_id, m.date_key // 100 AS month, count(*) AS messages,
+       count(*) FILTER (WHERE m.member_id IN (SELECT id FROM members WHERE is_bot)) AS bot_messages,
+       bot_messages / count(*) AS share
+FROM msg m WHERE m.date_key IS NOT NULL GROUP BY ALL
+""")
+
+STARRED_MESSAGE_AUTHORS_SQL = with_landed(r"""
+, sp AS (SELECT DISTINCT ON (request_id) * FROM star_pages
+         WHERE ok AND fetched_at = (SELECT max(fetched_at) FROM star_pages WHERE ok)
+           AND member_id IN (SELECT id FROM members WHERE id <> 'Unknown')),
+items AS (SELECT member_id, unnest(items) AS i FROM sp)
+SELECT i.message."user" AS author_id, count(*) AS stars, count(DISTINCT member_id) AS starrers
+FROM items WHERE lower(i.type) = 'message' AND lower(i.message.type) = 'message' GROUP BY ALL
+""")
+
+USER_GROUP_REACH_SQL = with_landed(r"""
+SELECT g.group_id,
+  (SELECT count(DISTINCT member_id) FROM group_members gm WHERE gm.group_id = g.group_id) AS members,
+  (SELECT count(DISTINCT channel_id) FROM group_channels gc WHERE gc.group_id = g.group_id) AS channels,
+  (SELECT count(DISTINCT cm.member_id) FROM channel_members cm
+    WHERE cm.channel_id IN (SELECT channel_id FROM group_channels gc WHERE gc.group_id = g.group_id))
+    AS channel_members
+FROM (SELECT DISTINCT id AS group_id FROM user_groups WHERE id IS NOT NULL) g
+""")
+
+REACTIONS_PER_MESSAGE_SQL = with_landed(r"""
+, per AS (SELECT channel_id, member_id, ts, count(*) AS n FROM reactions GROUP BY ALL)
+SELECT m.channel_id, m.date_key // 100 AS month, count(*) AS messages,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS reactions, count(p.n) AS reacted,
+       coalesce(sum(p.n), 0) / count(*) AS per_message
+FROM msg m LEFT JOIN per p
+  ON p.channel_id = m.channel_id AND p.member_id IS NOT DISTINCT FROM m.member_id AND p.ts = m.ts
+WHERE m.date_key IS NOT NULL GROUP BY ALL
+""")
+
+# Holiday label of a date ``date``, with weekday 0 = Sunday as DuckDB counts.
+HOLIDAY_CASE_SQL = r"""
+CASE
+  WHEN month(date) = 1 AND day(date) = 1 THEN 'New Year''s Day'
+  WHEN month(date) = 2 AND day(date) = 14 THEN 'Valentine''s Day'
+  WHEN month(date) = 3 AND day(date) = 17 THEN 'Saint Patrick''s Day'
+  WHEN month(date) = 7 AND day(date) = 4 THEN 'Independence Day'
+  WHEN month(date) = 10 AND day(date) = 31 THEN 'Halloween'
+  WHEN month(date) = 12 AND day(date) = 25 THEN 'Christmas Day'
+  WHEN month(date) = 1 AND dayofweek(date) = 1 AND day(date) BETWEEN 15 AND 21 AND year(date) >= 1983
+    THEN 'Martin Luther King Jr Day'
+  WHEN month(date) = 2 AND dayofweek(date) = 1 AND day(date) BETWEEN 15 AND 21 THEN 'President''s Day'
+  WHEN month(date) = 5 AND dayofweek(date) = 0 AND day(date) BETWEEN 8 AND 14 THEN 'Mother''s Day'
+  WHEN month(date) = 5 AND dayofweek(date) = 1 AND day(date) >= 25 THEN 'Memorial Day'
+  WHEN month(date) = 6 AND dayofweek(date) = 0 AND day(date) BETWEEN 15 AND 21 THEN 'Father''s Day'
+  WHEN month(date) = 9 AND dayofweek(date) = 1 AND day(date) <= 7 THEN 'Labor Day'
+  WHEN month(date) = 11 AND dayofweek(date) = 2 AND day(date) BETWEEN 2 AND 8 THEN 'Election Day'
+  WHEN month(date) = 11 AND dayofweek(date) = 4 AND day(date) BETWEEN 22 AND 28 THEN 'Thanksgiving Day'
+END
+"""
+
+HOLIDAY_ACTIVITY_SQL = with_landed(r"""
+, span AS (SELECT min(date_key) AS lo, max(date_key) AS hi FROM fact WHERE date_key IS NOT NULL),
+days AS (SELECT CAST(g AS DATE) AS date FROM span,
+         generate_series(strptime(CAST(lo AS VARCHAR), '%Y%m%d'), strptime(CAST(hi AS VARCHAR), '%Y%m%d'),
+                         INTERVAL 1 DAY) t(g)),
+hol AS (SELECT date, """ + HOLIDAY_CASE_SQL + r""" AS holiday_text FROM days),
+per_day AS (SELECT date_key, count(*) AS messages, count(DISTINCT member_id) AS members
+            FROM fact WHERE date_key IS NOT NULL GROUP BY ALL)
+SELECT h.date, h.holiday_text, coalesce(p.messages, 0) AS messages, coalesce(p.members, 0) AS members
+FROM hol h LEFT JOIN per_day p ON p.date_key = CAST(strftime(h.date, '%Y%m%d') AS INTEGER)
+WHERE h.holiday_text IS NOT NULL
+""")
