@@ -292,7 +292,7 @@ def reactions_per_message(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_messages(
-    spark: SparkSession, base: str, channel_name: str = "general", query: str = "deploy"
+    spark: SparkSession, base: str, channel_name: str = "general", query: str = "release"
 ) -> DataFrame:
     """Messages of a named channel whose text contains ``query``, ignoring case."""
     w = Landed(spark, base)

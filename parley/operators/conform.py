@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parley.functions.epoch import is_readable_ts
 from parley.operators.flatten import channel_elements, member_elements
 from parley.operators.messages import MESSAGE_KEY, REACTION_KEY
+from parley.plans.landed_sql import with_landed
 from parley.sources.pages import usable_distinct
 
 # Longest values the reference tables store: text columns of the entity
@@ -100,3 +101,51 @@ def conform_channels(channel_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         elements,
         ["name", "creator_id", "topic", "topic_creator_id", "purpose", "purpose_creator_id"],
     )
+
+
+# Reference SQL (DuckDB) of the checks, over the landed tables.
+
+CONFORM_MESSAGES_SQL = with_landed(r"""
+SELECT channel_id, member_id, ts, 'ts_too_long' AS reason FROM msg WHERE length(ts) > 60
+UNION ALL SELECT channel_id, member_id, ts, 'member_id_too_long' FROM msg WHERE length(member_id) > 40
+UNION ALL SELECT channel_id, member_id, ts, 'channel_id_too_long' FROM msg WHERE length(channel_id) > 40
+UNION ALL SELECT channel_id, member_id, ts, 'ts_unreadable' FROM msg
+  WHERE ts IS NULL OR NOT regexp_full_match(ts, '[0-9]+(\.[0-9]{1,6})?')
+""")
+
+CONFORM_REACTIONS_SQL = with_landed(r"""
+SELECT channel_id, member_id, ts, name, reactor_id, 'name_too_long' AS reason FROM reactions WHERE length(name) > 50
+UNION ALL SELECT channel_id, member_id, ts, name, reactor_id, 'reactor_id_too_long' FROM reactions
+  WHERE length(reactor_id) > 50
+UNION ALL SELECT channel_id, member_id, ts, name, reactor_id, 'reactor_id_null' FROM reactions WHERE reactor_id IS NULL
+""")
+
+
+def _conform_elements_sql(table: str, payload: str, long_text: str) -> str:
+    return r"""
+WITH el AS (
+  SELECT p.request_id, p.fetched_at, unnest(p.{payload}) AS e, generate_subscripts(p.{payload}, 1) AS position
+  FROM (SELECT DISTINCT ON (request_id) * FROM {table} WHERE ok) p),
+rep AS (SELECT fetched_at, e.id AS id FROM el WHERE e.id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+SELECT request_id, CAST(position AS INTEGER) AS position, e.id AS id, 'id_null' AS reason FROM el WHERE e.id IS NULL
+UNION ALL
+SELECT request_id, CAST(position AS INTEGER), e.id, 'id_repeated' FROM el
+  WHERE EXISTS (SELECT 1 FROM rep WHERE rep.fetched_at = el.fetched_at AND rep.id = el.e.id)
+UNION ALL
+SELECT request_id, CAST(position AS INTEGER), e.id, 'too_long' FROM el WHERE {long_text}
+""".format(table=table, payload=payload, long_text=long_text)
+
+
+CONFORM_MEMBERS_SQL = _conform_elements_sql(
+    "user_pages",
+    "members",
+    "coalesce(length(e.name) > 255 OR length(e.real_name) > 255 OR length(e.tz) > 255"
+    " OR length(e.profile.email) > 255 OR length(e.profile.image_512) > 255, false)",
+)
+
+CONFORM_CHANNELS_SQL = _conform_elements_sql(
+    "channel_pages",
+    "channels",
+    "coalesce(length(e.name) > 255 OR length(e.creator) > 255 OR length(e.topic.value) > 255"
+    " OR length(e.topic.creator) > 255 OR length(e.purpose.value) > 255 OR length(e.purpose.creator) > 255, false)",
+)

@@ -17,6 +17,7 @@ from parley.operators.flatten import (
     star_items,
     usergroup_elements,
 )
+from parley.plans.landed_sql import with_landed
 from parley.schemas import CHANNEL, MEMBER
 from parley.sources.pages import latest_fetch, usable, usable_distinct
 
@@ -141,3 +142,29 @@ def stars_table(star_pages: DataFrame, members: DataFrame) -> DataFrame:
         F.when(is_message, F.col("message_ts")).alias("ts"),
         F.when(is_message, F.col("message_user")).alias("message_member_id"),
     )
+
+
+# Reference SQL (DuckDB) of the entity tables, over the landed tables.
+
+LOAD_MEMBERS_SQL = with_landed("SELECT * FROM members")
+LOAD_CHANNELS_SQL = with_landed("SELECT * FROM channels")
+LOAD_CHANNEL_MEMBERS_SQL = with_landed("SELECT * FROM channel_members")
+LOAD_USER_GROUPS_SQL = with_landed("SELECT * FROM user_groups")
+LOAD_GROUP_MEMBERS_SQL = with_landed("SELECT * FROM group_members")
+LOAD_GROUP_CHANNELS_SQL = with_landed("SELECT * FROM group_channels")
+DISTINCT_IDS_SQL = with_landed(r"""
+SELECT DISTINCT 'member' AS kind, id FROM members WHERE id <> 'Unknown'
+UNION ALL
+SELECT DISTINCT 'channel' AS kind, id FROM channels WHERE id <> 'Unknown'
+""")
+LOAD_STARS_SQL = with_landed(r"""
+, sp AS (SELECT DISTINCT ON (request_id) * FROM star_pages
+         WHERE ok AND fetched_at = (SELECT max(fetched_at) FROM star_pages WHERE ok)
+           AND member_id IN (SELECT id FROM members WHERE id <> 'Unknown')),
+items AS (SELECT member_id, unnest(items) AS i FROM sp)
+SELECT member_id, i.type AS star_type, i.channel AS channel_id,
+       CASE WHEN lower(i.type) = 'message' THEN i.message.ts END AS ts,
+       CASE WHEN lower(i.type) = 'message' THEN i.message."user" END AS message_member_id
+FROM items
+WHERE lower(i.type) = 'channel' OR (lower(i.type) = 'message' AND lower(i.message.type) = 'message')
+""")

@@ -16,6 +16,7 @@ from parley.functions.epoch import epoch_seconds
 from parley.operators.entities import UNKNOWN
 from parley.operators.flatten import channel_elements, member_elements
 from parley.operators.messages import MESSAGE_KEY
+from parley.plans.landed_sql import with_landed
 from parley.sources.pages import usable, usable_distinct
 
 
@@ -81,10 +82,9 @@ def channel_membership_changes(channel_pages: DataFrame) -> DataFrame:
     each snapshot's member sets are re-keyed onto the next run, so the
     comparison is a pair of anti joins rather than a full outer join.
     """
-    elements = channel_elements(usable_distinct(channel_pages), with_members=True).filter(
-        F.col("id").isNotNull()
-    )
-    runs = elements.select("fetched_at").distinct()
+    pages = usable_distinct(channel_pages)
+    elements = channel_elements(pages, with_members=True).filter(F.col("id").isNotNull())
+    runs = pages.select("fetched_at").distinct()
     order = Window.orderBy("fetched_at")
     next_run = runs.select(
         F.col("fetched_at").alias("_prev_run"), F.lead("fetched_at").over(order).alias("fetched_at")
@@ -114,10 +114,10 @@ def late_messages(items: DataFrame, history_pages: DataFrame) -> DataFrame:
     are counted inside the array without expanding rows.
     """
     first_seen = (
-        items.withColumn("_secs", epoch_seconds("ts"))
-        .filter(F.col("_secs").isNotNull())
+        items.filter(epoch_seconds("ts").isNotNull())
         .groupBy(*MESSAGE_KEY)
-        .agg(F.min("fetched_at").alias("first_fetched_at"), F.first("_secs").alias("_secs"))
+        .agg(F.min("fetched_at").alias("first_fetched_at"))
+        .withColumn("_secs", epoch_seconds("ts"))
     )
     runs = (
         usable(history_pages)
@@ -167,3 +167,83 @@ def orphan_references(
         .unionByName(unknown_uses(messages, "channel_id", channels, "message_channel"))
         .unionByName(unknown_uses(reactions, "reactor_id", members, "reactor"))
     )
+
+
+# Reference SQL (DuckDB) of the history reports, over the landed tables.
+
+MESSAGE_EDITS_SQL = with_landed(r"""
+, occ AS (SELECT channel_id, member_id, ts, text, fetched_at, page, position,
+                 row_number() OVER (PARTITION BY channel_id, member_id, ts, text
+                                    ORDER BY fetched_at, page, position) AS rn
+          FROM kept),
+firsts AS (SELECT * FROM occ WHERE rn = 1),
+multi AS (SELECT channel_id, member_id, ts FROM firsts GROUP BY ALL HAVING count(*) > 1)
+SELECT f.channel_id, f.member_id, f.ts,
+       CAST(row_number() OVER (PARTITION BY f.channel_id, f.member_id, f.ts
+                               ORDER BY f.fetched_at, f.page, f.position) AS INTEGER) AS version,
+       f.text, f.fetched_at AS first_fetched_at
+FROM firsts f JOIN multi m ON m.channel_id = f.channel_id
+  AND m.member_id IS NOT DISTINCT FROM f.member_id AND m.ts IS NOT DISTINCT FROM f.ts
+""")
+
+MEMBER_CHANGES_SQL = with_landed(r"""
+, snap AS (SELECT e.id AS id, fetched_at, e.name AS name, e.real_name AS real_name,
+                  e.is_deleted AS is_deleted, e.is_admin AS is_admin, e.is_bot AS is_bot,
+                  e.profile.email AS email,
+                  row_number() OVER (PARTITION BY e.id, fetched_at ORDER BY page DESC, position DESC) AS rn
+           FROM up_el WHERE e.id IS NOT NULL),
+s AS (SELECT * FROM snap WHERE rn = 1),
+ch AS (SELECT *, lag(ROW(name, real_name, is_deleted, is_admin, is_bot, email))
+                   OVER (PARTITION BY id ORDER BY fetched_at) AS prev FROM s),
+starts AS (SELECT * FROM ch
+           WHERE prev IS NULL OR prev IS DISTINCT FROM ROW(name, real_name, is_deleted, is_admin, is_bot, email)),
+periods AS (SELECT *, lead(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at) AS valid_to FROM starts)
+SELECT id, fetched_at AS valid_from, valid_to, valid_to IS NULL AS is_current,
+       name, real_name, is_deleted, is_admin, is_bot, email
+FROM periods
+""")
+
+CHANNEL_MEMBERSHIP_CHANGES_SQL = r"""
+WITH pages AS (SELECT DISTINCT ON (request_id) * FROM channel_pages WHERE ok),
+el AS (SELECT fetched_at, unnest(channels) AS e FROM pages),
+runs AS (SELECT fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at) AS prev
+         FROM (SELECT DISTINCT fetched_at FROM pages)),
+listed AS (SELECT DISTINCT fetched_at, e.id AS channel_id FROM el WHERE e.id IS NOT NULL),
+mem AS (SELECT DISTINCT fetched_at, channel_id, member_id FROM (
+          SELECT fetched_at, e.id AS channel_id, unnest(e.members) AS member_id FROM el WHERE e.id IS NOT NULL)
+        WHERE member_id IS NOT NULL),
+pairs AS (SELECT r.fetched_at, r.prev, l.channel_id FROM runs r
+          JOIN listed l ON l.fetched_at = r.fetched_at
+          JOIN listed l2 ON l2.fetched_at = r.prev AND l2.channel_id = l.channel_id)
+SELECT p.fetched_at, p.channel_id, a.member_id, 'joined' AS change
+FROM pairs p JOIN mem a ON a.fetched_at = p.fetched_at AND a.channel_id = p.channel_id
+WHERE NOT EXISTS (SELECT 1 FROM mem b WHERE b.fetched_at = p.prev AND b.channel_id = p.channel_id
+                  AND b.member_id = a.member_id)
+UNION ALL
+SELECT p.fetched_at, p.channel_id, b.member_id, 'left'
+FROM pairs p JOIN mem b ON b.fetched_at = p.prev AND b.channel_id = p.channel_id
+WHERE NOT EXISTS (SELECT 1 FROM mem a WHERE a.fetched_at = p.fetched_at AND a.channel_id = p.channel_id
+                  AND a.member_id = b.member_id)
+"""
+
+LATE_MESSAGES_SQL = with_landed(r"""
+, firsts AS (SELECT channel_id, member_id, ts, min(fetched_at) AS first_fetched_at, any_value(secs) AS secs
+             FROM kept WHERE secs IS NOT NULL GROUP BY channel_id, member_id, ts),
+runs AS (SELECT DISTINCT channel_id, fetched_at FROM history_pages WHERE ok)
+SELECT f.channel_id, f.member_id, f.ts, f.first_fetched_at, count(*) AS missed_fetches,
+       f.first_fetched_at - f.secs AS delay_seconds
+FROM firsts f JOIN runs r ON r.channel_id = f.channel_id AND r.fetched_at < f.first_fetched_at
+  AND r.fetched_at >= f.secs
+GROUP BY ALL
+""")
+
+ORPHAN_REFERENCES_SQL = with_landed(r"""
+SELECT 'message_author' AS kind, member_id AS id, count(*) AS uses FROM msg
+WHERE member_id IS NOT NULL AND member_id NOT IN (SELECT id FROM members WHERE id <> 'Unknown') GROUP BY ALL
+UNION ALL
+SELECT 'message_channel', channel_id, count(*) FROM msg
+WHERE channel_id IS NOT NULL AND channel_id NOT IN (SELECT id FROM channels WHERE id <> 'Unknown') GROUP BY ALL
+UNION ALL
+SELECT 'reactor', reactor_id, count(*) FROM reactions
+WHERE reactor_id IS NOT NULL AND reactor_id NOT IN (SELECT id FROM members WHERE id <> 'Unknown') GROUP BY ALL
+""")

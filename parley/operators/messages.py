@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.epoch import ts_date_key
+from parley.plans.landed_sql import with_landed
 
 MESSAGE_KEY = ["channel_id", "member_id", "ts"]
 REACTION_KEY = MESSAGE_KEY + ["name", "reactor_id"]
@@ -155,3 +156,23 @@ def search_messages(
         F.col("text").isNotNull() & F.contains(F.lower("text"), F.lower(F.lit(query)))
     )
     return hits.join(named, "channel_id", "left_semi").select(*MESSAGE_KEY, "text")
+
+
+# Reference SQL (DuckDB) of the message and reaction tables, over the landed tables.
+
+MESSAGE_TABLE_SQL = with_landed("SELECT channel_id, member_id, ts, text, date_key FROM msg")
+
+REACTION_TABLE_SQL = with_landed("SELECT channel_id, member_id, ts, name, reactor_id, date_key FROM reactions")
+
+# Search of channel 'general' for 'release', the defaults of the search job.
+SEARCH_MESSAGES_SQL = with_landed(r"""
+SELECT channel_id, member_id, ts, text FROM msg
+WHERE channel_id IN (SELECT id FROM channels WHERE name = 'general')
+  AND text IS NOT NULL AND contains(lower(text), lower('release'))
+""")
+
+# Texts over 4000 characters, the default limit of the repair job. Text that is
+# not valid UTF-8 cannot be loaded into DuckDB, so only the length rule appears.
+REPAIR_TEXT_SQL = with_landed(r"""
+SELECT channel_id, member_id, ts, CAST(length(text) AS INTEGER) AS chars FROM msg WHERE length(text) > 4000
+""")

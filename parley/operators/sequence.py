@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.epoch import is_readable_ts, ts_value
+from parley.plans.landed_sql import with_landed
 
 BUCKET_SECONDS = 3600
 
@@ -193,3 +194,32 @@ def first_reply_latency(messages: DataFrame, bucket_seconds: int = BUCKET_SECOND
             (F.col("_reply.v") - F.col("v")).cast("decimal(20,6)").alias("reply_seconds"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the scans, over the landed tables: plain windows
+# over whole channels for sessions, and a pairwise search for replies.
+
+CONVERSATION_SESSIONS_SQL = with_landed(r"""
+, t AS (SELECT channel_id, member_id, ts, TRY_CAST(ts AS DECIMAL(20,6)) AS v FROM msg
+        WHERE regexp_full_match(ts, '[0-9]+(\.[0-9]{1,6})?')),
+g AS (SELECT *, CASE WHEN lag(v) OVER w IS NULL OR v - lag(v) OVER w > 1800 THEN 1 ELSE 0 END AS s
+      FROM t WHERE v IS NOT NULL WINDOW w AS (PARTITION BY channel_id ORDER BY v, ts)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY channel_id ORDER BY v, ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT channel_id, first(ts ORDER BY v ASC, ts ASC) AS start_ts, first(ts ORDER BY v DESC, ts ASC) AS end_ts,
+       count(*) AS messages, count(DISTINCT member_id) AS members
+FROM n GROUP BY channel_id, sid
+""")
+
+FIRST_REPLY_LATENCY_SQL = with_landed(r"""
+, t AS (SELECT channel_id, member_id, ts, TRY_CAST(ts AS DECIMAL(20,6)) AS v FROM msg
+        WHERE member_id IS NOT NULL AND regexp_full_match(ts, '[0-9]+(\.[0-9]{1,6})?')),
+t2 AS (SELECT * FROM t WHERE v IS NOT NULL),
+cand AS (SELECT a.channel_id, a.member_id, a.ts, a.v, min(b.v) AS rv
+         FROM t2 a JOIN t2 b ON b.channel_id = a.channel_id AND b.v > a.v AND b.member_id <> a.member_id
+         GROUP BY ALL)
+SELECT c.channel_id, c.member_id, c.ts,
+       (SELECT min(b.member_id) FROM t2 b WHERE b.channel_id = c.channel_id AND b.v = c.rv
+          AND b.member_id <> c.member_id) AS reply_member_id,
+       CAST(c.rv - c.v AS DECIMAL(20,6)) AS reply_seconds
+FROM cand c
+""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parley.functions import calendar as cal
 from parley.functions.epoch import date_key_of_date, date_key_to_date, ts_date_key, ts_time_key
+from parley.plans.landed_sql import with_landed
 
 log = logging.getLogger(__name__)
 
@@ -210,3 +211,83 @@ def report_time_key_gaps(messages: DataFrame, times: DataFrame) -> int:
 def message_date_keys(items: DataFrame) -> DataFrame:
     """``date_key`` of every message item: the input that widens the date range."""
     return items.select(ts_date_key("ts").alias("date_key"))
+
+
+# Reference SQL (DuckDB) of the generated dimensions with their defaults, over
+# the landed tables (which only widen the date range). Weekday 0 is Sunday in DuckDB.
+
+# Holiday label of a date ``date``, with weekday 0 = Sunday as DuckDB counts.
+HOLIDAY_CASE_SQL = r"""
+CASE
+  WHEN month(date) = 1 AND day(date) = 1 THEN 'New Year''s Day'
+  WHEN month(date) = 2 AND day(date) = 14 THEN 'Valentine''s Day'
+  WHEN month(date) = 3 AND day(date) = 17 THEN 'Saint Patrick''s Day'
+  WHEN month(date) = 7 AND day(date) = 4 THEN 'Independence Day'
+  WHEN month(date) = 10 AND day(date) = 31 THEN 'Halloween'
+  WHEN month(date) = 12 AND day(date) = 25 THEN 'Christmas Day'
+  WHEN month(date) = 1 AND dayofweek(date) = 1 AND day(date) BETWEEN 15 AND 21 AND year(date) >= 1983
+    THEN 'Martin Luther King Jr Day'
+  WHEN month(date) = 2 AND dayofweek(date) = 1 AND day(date) BETWEEN 15 AND 21 THEN 'President''s Day'
+  WHEN month(date) = 5 AND dayofweek(date) = 0 AND day(date) BETWEEN 8 AND 14 THEN 'Mother''s Day'
+  WHEN month(date) = 5 AND dayofweek(date) = 1 AND day(date) >= 25 THEN 'Memorial Day'
+  WHEN month(date) = 6 AND dayofweek(date) = 0 AND day(date) BETWEEN 15 AND 21 THEN 'Father''s Day'
+  WHEN month(date) = 9 AND dayofweek(date) = 1 AND day(date) <= 7 THEN 'Labor Day'
+  WHEN month(date) = 11 AND dayofweek(date) = 2 AND day(date) BETWEEN 2 AND 8 THEN 'Election Day'
+  WHEN month(date) = 11 AND dayofweek(date) = 4 AND day(date) BETWEEN 22 AND 28 THEN 'Thanksgiving Day'
+END
+"""
+
+DIM_TIME_SQL = r"""
+WITH s AS (SELECT range AS t, range // 3600 AS h, (range % 3600) // 60 AS m, range % 60 AS sec FROM range(86400))
+SELECT CAST(t AS INTEGER) AS time_key,
+       lpad(h::VARCHAR, 2, '0') || ':' || lpad(m::VARCHAR, 2, '0') || ':' || lpad(sec::VARCHAR, 2, '0') AS time,
+       lpad((CASE WHEN h <= 12 THEN h ELSE h - 12 END)::VARCHAR, 2, '0') AS hour,
+       lpad(h::VARCHAR, 2, '0') AS military_hour, lpad(m::VARCHAR, 2, '0') AS minute,
+       lpad(sec::VARCHAR, 2, '0') AS second, CASE WHEN h < 12 THEN 'AM' ELSE 'PM' END AS am_pm,
+       lpad((CASE WHEN h IN (0, 12) THEN 12 ELSE h % 12 END)::VARCHAR, 2, '0') || ':' || lpad(m::VARCHAR, 2, '0')
+         || ':' || lpad(sec::VARCHAR, 2, '0') || ' ' || CASE WHEN h < 12 THEN 'AM' ELSE 'PM' END AS standard_time
+FROM s
+"""
+
+DIM_TIME_COMPAT_SQL = "SELECT time_key + 1 AS time_key, * EXCLUDE (time_key) FROM (" + DIM_TIME_SQL + ")"
+
+_DATE_SPAN_SQL = with_landed(r"""
+, keys AS (SELECT CAST(strftime(make_timestamp(secs * 1000000), '%Y%m%d') AS INTEGER) AS k FROM kept
+           WHERE secs IS NOT NULL),
+bounds AS (SELECT least(DATE '2014-01-01',
+                        CAST(date_trunc('year', strptime(min(k)::VARCHAR, '%Y%m%d')) AS DATE)) AS s,
+                  greatest(DATE '2017-01-01',
+                        CAST(date_trunc('year', strptime(max(k)::VARCHAR, '%Y%m%d')) + INTERVAL 1 YEAR AS DATE)) AS e
+           FROM keys),
+days AS (SELECT CAST(g AS DATE) AS date FROM bounds, generate_series(s, e - 1, INTERVAL 1 DAY) t(g))
+""")
+
+HOLIDAYS_SQL = _DATE_SPAN_SQL + (
+    "SELECT date, year(date) AS year, holiday_text FROM (SELECT date, "
+    + HOLIDAY_CASE_SQL
+    + " AS holiday_text FROM days) WHERE holiday_text IS NOT NULL"
+)
+
+DIM_DATE_SQL = _DATE_SPAN_SQL + r"""
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date, day(date) AS day,
+       day(date)::VARCHAR || CASE WHEN day(date) BETWEEN 11 AND 13 THEN 'th'
+                                  WHEN day(date) % 10 = 1 THEN 'st' WHEN day(date) % 10 = 2 THEN 'nd'
+                                  WHEN day(date) % 10 = 3 THEN 'rd' ELSE 'th' END AS day_suffix,
+       dayname(date) AS day_of_week, (day(date) - 1) // 7 + 1 AS dow_in_month, dayofyear(date) AS day_of_year,
+       (dayofyear(date) + dayofweek(date_trunc('year', date)) + 1 - 2) // 7 + 1 AS week_of_year,
+       (day(date) + dayofweek(date_trunc('month', date)) + 1 - 2) // 7 + 1 AS week_of_month,
+       month(date) AS month, monthname(date) AS month_name, quarter(date) AS quarter,
+       ['First', 'Second', 'Third', 'Fourth'][quarter(date)] AS quarter_name, year(date) AS year,
+       strftime(date, '%m/%d/%Y') AS standard_date, """ + HOLIDAY_CASE_SQL + r""" AS holiday_text,
+       (month(date) - 1 + 3) % 12 + 1 AS fiscal_month, ((month(date) - 1 + 3) % 12) // 3 + 1 AS fiscal_quarter,
+       ['First', 'Second', 'Third', 'Fourth'][((month(date) - 1 + 3) % 12) // 3 + 1] AS fiscal_quarter_name,
+       'FY ' || lpad(((year(date) - CAST(month(date) < 10 AS INTEGER)) % 100)::VARCHAR, 2, '0') || '/'
+         || lpad(((year(date) - CAST(month(date) < 10 AS INTEGER) + 1) % 100)::VARCHAR, 2, '0') AS fiscal_year
+FROM days
+"""
+
+FISCAL_PERIODS_SQL = (
+    "SELECT fiscal_year, fiscal_quarter, min(date) AS first_date, max(date) AS last_date, count(*) AS days FROM ("
+    + DIM_DATE_SQL
+    + ") GROUP BY ALL"
+)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from parley.functions.epoch import is_readable_ts, ts_value
 from parley.operators import messages as msg
 from parley.operators.flatten import channel_elements, history_items, is_message_type
+from parley.plans.landed_sql import with_landed
 from parley.sinks.tables import Warehouse, last_watermark
 from parley.sources.pages import succeeded, usable
 
@@ -260,3 +261,118 @@ def number_in_order(df: DataFrame, order: list[str], offset: Column) -> DataFram
     return numbered.select(
         *order, (offset + F.col("_before") + local + 1).cast("bigint").alias("message_id")
     )
+
+
+# Reference SQL (DuckDB) of the loads with their default parameters, over the
+# landed tables: ``now`` just after the newest fetch run, the incremental run
+# being the newest one against the log as it stood when it started, and the
+# surrogate key split at the middle fetch run.
+
+_LOAD_CTES_SQL = r"""
+, stored AS (SELECT DISTINCT e.id AS channel_id FROM cp_el WHERE e.id IS NOT NULL),
+newest AS (SELECT max(fetched_at) AS f FROM history_pages),
+readable AS (SELECT k.*, TRY_CAST(k.ts AS DECIMAL(20,6)) AS v FROM kept k
+             WHERE regexp_full_match(k.ts, '[0-9]+(\.[0-9]{1,6})?')
+               AND k.channel_id IN (SELECT channel_id FROM stored))
+"""
+
+_LATEST_OF_SQL = r"""
+, latest AS (SELECT *, row_number() OVER (PARTITION BY channel_id, member_id, ts
+                                          ORDER BY fetched_at DESC, page DESC, position DESC) AS rn FROM win)
+SELECT channel_id, member_id, ts, text,
+       CAST(strftime(make_timestamp(secs * 1000000), '%Y%m%d') AS INTEGER) AS date_key
+FROM latest WHERE rn = 1
+"""
+
+_REACTIONS_OF_SQL = r"""
+, wrx AS (SELECT channel_id, member_id, ts, secs, unnest(reactions) AS r FROM win),
+wru AS (SELECT channel_id, member_id, ts, secs, r.name AS name, unnest(r.users) AS reactor_id FROM wrx)
+SELECT DISTINCT channel_id, member_id, ts, name, reactor_id,
+       CAST(strftime(make_timestamp(secs * 1000000), '%Y%m%d') AS INTEGER) AS date_key
+FROM wru
+"""
+
+_REPROCESS_WINDOW_SQL = r"""
+, win AS (SELECT * FROM readable WHERE v > 0 AND v <= (SELECT CAST(f + 1 AS DECIMAL(20,6)) FROM newest))
+"""
+
+REPROCESS_MESSAGES_SQL = with_landed(_LOAD_CTES_SQL + _REPROCESS_WINDOW_SQL + _LATEST_OF_SQL)
+
+LOAD_REACTIONS_SQL = with_landed(_LOAD_CTES_SQL + _REPROCESS_WINDOW_SQL + _REACTIONS_OF_SQL)
+
+REPLAY_RUNS_SQL = with_landed(_LOAD_CTES_SQL + r"""
+, hp AS (SELECT DISTINCT ON (request_id) * FROM history_pages),
+lastp AS (SELECT fetched_at, channel_id, has_more,
+                 row_number() OVER (PARTITION BY fetched_at, channel_id ORDER BY page DESC) AS rn
+          FROM hp WHERE ok),
+runs AS (SELECT h.fetched_at,
+                NOT bool_or(h.ok IS NOT TRUE)
+                AND NOT coalesce((SELECT bool_or(coalesce(l.has_more, false)) FROM lastp l
+                                  WHERE l.rn = 1 AND l.fetched_at = h.fetched_at), false) AS complete
+         FROM hp h GROUP BY h.fetched_at),
+wins AS (SELECT fetched_at,
+                coalesce(max(CASE WHEN complete THEN CAST(fetched_at + 1 AS DECIMAL(20,6)) END)
+                         OVER (ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS oldest,
+                CAST(fetched_at + 1 AS DECIMAL(20,6)) AS latest
+         FROM runs),
+win AS (SELECT r.* FROM readable r JOIN wins w ON w.fetched_at = r.fetched_at
+        WHERE r.v > w.oldest AND r.v <= w.latest)
+""" + _LATEST_OF_SQL)
+
+# The log as it stood when the newest fetch run started, and its last mark.
+_LOG_BEFORE_NEWEST_SQL = r"""
+, log_before AS (SELECT * FROM run_log
+                 WHERE created_at < make_timestamp((SELECT f FROM newest) * 1000000)),
+oldest AS (SELECT coalesce((SELECT mark FROM log_before ORDER BY run_id DESC LIMIT 1), 0) AS mark)
+"""
+
+INCREMENTAL_WINDOW_SQL = with_landed(
+    _LOAD_CTES_SQL
+    + _LOG_BEFORE_NEWEST_SQL
+    + r"""
+, items AS (SELECT channel_id, fetched_at, page, position, e.type AS type, e."user" AS member_id,
+                   e.ts AS ts, e.text AS text
+            FROM (SELECT p.channel_id, p.fetched_at, p.page, unnest(p.messages) AS e,
+                         generate_subscripts(p.messages, 1) AS position
+                  FROM (SELECT DISTINCT ON (request_id) * FROM history_pages WHERE ok) p))
+SELECT channel_id, fetched_at, page, CAST(position AS INTEGER) AS position, type, member_id, ts, text
+FROM items
+WHERE regexp_full_match(ts, '[0-9]+(\.[0-9]{1,6})?')
+  AND TRY_CAST(ts AS DECIMAL(20,6)) > (SELECT mark FROM oldest)
+  AND TRY_CAST(ts AS DECIMAL(20,6)) <= (SELECT CAST(f + 1 AS DECIMAL(20,6)) FROM newest)
+"""
+)
+
+LOAD_INCREMENTAL_SQL = with_landed(
+    _LOAD_CTES_SQL
+    + _LOG_BEFORE_NEWEST_SQL
+    + r"""
+, win AS (SELECT * FROM readable
+          WHERE fetched_at = (SELECT f FROM newest)
+            AND v > (SELECT mark FROM oldest) AND v <= (SELECT CAST(f + 1 AS DECIMAL(20,6)) FROM newest))
+"""
+    + _LATEST_OF_SQL
+)
+
+LAST_WATERMARK_SQL = r"""
+SELECT CAST(coalesce((SELECT mark FROM run_log ORDER BY run_id DESC LIMIT 1), 0) AS DECIMAL(20,6)) AS mark
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = with_landed(r"""
+, runs AS (SELECT fetched_at, row_number() OVER (ORDER BY fetched_at) - 1 AS i, count(*) OVER () AS n
+           FROM (SELECT DISTINCT fetched_at FROM history_pages)),
+split AS (SELECT fetched_at AS f FROM runs WHERE i = n // 2),
+old AS (SELECT DISTINCT channel_id, member_id, ts FROM kept WHERE fetched_at < (SELECT f FROM split)),
+fresh AS (SELECT channel_id, member_id, ts FROM msg m
+          WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.channel_id = m.channel_id
+                            AND o.member_id IS NOT DISTINCT FROM m.member_id
+                            AND o.ts IS NOT DISTINCT FROM m.ts))
+SELECT channel_id, member_id, ts,
+       row_number() OVER (ORDER BY channel_id NULLS FIRST, member_id NULLS FIRST, ts NULLS FIRST) AS message_id
+FROM old
+UNION ALL
+SELECT channel_id, member_id, ts,
+       (SELECT count(*) FROM old)
+       + row_number() OVER (ORDER BY channel_id NULLS FIRST, member_id NULLS FIRST, ts NULLS FIRST)
+FROM fresh
+""")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from parley.functions import calendar as cal
 from parley.functions.epoch import date_key_to_date, seconds_to_date
 from parley.operators.entities import UNKNOWN
-from parley.plans.landed import with_landed
+from parley.plans.dimensions import HOLIDAY_CASE_SQL
+from parley.plans.landed_sql import with_landed
 
 
 def _month_of(date_key: Column) -> Column:
@@ -434,27 +435,6 @@ FROM msg m LEFT JOIN per p
 WHERE m.date_key IS NOT NULL GROUP BY ALL
 """)
 
-# Holiday label of a date ``date``, with weekday 0 = Sunday as DuckDB counts.
-HOLIDAY_CASE_SQL = r"""
-CASE
-  WHEN month(date) = 1 AND day(date) = 1 THEN 'New Year''s Day'
-  WHEN month(date) = 2 AND day(date) = 14 THEN 'Valentine''s Day'
-  WHEN month(date) = 3 AND day(date) = 17 THEN 'Saint Patrick''s Day'
-  WHEN month(date) = 7 AND day(date) = 4 THEN 'Independence Day'
-  WHEN month(date) = 10 AND day(date) = 31 THEN 'Halloween'
-  WHEN month(date) = 12 AND day(date) = 25 THEN 'Christmas Day'
-  WHEN month(date) = 1 AND dayofweek(date) = 1 AND day(date) BETWEEN 15 AND 21 AND year(date) >= 1983
-    THEN 'Martin Luther King Jr Day'
-  WHEN month(date) = 2 AND dayofweek(date) = 1 AND day(date) BETWEEN 15 AND 21 THEN 'President''s Day'
-  WHEN month(date) = 5 AND dayofweek(date) = 0 AND day(date) BETWEEN 8 AND 14 THEN 'Mother''s Day'
-  WHEN month(date) = 5 AND dayofweek(date) = 1 AND day(date) >= 25 THEN 'Memorial Day'
-  WHEN month(date) = 6 AND dayofweek(date) = 0 AND day(date) BETWEEN 15 AND 21 THEN 'Father''s Day'
-  WHEN month(date) = 9 AND dayofweek(date) = 1 AND day(date) <= 7 THEN 'Labor Day'
-  WHEN month(date) = 11 AND dayofweek(date) = 2 AND day(date) BETWEEN 2 AND 8 THEN 'Election Day'
-  WHEN month(date) = 11 AND dayofweek(date) = 4 AND day(date) BETWEEN 22 AND 28 THEN 'Thanksgiving Day'
-END
-"""
-
 HOLIDAY_ACTIVITY_SQL = with_landed(r"""
 , span AS (SELECT min(date_key) AS lo, max(date_key) AS hi FROM fact WHERE date_key IS NOT NULL),
 days AS (SELECT CAST(g AS DATE) AS date FROM span,

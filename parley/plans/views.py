@@ -23,6 +23,7 @@ from parley.functions.epoch import (
 )
 from parley.operators.entities import UNKNOWN
 from parley.operators.messages import MESSAGE_KEY, null_safe_on
+from parley.plans.landed_sql import with_landed
 
 
 def fact_message(messages: DataFrame, members: DataFrame, channels: DataFrame) -> DataFrame:
@@ -206,3 +207,49 @@ def fact_message_compat(fact: DataFrame, message_ids: DataFrame) -> DataFrame:
         F.col("date_key").alias("date_sk"),
         F.col("time_key").alias("time_sk"),
     )
+
+
+# Reference SQL (DuckDB) of the views, over the landed tables.
+
+FACT_MESSAGE_SQL = with_landed("SELECT * FROM fact")
+
+DIM_MEMBER_SQL = with_landed(r"""
+SELECT id AS member_id, name AS user_name, real_name AS user_full_name, email, is_admin, is_bot,
+       is_deleted, is_owner, time_zone, is_primary_owner
+FROM members
+""")
+
+DIM_CHANNEL_SQL = with_landed(r"""
+SELECT id AS channel_id, name AS channel_name, is_archived, is_deleted, is_general, purpose, topic,
+       topic_creator_id, purpose_creator_id, make_timestamp(created * 1000000) AS created_utc,
+       CAST(strftime(make_timestamp(created * 1000000), '%Y%m%d') AS INTEGER) AS date_key,
+       CAST(((created % 86400) + 86400) % 86400 AS INTEGER) AS time_key
+FROM channels
+""")
+
+REACTIONS_GIVEN_SQL = with_landed(r"""
+SELECT r.channel_id, r.member_id, r.ts, r.name AS reaction_name, r.reactor_id,
+       m.name AS user_name, m.real_name AS user_full_name
+FROM reactions r LEFT JOIN members m ON m.id = r.reactor_id
+""")
+
+REACTIONS_RECEIVED_SQL = with_landed(r"""
+SELECT g.channel_id, g.member_id, g.ts, m.name AS user_name, m.real_name AS user_full_name
+FROM msg g LEFT JOIN members m ON m.id = g.member_id
+WHERE EXISTS (SELECT 1 FROM reactions r WHERE r.channel_id = g.channel_id
+              AND r.member_id IS NOT DISTINCT FROM g.member_id AND r.ts = g.ts)
+""")
+
+FACT_CHANNEL_MEMBER_SQL = with_landed(r"""
+SELECT cm.member_id, cm.channel_id, m.name AS user_name, m.real_name AS full_name, c.name AS channel_name
+FROM channel_members cm LEFT JOIN members m ON m.id = cm.member_id LEFT JOIN channels c ON c.id = cm.channel_id
+""")
+
+FACT_MESSAGE_COMPAT_SQL = with_landed(r"""
+, numbered AS (SELECT channel_id, member_id, ts,
+                      row_number() OVER (ORDER BY channel_id NULLS FIRST, member_id NULLS FIRST, ts NULLS FIRST) AS message_id FROM msg)
+SELECT n.message_id AS message, f.member_id, f.channel_id, coalesce(f.text, '') AS mesage_text,
+       f.ts_utc AS local_date, f.date_key AS date_sk, f.time_key AS time_sk
+FROM fact f JOIN numbered n ON n.channel_id = f.source_channel_id
+  AND n.member_id IS NOT DISTINCT FROM f.source_member_id AND n.ts IS NOT DISTINCT FROM f.ts
+""")

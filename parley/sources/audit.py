@@ -91,3 +91,38 @@ def audit_star_paging(star_pages: DataFrame) -> DataFrame:
         F.coalesce("missing", F.array().cast("array<int>")).alias("missing_pages"),
         "failed",
     )
+
+
+# Reference SQL (DuckDB) of the paging audits, over the landed tables.
+
+AUDIT_HISTORY_PAGING_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (request_id) * FROM history_pages),
+agg AS (SELECT fetched_at, channel_id, count(*) FILTER (WHERE ok) AS pages,
+               count(*) FILTER (WHERE ok IS NOT TRUE) AS failed_pages, max(page) AS last_page
+        FROM p GROUP BY ALL),
+lastp AS (SELECT fetched_at, channel_id, ok, has_more,
+                 row_number() OVER (PARTITION BY fetched_at, channel_id ORDER BY page DESC) AS rn FROM p),
+goodp AS (SELECT fetched_at, channel_id, messages[-1].ts AS last_ts,
+                 row_number() OVER (PARTITION BY fetched_at, channel_id ORDER BY page DESC) AS rn
+          FROM p WHERE ok)
+SELECT a.fetched_at, a.channel_id, a.pages, a.failed_pages, a.last_page,
+       coalesce(l.ok, false) AND coalesce(NOT l.has_more, false) AS complete, g.last_ts AS next_cursor
+FROM agg a
+JOIN lastp l ON l.fetched_at = a.fetched_at AND l.channel_id = a.channel_id AND l.rn = 1
+LEFT JOIN goodp g ON g.fetched_at = a.fetched_at AND g.channel_id = a.channel_id AND g.rn = 1
+"""
+
+AUDIT_STAR_PAGING_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (request_id) * FROM star_pages),
+agg AS (SELECT fetched_at, member_id, max(paging.pages) FILTER (WHERE ok) AS expected_pages,
+               count(DISTINCT page) FILTER (WHERE ok) AS seen_pages,
+               coalesce(list(DISTINCT page) FILTER (WHERE ok), []) AS seen,
+               bool_or(ok IS NOT TRUE) AS failed
+        FROM p GROUP BY ALL)
+SELECT fetched_at, member_id, expected_pages, seen_pages,
+       CASE WHEN expected_pages IS NULL THEN []
+            ELSE list_sort(list_filter(range(1, expected_pages + 1), lambda x: NOT list_contains(seen, x))) END
+         AS missing_pages,
+       failed
+FROM agg
+"""

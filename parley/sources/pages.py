@@ -123,3 +123,17 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
     good = usable(pages)
     newest = good.agg(F.max("fetched_at").alias("m"))
     return good.filter(F.col("fetched_at") == newest.scalar())
+
+
+# Reference SQL (DuckDB) of the failed-page report, over the landed tables.
+
+PAGE_ERRORS_SQL = r"""
+SELECT DISTINCT ON (request_id) endpoint, request_id, fetched_at, page, subject_id, error FROM (
+  SELECT 'users' AS endpoint, request_id, fetched_at, page, CAST(NULL AS VARCHAR) AS subject_id, error
+  FROM user_pages WHERE ok IS NOT TRUE
+  UNION ALL SELECT 'channels', request_id, fetched_at, page, NULL, error FROM channel_pages WHERE ok IS NOT TRUE
+  UNION ALL SELECT 'usergroups', request_id, fetched_at, page, NULL, error FROM usergroup_pages WHERE ok IS NOT TRUE
+  UNION ALL SELECT 'history', request_id, fetched_at, page, channel_id, error FROM history_pages WHERE ok IS NOT TRUE
+  UNION ALL SELECT 'stars', request_id, fetched_at, page, member_id, error FROM star_pages WHERE ok IS NOT TRUE
+)
+"""

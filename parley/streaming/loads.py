@@ -22,6 +22,7 @@ from parley.functions.epoch import ts_date_key
 from parley.operators import entities
 from parley.operators import messages as msg
 from parley.operators.flatten import member_elements, message_items
+from parley.plans.landed_sql import with_landed
 from parley.sinks.tables import Warehouse
 from parley.sources.pages import succeeded, usable
 
@@ -193,3 +194,15 @@ def stream_page_errors(
 
 def checkpoint_of(root: str, name: str) -> str:
     return os.path.join(root, "_checkpoints", name)
+
+
+# Reference SQL (DuckDB) of what the streams leave once every page has arrived.
+
+STREAM_PAGE_ERRORS_SQL = r"""
+SELECT DISTINCT ON (request_id) request_id, fetched_at, page, channel_id, error
+FROM history_pages WHERE ok IS NOT TRUE
+"""
+
+STREAM_CHANNEL_DAILY_COUNTS_SQL = with_landed(r"""
+SELECT channel_id, date_key, count(*) AS messages, count(DISTINCT member_id) AS members FROM msg GROUP BY ALL
+""")

@@ -4,31 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from parley import jobs
-from parley.plans import reports
+from reference_cases import CASES
 from rows import assert_same_rows, spark_rows
 
-CASES = [
-    ("channel_daily_activity", jobs.channel_daily_activity, reports.CHANNEL_DAILY_ACTIVITY_SQL),
-    ("member_monthly_activity", jobs.member_monthly_activity, reports.MEMBER_MONTHLY_ACTIVITY_SQL),
-    ("channel_hourly_heatmap", jobs.channel_hourly_heatmap, reports.CHANNEL_HOURLY_HEATMAP_SQL),
-    ("fiscal_quarter_activity", jobs.fiscal_quarter_activity, reports.FISCAL_QUARTER_ACTIVITY_SQL),
-    ("top_reactions_per_channel", jobs.top_reactions_per_channel, reports.TOP_REACTIONS_PER_CHANNEL_SQL),
-    ("member_engagement", jobs.member_engagement, reports.MEMBER_ENGAGEMENT_SQL),
-    ("reaction_pairs", jobs.reaction_pairs, reports.REACTION_PAIRS_SQL),
-    ("inactive_members", jobs.inactive_members, reports.INACTIVE_MEMBERS_SQL),
-    ("stale_channels", jobs.stale_channels, reports.STALE_CHANNELS_SQL),
-    ("channel_growth", jobs.channel_growth, reports.CHANNEL_GROWTH_SQL),
-    ("bot_message_share", jobs.bot_message_share, reports.BOT_MESSAGE_SHARE_SQL),
-    ("starred_message_authors", jobs.starred_message_authors, reports.STARRED_MESSAGE_AUTHORS_SQL),
-    ("user_group_reach", jobs.user_group_reach, reports.USER_GROUP_REACH_SQL),
-    ("reactions_per_message", jobs.reactions_per_message, reports.REACTIONS_PER_MESSAGE_SQL),
-    ("holiday_activity", jobs.holiday_activity, reports.HOLIDAY_ACTIVITY_SQL),
-]
 
-
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, duck, sample_dir, name, job, sql):
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, duck, sample_dir, name):
+    job, sql = CASES[name]
     df = job(spark, sample_dir)
     expected = duck.execute(sql).fetchall()
     assert_same_rows(spark_rows(df), expected, df.columns)
