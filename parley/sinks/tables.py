@@ -1,10 +1,11 @@
 """The warehouse: Parquet tables below one root folder, and the writes that keep them.
 
 Messages and reactions are partitioned by the message's day key. Parquet has
-no MERGE, and overwriting a path that the same plan reads would delete its own
-input, so every rewrite first writes its result to a staging folder of the
-run, then overwrites the target from there. An upsert rewrites only the day
-partitions its batch touches (dynamic partition overwrite). A single writer
+no MERGE. A whole-table replacement that reads its own target first writes
+its result to a staging folder of the run, since a static overwrite deletes
+the target before the job reads it. An upsert rewrites only the day
+partitions its batch touches with dynamic partition overwrite, which swaps
+the new partitions in at job commit and so may read what it replaces. A single writer
 per warehouse is assumed.
 """
 
@@ -113,15 +114,19 @@ class Warehouse:
         self._remove_staged()
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition: str) -> None:
-        """Rewrite exactly the partitions present in ``df``; other partitions stay."""
-        staged = self._stage(df, partition)
+        """Rewrite exactly the partitions present in ``df``; other partitions stay.
+
+        ``df`` may read the partitions it replaces: with dynamic partition
+        overwrite Spark writes the new partitions to a staging folder and swaps
+        them in only when the job commits, after every task has read its input.
+        """
         (
-            staged.write.mode("overwrite")
+            self._clustered(df, partition)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
             .parquet(self.path(name))
         )
-        self._remove_staged()
 
     def append(self, name: str, df: DataFrame, partition: str | None = None) -> None:
         writer = self._clustered(df, partition).write.mode("append")
@@ -144,24 +149,31 @@ class Warehouse:
 
     def upsert_messages(self, batch: DataFrame) -> None:
         """Merge stored-message rows into the message table, rewriting only touched days."""
-        batch = batch.select(*msg.STORED_MESSAGE_COLUMNS)
-        keys, has_null = self._touched(batch)
-        if not keys and not has_null:
-            return
-        current = self._partitions_of(self.read("message"), keys, has_null)
-        merged = msg.merge_stored_messages(current, batch)
-        self.overwrite_partitions("message", merged, "date_key")
+        batch = batch.select(*msg.STORED_MESSAGE_COLUMNS).persist()
+        try:
+            keys, has_null = self._touched(batch)
+            if not keys and not has_null:
+                return
+            current = self._partitions_of(self.read("message"), keys, has_null)
+            self.overwrite_partitions("message", msg.merge_stored_messages(current, batch), "date_key")
+        finally:
+            batch.unpersist()
 
     def insert_reactions(self, batch: DataFrame) -> None:
-        """Append the batch's reactions that the reaction table lacks."""
-        batch = batch.select(*msg.REACTION_COLUMNS).dropDuplicates(msg.REACTION_KEY)
-        keys, has_null = self._touched(batch)
-        if not keys and not has_null:
-            return
-        current = self._partitions_of(self.read("reaction"), keys, has_null)
-        fresh = self._stage(msg.new_reactions(current, batch), "date_key")
-        fresh.write.mode("append").partitionBy("date_key").parquet(self.path("reaction"))
-        self._remove_staged()
+        """Append the batch's reactions that the reaction table lacks.
+
+        The appended files only appear when the job commits, so reading the
+        table for the anti join in the same job is safe.
+        """
+        batch = batch.select(*msg.REACTION_COLUMNS).dropDuplicates(msg.REACTION_KEY).persist()
+        try:
+            keys, has_null = self._touched(batch)
+            if not keys and not has_null:
+                return
+            current = self._partitions_of(self.read("reaction"), keys, has_null)
+            self.append("reaction", msg.new_reactions(current, batch), "date_key")
+        finally:
+            batch.unpersist()
 
     # Progress log.
 
@@ -172,8 +184,7 @@ class Warehouse:
         """Append one progress row: the next run id, the run's mark and its write time."""
         log = self.run_log()
         row = append_run_log_row(log, mark, created_at)
-        self.append("run_log", self._stage(row, None))
-        self._remove_staged()
+        self.append("run_log", row)
 
 
 def append_run_log_row(log: DataFrame, mark: Decimal, created_at: dt.datetime) -> DataFrame:
