@@ -75,10 +75,6 @@ def conversation_sessions(
     ).drop("_session")
 
 
-def _point(prefix: str) -> list[Column]:
-    return [F.col(f"{prefix}.{c}") for c in ("v", "m1", "m2")]
-
-
 def _reply_member(point: Column, author: Column) -> Column:
     """The least member other than ``author`` at a point: its least member, or its second least."""
     return F.when(point.getField("m1") != author, point.getField("m1")).otherwise(point.getField("m2"))
@@ -127,8 +123,11 @@ def first_reply_latency(messages: DataFrame, bucket_seconds: int = BUCKET_SECOND
         | prev_sole.isNull()
         | (F.col("sole") != prev_sole),
     )
-    following = in_bucket.rowsBetween(1, Window.unboundedFollowing)
-    points = points.withColumn("_nc", F.min(F.when(F.col("_change"), pt)).over(following))
+    # "Every later point" as "every earlier point in descending order": Spark
+    # extends a frame that starts unbounded-preceding row by row, while a frame
+    # that ends unbounded-following is recomputed for every row.
+    later = Window.partitionBy("channel_id", "b").orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, -1)
+    points = points.withColumn("_nc", F.min(F.when(F.col("_change"), pt)).over(later))
     points = points.select(
         "channel_id",
         "b",
@@ -157,7 +156,7 @@ def first_reply_latency(messages: DataFrame, bucket_seconds: int = BUCKET_SECOND
     summary = summary.withColumn(
         "_after_run",
         F.min(F.when(F.col("_schange"), F.struct("b", target.alias("t")))).over(
-            per_channel.rowsBetween(1, Window.unboundedFollowing)
+            Window.partitionBy("channel_id").orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
         ),
     )
     summary = summary.select(
