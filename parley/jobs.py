@@ -291,6 +291,17 @@ def reactions_per_message(spark: SparkSession, base: str) -> DataFrame:
     return reports.reactions_per_message(w.messages, w.reactions)
 
 
+def monthly_reaction_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Uses and distinct reactors per reaction name and month, against the month before."""
+    return reports.monthly_reaction_trends(Landed(spark, base).reactions)
+
+
+def channel_participation(spark: SparkSession, base: str) -> DataFrame:
+    """Listed members, posting members, their share and unlisted posters per channel."""
+    w = Landed(spark, base)
+    return reports.channel_participation(w.channels, w.channel_members, _messages(w))
+
+
 def search_messages(
     spark: SparkSession, base: str, channel_name: str = "general", query: str = "release"
 ) -> DataFrame:

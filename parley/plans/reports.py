@@ -299,6 +299,84 @@ def reactions_per_message(messages: DataFrame, reactions: DataFrame) -> DataFram
     )
 
 
+def monthly_reaction_trends(reactions: DataFrame) -> DataFrame:
+    """Per reaction name and month of the reacted message: uses, distinct reactors, and the
+    uses of the same name in the calendar month before (0 when it had none).
+
+    Counts combine map-side per (name, month), so a name used by a third of all
+    reactions still reaches the shuffle as one row per task and month. The
+    previous month comes from joining the monthly counts to themselves shifted
+    by one month: one row per name and month on each side, no window over a name.
+    """
+    monthly = (
+        reactions.filter(F.col("date_key").isNotNull() & F.col("name").isNotNull())
+        .groupBy("name", _month_of(F.col("date_key")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("uses"), F.countDistinct("reactor_id").alias("reactors"))
+    )
+    first_day = F.to_date(F.concat((F.col("month") * 100 + 1).cast("string")), "yyyyMMdd")
+    next_day = F.add_months(first_day, 1)
+    shifted = monthly.select(
+        "name",
+        (F.year(next_day) * 100 + F.month(next_day)).cast("int").alias("month"),
+        F.col("uses").alias("previous_uses"),
+    )
+    return monthly.join(shifted, ["name", "month"], "left").select(
+        "name",
+        "month",
+        "uses",
+        "reactors",
+        F.coalesce("previous_uses", F.lit(0)).cast("bigint").alias("previous_uses"),
+        (F.col("uses") - F.coalesce("previous_uses", F.lit(0))).cast("bigint").alias("change"),
+    )
+
+
+def channel_participation(
+    channels: DataFrame, memberships: DataFrame, messages: DataFrame
+) -> DataFrame:
+    """Per listed channel: members in the membership bridge, how many of them posted there,
+    their share, and how many posters are not listed as members.
+
+    Membership and posting are both reduced to distinct (channel, member) keys
+    with partial aggregation, then full-joined on that key, so the join and the
+    final per-channel count never hold more than one row per channel and member.
+    """
+    listed = (
+        memberships.filter(F.col("member_id").isNotNull() & F.col("channel_id").isNotNull())
+        .select("channel_id", "member_id")
+        .distinct()
+        .withColumn("_listed", F.lit(1))
+    )
+    posted = (
+        messages.filter(F.col("member_id").isNotNull())
+        .select("channel_id", "member_id")
+        .distinct()
+        .withColumn("_posted", F.lit(1))
+    )
+    per_channel = (
+        listed.join(posted, ["channel_id", "member_id"], "full")
+        .groupBy("channel_id")
+        .agg(
+            F.count("_listed").alias("members"),
+            F.count(F.when(F.col("_listed").isNotNull() & F.col("_posted").isNotNull(), 1)).alias(
+                "posting_members"
+            ),
+            F.count(F.when(F.col("_listed").isNull(), 1)).alias("outside_posters"),
+        )
+    )
+    ids = channels.filter(F.col("id") != UNKNOWN).select(F.col("id").alias("channel_id"), "name")
+    out = ids.join(per_channel, "channel_id", "left")
+    members = F.coalesce("members", F.lit(0)).cast("bigint")
+    posting = F.coalesce("posting_members", F.lit(0)).cast("bigint")
+    return out.select(
+        "channel_id",
+        "name",
+        members.alias("members"),
+        posting.alias("posting_members"),
+        F.when(members > 0, posting.cast("double") / members).alias("share"),
+        F.coalesce("outside_posters", F.lit(0)).cast("bigint").alias("outside_posters"),
+    )
+
+
 def default_as_of(history_pages: DataFrame) -> Column:
     """The UTC day of the newest fetch run: the default reference date of inactivity reports."""
     newest = history_pages.agg(F.max("fetched_at").alias("f"))
@@ -447,3 +525,33 @@ SELECT h.date, h.holiday_text, coalesce(p.messages, 0) AS messages, coalesce(p.m
 FROM hol h LEFT JOIN per_day p ON p.date_key = CAST(strftime(h.date, '%Y%m%d') AS INTEGER)
 WHERE h.holiday_text IS NOT NULL
 """)
+
+MONTHLY_REACTION_TRENDS_SQL = with_landed(r"""
+, monthly AS (SELECT name, date_key // 100 AS month, count(*) AS uses, count(DISTINCT reactor_id) AS reactors
+              FROM reactions WHERE date_key IS NOT NULL AND name IS NOT NULL GROUP BY ALL)
+SELECT m.name, m.month, m.uses, m.reactors,
+       coalesce(p.uses, 0) AS previous_uses, m.uses - coalesce(p.uses, 0) AS change
+FROM monthly m LEFT JOIN monthly p
+  ON p.name = m.name
+ AND p.month = CASE WHEN m.month % 100 = 1 THEN m.month - 89 ELSE m.month - 1 END
+""")
+
+CHANNEL_PARTICIPATION_SQL = with_landed(r"""
+, listed AS (SELECT DISTINCT channel_id, member_id FROM channel_members
+             WHERE member_id IS NOT NULL AND channel_id IS NOT NULL),
+posted AS (SELECT DISTINCT channel_id, member_id FROM msg WHERE member_id IS NOT NULL),
+per_channel AS (
+  SELECT c.id AS channel_id,
+         (SELECT count(*) FROM listed l WHERE l.channel_id = c.id) AS members,
+         (SELECT count(*) FROM listed l JOIN posted p USING (channel_id, member_id)
+           WHERE l.channel_id = c.id) AS posting_members,
+         (SELECT count(*) FROM posted p WHERE p.channel_id = c.id
+           AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.channel_id = p.channel_id
+                           AND l.member_id = p.member_id)) AS outside_posters,
+         c.name
+  FROM channels c WHERE c.id <> 'Unknown'
+)
+SELECT channel_id, name, members, posting_members,
+       CASE WHEN members > 0 THEN posting_members / members END AS share, outside_posters
+FROM per_channel
+""")

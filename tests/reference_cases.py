@@ -23,6 +23,8 @@ CASES = {
     "user_group_reach": (jobs.user_group_reach, reports.USER_GROUP_REACH_SQL),
     "reactions_per_message": (jobs.reactions_per_message, reports.REACTIONS_PER_MESSAGE_SQL),
     "holiday_activity": (jobs.holiday_activity, reports.HOLIDAY_ACTIVITY_SQL),
+    "monthly_reaction_trends": (jobs.monthly_reaction_trends, reports.MONTHLY_REACTION_TRENDS_SQL),
+    "channel_participation": (jobs.channel_participation, reports.CHANNEL_PARTICIPATION_SQL),
     "fact_message": (jobs.fact_message, views.FACT_MESSAGE_SQL),
     "dim_member": (jobs.dim_member, views.DIM_MEMBER_SQL),
     "dim_channel": (jobs.dim_channel, views.DIM_CHANNEL_SQL),

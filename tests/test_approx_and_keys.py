@@ -98,6 +98,7 @@ ODD_JOBS = [
     "conform_members", "conform_channels", "conform_messages", "message_edits", "member_changes",
     "channel_membership_changes", "late_messages", "first_reply_latency", "conversation_sessions",
     "holiday_activity", "page_errors", "distinct_ids", "top_reactions_per_channel",
+    "monthly_reaction_trends", "channel_participation",
 ]
 
 
