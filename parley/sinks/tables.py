@@ -71,15 +71,16 @@ class Warehouse:
     # Writes.
 
     def _clustered(self, df: DataFrame, partition: str | None) -> DataFrame:
-        """Range-partition rows on the partition column and the row key before a partitioned write.
+        """Rebalance rows on the partition column before a partitioned write.
 
-        Each task then writes few day folders, and a day too large for one
-        task is split on the key instead of landing in one task.
+        Each task then writes few day folders. With adaptive execution a day
+        too large for one task is split over several tasks and small days are
+        coalesced, both measured at runtime from shuffle statistics, so no
+        sampling pass recomputes the input before the write.
         """
         if not partition:
             return df
-        extra = [c for c in ("channel_id", "ts", "member_id") if c in df.columns]
-        return df.repartitionByRange(partition, *extra)
+        return df.hint("rebalance", partition)
 
     def _stage(self, df: DataFrame, partition: str | None) -> DataFrame:
         """Materialize ``df`` in a staging folder of this run and return a reader of it."""
