@@ -1,11 +1,14 @@
 """Ordered scans within a channel: conversation sessions and first-reply latency.
 
 A window partitioned by channel alone would put a whole busy channel into
-one task. Both scans here cut each channel's timeline into fixed time
-buckets (an hour by default): rows are windowed per (channel, bucket), and
-what crosses a bucket edge is carried by a summary table with one row per
-(channel, bucket), whose size is bounded by the calendar span, not by the
-number of messages. Results do not depend on the bucket width.
+one task. Both scans here cut each channel's timeline into time buckets:
+rows are windowed per (channel, bucket), and what crosses a bucket edge is
+carried by a summary table with one row per (channel, bucket). Buckets are
+an hour by default; an hour of a channel holding more than ``bucket_rows``
+rows is cut into equal time slices so that each holds about that many, so a
+burst in one channel and hour is spread over many tasks too. Results do not
+depend on the bucket widths: a bucket only has to be ordered in time within
+its channel and to keep equal timestamps together.
 """
 
 from __future__ import annotations
@@ -17,28 +20,54 @@ from parley.functions.epoch import is_readable_ts, ts_value
 from parley.plans.landed_sql import with_landed
 
 BUCKET_SECONDS = 3600
-
-
-def _timeline(messages: DataFrame, bucket_seconds: int) -> DataFrame:
-    return messages.filter(is_readable_ts("ts")).select(
-        "channel_id",
-        "member_id",
-        "ts",
-        ts_value("ts").alias("v"),
-    ).filter(F.col("v").isNotNull()).withColumn(
-        "b", F.floor(F.col("v") / bucket_seconds).cast("bigint")
+# Rows a bucket should hold at most before its hour is cut into time slices.
+BUCKET_ROWS = 1_000_000
+# Slices an hour can be cut into (2**20: each at least 3.4 ms of a 3600 s hour).
+MAX_SLICES = 1 << 20
+
+
+def _timeline(messages: DataFrame, bucket_seconds: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Readable messages with their timestamp value ``v`` and bucket ``b``.
+
+    ``b`` orders (hour, slice) lexicographically: the hour's number times
+    ``MAX_SLICES`` plus the slice. Row counts per (channel, hour) combine
+    map-side, so a hot hour reaches the shuffle as one row per task. Only hours
+    that need more than one slice are joined back, and there are at most
+    (rows / ``bucket_rows``) of them, so at runtime that side is small and
+    adaptive execution broadcasts it (or drops the join when it is empty)
+    instead of shuffling the messages for it.
+    """
+    rows = (
+        messages.filter(is_readable_ts("ts"))
+        .select("channel_id", "member_id", "ts", ts_value("ts").alias("v"))
+        .filter(F.col("v").isNotNull())
+        .withColumn("_h", F.floor(F.col("v") / bucket_seconds).cast("bigint"))
+    )
+    hot = (
+        rows.groupBy("channel_id", "_h")
+        .agg(F.least(F.ceil(F.count(F.lit(1)) / F.lit(bucket_rows)), F.lit(MAX_SLICES)).cast("bigint").alias("_n"))
+        .filter(F.col("_n") > 1)
+    )
+    n = F.coalesce(F.col("_n"), F.lit(1).cast("bigint"))
+    offset = F.col("v") - F.col("_h") * F.lit(bucket_seconds)
+    part = F.least(F.floor(offset * n / F.lit(bucket_seconds)).cast("bigint"), n - 1)
+    return rows.join(hot, ["channel_id", "_h"], "left").select(
+        "channel_id", "member_id", "ts", "v", (F.col("_h") * F.lit(MAX_SLICES) + part).alias("b")
     )
 
 
 def conversation_sessions(
-    messages: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = BUCKET_SECONDS
+    messages: DataFrame,
+    gap_seconds: int = 1800,
+    bucket_seconds: int = BUCKET_SECONDS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Split each channel's messages into sessions wherever the silence exceeds ``gap_seconds``.
 
     One row per session: first and last ts (equal values resolve to the least
     text), number of messages and of distinct non-NULL members.
     """
-    rows = _timeline(messages, bucket_seconds)
+    rows = _timeline(messages, bucket_seconds, bucket_rows)
     in_bucket = Window.partitionBy("channel_id", "b").orderBy("v", "ts")
     per_channel = Window.partitionBy("channel_id").orderBy("b")
     gap = F.lit(gap_seconds).cast("decimal(20,6)")
@@ -85,7 +114,9 @@ def _qualifies(point: Column, author: Column) -> Column:
     return point.isNotNull() & ~F.coalesce(point.getField("sole") == author, F.lit(False))
 
 
-def first_reply_latency(messages: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def first_reply_latency(
+    messages: DataFrame, bucket_seconds: int = BUCKET_SECONDS, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
     """For each message, the next message in its channel by someone else, and the delay to it.
 
     The reply is at the least ts value above the message's own that holds a
@@ -99,7 +130,7 @@ def first_reply_latency(messages: DataFrame, bucket_seconds: int = BUCKET_SECOND
     come from windows; past the bucket edge they come from the bucket
     summaries, skipping whole buckets written by the author alone.
     """
-    rows = _timeline(messages.filter(F.col("member_id").isNotNull()), bucket_seconds)
+    rows = _timeline(messages.filter(F.col("member_id").isNotNull()), bucket_seconds, bucket_rows)
     authors = rows.select("channel_id", "b", "v", "member_id").distinct()
     firsts = authors.groupBy("channel_id", "b", "v").agg(
         F.min("member_id").alias("m1"), F.count(F.lit(1)).alias("k")
