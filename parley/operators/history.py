@@ -16,34 +16,59 @@ from parley.functions.epoch import epoch_seconds
 from parley.operators.entities import UNKNOWN
 from parley.operators.flatten import channel_elements, member_elements
 from parley.operators.messages import MESSAGE_KEY
+from parley.operators.numbering import number_in_order
 from parley.plans.landed_sql import with_landed
 from parley.sources.pages import usable, usable_distinct
 
 
-def message_edits(items: DataFrame) -> DataFrame:
+def _join_on_key(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` with NULL equal to NULL, keeping the left key columns once."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    on = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys]
+    joined = left.join(renamed, on)
+    return joined.drop(*[f"_r_{c}" for c in keys])
+
+
+# Distinct texts above which one message key is numbered by a distributed rank
+# instead of a window (a window puts all of one key's rows into one task).
+HOT_KEY_TEXTS = 100_000
+
+
+def message_edits(items: DataFrame, hot_key_texts: int = HOT_KEY_TEXTS) -> DataFrame:
     """Every distinct text of messages that had more than one, numbered by first appearance.
 
-    NULL is a text value here. The window runs over one message's distinct
-    texts, each collapsed to its first occurrence beforehand.
+    NULL is a text value here. Occurrences collapse to one row per (message,
+    text) with its first occurrence, combined map-side. Messages with at most
+    ``hot_key_texts`` texts are numbered by a window over that message. A key
+    holding more (the NULL-author, NULL-ts items of a channel can share one)
+    is numbered by a distributed rank over all such rows: its version is its
+    global position minus the least position of its key, so no task holds a
+    whole key. At most rows / ``hot_key_texts`` keys take that path.
     """
     first = F.min(F.struct("fetched_at", "page", "position"))
     texts = items.groupBy(*MESSAGE_KEY, "text").agg(first.alias("_first"))
-    edited = (
+    counts = (
         texts.groupBy(*MESSAGE_KEY)
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
-        .drop("_n")
     )
-    from parley.operators.messages import null_safe_on
+    kept = _join_on_key(texts, counts, MESSAGE_KEY)
+    out = [*MESSAGE_KEY, "version", "text", F.col("_first.fetched_at").alias("first_fetched_at")]
 
-    kept = texts.join(edited, null_safe_on(texts, edited, MESSAGE_KEY), "left_semi")
     w = Window.partitionBy(*MESSAGE_KEY).orderBy("_first")
-    return kept.select(
-        *MESSAGE_KEY,
-        F.row_number().over(w).cast("int").alias("version"),
-        "text",
-        F.col("_first.fetched_at").alias("first_fetched_at"),
+    small = kept.filter(F.col("_n") <= hot_key_texts).withColumn(
+        "version", F.row_number().over(w).cast("int")
+    )
+
+    hot = kept.filter(F.col("_n") > hot_key_texts)
+    # (key, _first) is unique: two texts of one key cannot first occur at the same item.
+    numbered = number_in_order(hot.select(*MESSAGE_KEY, "_first"), [*MESSAGE_KEY, "_first"], F.lit(0))
+    starts = numbered.groupBy(*MESSAGE_KEY).agg(F.min("message_id").alias("_start"))
+    ranked = _join_on_key(numbered, starts, MESSAGE_KEY).select(
+        *MESSAGE_KEY, "_first", (F.col("message_id") - F.col("_start") + 1).cast("int").alias("version")
     )
+    large = _join_on_key(hot, ranked, [*MESSAGE_KEY, "_first"])
+    return small.select(*out).unionByName(large.select(*out))
 
 
 # Member attributes whose change opens a new period.

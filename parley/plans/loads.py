@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from parley.functions.epoch import is_readable_ts, ts_value
 from parley.operators import messages as msg
 from parley.operators.flatten import channel_elements, history_items, is_message_type
+from parley.operators.numbering import number_in_order
 from parley.plans.landed_sql import with_landed
 from parley.sinks.tables import Warehouse, last_watermark
 from parley.sources.pages import succeeded, usable
@@ -237,32 +238,6 @@ def assign_surrogate_keys(old: DataFrame, new: DataFrame) -> DataFrame:
     return first.unionByName(number_in_order(fresh, keys, n))
 
 
-def number_in_order(df: DataFrame, order: list[str], offset: Column) -> DataFrame:
-    """``message_id`` = offset + 1-based position of each row in ascending ``order`` (NULL first).
-
-    ``order`` must identify rows uniquely, so the numbering is deterministic.
-    """
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    ordered = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
-    marked = ordered.select(
-        *order,
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    # monotonically_increasing_id puts the partition index in the upper 31 bits
-    # and the row's position within the sorted partition in the lower 33.
-    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    counts = marked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_count"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_pid", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before")
-    )
-    numbered = marked.join(F.broadcast(offsets), "_pid")
-    return numbered.select(
-        *order, (offset + F.col("_before") + local + 1).cast("bigint").alias("message_id")
-    )
-
-
 # Reference SQL (DuckDB) of the loads with their default parameters, over the
 # landed tables: ``now`` just after the newest fetch run, the incremental run
 # being the newest one against the log as it stood when it started, and the
