@@ -4,8 +4,10 @@ Dimension lookups are left outer joins: the tables have no foreign keys, so
 facts pointing at ids no list contains are kept. Join strategy is left to the
 optimizer: adaptive execution broadcasts a dimension only when its measured
 size is below the broadcast threshold, and otherwise splits skewed keys of the
-sort-merge join. The generated date and time dimensions are broadcast
-explicitly, since their size is bounded by the calendar span.
+sort-merge join. Only the time dimension is broadcast explicitly: it always
+has 86,400 rows. The date dimension widens to the years of every message, so
+a stray far-future timestamp can make it large; it goes through the same
+measured decision as the other dimensions.
 """
 
 from __future__ import annotations
@@ -161,7 +163,7 @@ def message_star(
     return (
         fact.join(m, "member_id", "left")
         .join(c, "channel_id", "left")
-        .join(F.broadcast(d), "date_key", "left")
+        .join(d, "date_key", "left")
         .join(F.broadcast(t), "time_key", "left")
         .select(
             "source_channel_id",
