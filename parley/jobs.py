@@ -302,6 +302,12 @@ def channel_participation(spark: SparkSession, base: str) -> DataFrame:
     return reports.channel_participation(w.channels, w.channel_members, _messages(w))
 
 
+def mention_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Mentions between members in stored message texts, with mutual and listed flags."""
+    w = Landed(spark, base)
+    return reports.mention_pairs(_messages(w), w.members)
+
+
 def search_messages(
     spark: SparkSession, base: str, channel_name: str = "general", query: str = "release"
 ) -> DataFrame:

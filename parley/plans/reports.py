@@ -157,6 +157,45 @@ def reaction_pairs(reactions: DataFrame) -> DataFrame:
     )
 
 
+# A member mention in message text: "<@ID>" or "<@ID|label>"; the id is group 1.
+MENTION_PATTERN = r"<@([A-Z0-9]+)(?:\|[^>]*)?>"
+
+
+def mention_pairs(messages: DataFrame, members: DataFrame) -> DataFrame:
+    """Who mentions whom: per author and mentioned id, the messages and channels with such a mention.
+
+    A message counts once per id however often it repeats the mention, and
+    self-mentions are left out. ``mutual`` marks pairs where the mentioned
+    member also mentioned the author; ``listed`` whether the id is in the
+    member list. Mentions are extracted with a built-in regular expression,
+    so the scan stays in generated code; the pair counts combine map-side.
+    """
+    mentions = messages.filter(F.col("member_id").isNotNull() & F.col("text").isNotNull()).select(
+        "channel_id",
+        F.col("member_id").alias("author_id"),
+        F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(MENTION_PATTERN), 1))).alias("mentioned_id"),
+    ).filter(F.col("mentioned_id") != F.col("author_id"))
+    pairs = mentions.groupBy("author_id", "mentioned_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.countDistinct("channel_id").alias("channels")
+    )
+    back = pairs.select(
+        F.col("mentioned_id").alias("author_id"), F.col("author_id").alias("mentioned_id"), F.lit(True).alias("_back")
+    )
+    known = members.filter(F.col("id") != UNKNOWN).select(F.col("id").alias("mentioned_id")).distinct()
+    return (
+        pairs.join(back, ["author_id", "mentioned_id"], "left")
+        .join(known.withColumn("_listed", F.lit(True)), "mentioned_id", "left")
+        .select(
+            "author_id",
+            "mentioned_id",
+            "messages",
+            "channels",
+            F.coalesce("_back", F.lit(False)).alias("mutual"),
+            F.coalesce("_listed", F.lit(False)).alias("listed"),
+        )
+    )
+
+
 def _last_message_dates(messages: DataFrame, key: str, as_of: Column) -> DataFrame:
     dated = messages.filter(F.col("date_key").isNotNull()).select(
         key, date_key_to_date(F.col("date_key")).alias("d")
@@ -445,6 +484,18 @@ SELECT p.reactor_id, p.author_id, p.reactions,
 FROM pairs p
 """)
 
+MENTION_PAIRS_SQL = with_landed(r"""
+, mentions AS (SELECT DISTINCT channel_id, member_id AS author_id, ts,
+                      unnest(regexp_extract_all(text, '<@([A-Z0-9]+)(?:\|[^>]*)?>', 1)) AS mentioned_id
+               FROM msg WHERE member_id IS NOT NULL AND text IS NOT NULL),
+pairs AS (SELECT author_id, mentioned_id, count(*) AS messages, count(DISTINCT channel_id) AS channels
+          FROM mentions WHERE mentioned_id <> author_id GROUP BY ALL)
+SELECT p.author_id, p.mentioned_id, p.messages, p.channels,
+       EXISTS (SELECT 1 FROM pairs q WHERE q.author_id = p.mentioned_id AND q.mentioned_id = p.author_id) AS mutual,
+       EXISTS (SELECT 1 FROM members m WHERE m.id = p.mentioned_id AND m.id <> 'Unknown') AS listed
+FROM pairs p
+""")
+
 _AS_OF_SQL = "(SELECT CAST(make_timestamp(max(fetched_at) * 1000000) AS DATE) FROM history_pages)"
 
 INACTIVE_MEMBERS_SQL = with_landed(r"""

@@ -15,6 +15,7 @@ CASES = {
     "top_reactions_per_channel": (jobs.top_reactions_per_channel, reports.TOP_REACTIONS_PER_CHANNEL_SQL),
     "member_engagement": (jobs.member_engagement, reports.MEMBER_ENGAGEMENT_SQL),
     "reaction_pairs": (jobs.reaction_pairs, reports.REACTION_PAIRS_SQL),
+    "mention_pairs": (jobs.mention_pairs, reports.MENTION_PAIRS_SQL),
     "inactive_members": (jobs.inactive_members, reports.INACTIVE_MEMBERS_SQL),
     "stale_channels": (jobs.stale_channels, reports.STALE_CHANNELS_SQL),
     "channel_growth": (jobs.channel_growth, reports.CHANNEL_GROWTH_SQL),

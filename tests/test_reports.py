@@ -62,3 +62,27 @@ def test_channel_participation_counts_listed_posting_and_outside_members(spark):
         ).collect()
     }
     assert got == {("C1", "general", 2, 1, 0.5, 1), ("C2", "quiet", 0, 0, None, 0)}
+
+
+def test_mention_pairs_by_hand(spark):
+    # Made-up messages and members for the test.
+    messages = spark.createDataFrame(
+        [
+            ("C1", "U1", "1.0", "<@U2> and again <@U2|bob>, also <@U9>"),
+            ("C2", "U1", "2.0", "ping <@U2>"),
+            ("C1", "U2", "3.0", "<@U1> thanks, and <@U2> myself"),
+            ("C1", "U3", "4.0", None),
+            ("C1", None, "5.0", "<@U1> from nobody"),
+            ("C1", "U3", "6.0", "lower case <@u1> and broken <@U1 is no mention"),
+        ],
+        "channel_id string, member_id string, ts string, text string",
+    )
+    members = spark.createDataFrame(
+        [("U1",), ("U2",), ("U3",), ("Unknown",)], "id string"
+    )
+    got = sorted(map(tuple, reports.mention_pairs(messages, members).collect()))
+    assert got == [
+        ("U1", "U2", 2, 2, True, True),
+        ("U1", "U9", 1, 1, False, False),
+        ("U2", "U1", 1, 1, True, True),
+    ]
