@@ -18,6 +18,7 @@ from parley.operators.flatten import channel_elements, member_elements
 from parley.operators.messages import MESSAGE_KEY
 from parley.operators.numbering import number_in_order
 from parley.plans.landed_sql import with_landed
+from parley.session import materialize
 from parley.sources.pages import usable, usable_distinct
 
 
@@ -43,7 +44,8 @@ def message_edits(items: DataFrame, hot_key_texts: int = HOT_KEY_TEXTS) -> DataF
     holding more (the NULL-author, NULL-ts items of a channel can share one)
     is numbered by a distributed rank over all such rows: its version is its
     global position minus the least position of its key, so no task holds a
-    whole key. At most rows / ``hot_key_texts`` keys take that path.
+    whole key. At most rows / ``hot_key_texts`` keys take that path, and the
+    path is skipped when no key is that hot.
     """
     first = F.min(F.struct("fetched_at", "page", "position"))
     texts = items.groupBy(*MESSAGE_KEY, "text").agg(first.alias("_first"))
@@ -52,15 +54,19 @@ def message_edits(items: DataFrame, hot_key_texts: int = HOT_KEY_TEXTS) -> DataF
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
     )
-    kept = _join_on_key(texts, counts, MESSAGE_KEY)
+    # Both numbering paths and the hot-key check read these rows, so they are
+    # computed once instead of once per reference.
+    kept = materialize(_join_on_key(texts, counts, MESSAGE_KEY))
     out = [*MESSAGE_KEY, "version", "text", F.col("_first.fetched_at").alias("first_fetched_at")]
 
     w = Window.partitionBy(*MESSAGE_KEY).orderBy("_first")
     small = kept.filter(F.col("_n") <= hot_key_texts).withColumn(
         "version", F.row_number().over(w).cast("int")
     )
-
     hot = kept.filter(F.col("_n") > hot_key_texts)
+    if hot.isEmpty():
+        return small.select(*out)
+
     # (key, _first) is unique: two texts of one key cannot first occur at the same item.
     numbered = number_in_order(hot.select(*MESSAGE_KEY, "_first"), [*MESSAGE_KEY, "_first"], F.lit(0))
     starts = numbered.groupBy(*MESSAGE_KEY).agg(F.min("message_id").alias("_start"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,3 +53,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run's tables."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once, for plans that read it several times.
+
+    With a shared checkpoint folder set, the rows are written there (a
+    reliable checkpoint, so losing an executor loses nothing and the lineage
+    is cut). Without one, the rows are persisted to memory and disk, and a
+    lost block is recomputed from the lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
