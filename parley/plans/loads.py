@@ -22,6 +22,7 @@ from parley.operators import messages as msg
 from parley.operators.flatten import channel_elements, history_items, is_message_type
 from parley.operators.numbering import number_in_order
 from parley.plans.landed_sql import with_landed
+from parley.session import materialize
 from parley.sinks.tables import Warehouse, last_watermark
 from parley.sources.pages import succeeded, usable
 
@@ -230,9 +231,13 @@ def assign_surrogate_keys(old: DataFrame, new: DataFrame) -> DataFrame:
     counts (one row per partition) are broadcast; no window spans the data.
     """
     keys = msg.MESSAGE_KEY
-    old_keys = old.select(*keys).distinct()
+    # The key sets are read by the count, the anti join and both passes of the
+    # rank, so each is computed once (they hold the three key columns only).
+    old_keys = materialize(old.select(*keys).distinct())
     new_keys = new.select(*keys).distinct()
-    fresh = new_keys.join(old_keys, msg.null_safe_on(new_keys, old_keys, keys), "left_anti")
+    known = old_keys.select(*[F.col(c).alias(f"_old_{c}") for c in keys])
+    absent = new_keys.join(known, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in keys], "left_anti")
+    fresh = materialize(absent)
     first = number_in_order(old_keys, keys, F.lit(0))
     n = old_keys.agg(F.count(F.lit(1)).alias("n")).scalar()
     return first.unionByName(number_in_order(fresh, keys, n))
