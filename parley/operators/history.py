@@ -15,21 +15,13 @@ from pyspark.sql import functions as F
 from parley.functions.epoch import epoch_seconds
 from parley.operators.entities import UNKNOWN
 from parley.operators.flatten import channel_elements, member_elements
-from parley.operators.messages import MESSAGE_KEY
+from parley.operators.messages import MESSAGE_KEY, join_on_key
 from parley.operators.numbering import number_in_order
 from parley.plans.landed_sql import with_landed
 from parley.session import materialize
 from parley.sources.pages import usable, usable_distinct
 
 
-def _join_on_key(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` with NULL equal to NULL, keeping the left key columns once."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    on = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys]
-    joined = left.join(renamed, on)
-    return joined.drop(*[f"_r_{c}" for c in keys])
-
-
 # Distinct texts above which one message key is numbered by a distributed rank
 # instead of a window (a window puts all of one key's rows into one task).
 HOT_KEY_TEXTS = 100_000
@@ -56,7 +48,7 @@ def message_edits(items: DataFrame, hot_key_texts: int = HOT_KEY_TEXTS) -> DataF
     )
     # Both numbering paths and the hot-key check read these rows, so they are
     # computed once instead of once per reference.
-    kept = materialize(_join_on_key(texts, counts, MESSAGE_KEY))
+    kept = materialize(join_on_key(texts, counts, MESSAGE_KEY))
     out = [*MESSAGE_KEY, "version", "text", F.col("_first.fetched_at").alias("first_fetched_at")]
 
     w = Window.partitionBy(*MESSAGE_KEY).orderBy("_first")
@@ -70,10 +62,10 @@ def message_edits(items: DataFrame, hot_key_texts: int = HOT_KEY_TEXTS) -> DataF
     # (key, _first) is unique: two texts of one key cannot first occur at the same item.
     numbered = number_in_order(hot.select(*MESSAGE_KEY, "_first"), [*MESSAGE_KEY, "_first"], F.lit(0))
     starts = numbered.groupBy(*MESSAGE_KEY).agg(F.min("message_id").alias("_start"))
-    ranked = _join_on_key(numbered, starts, MESSAGE_KEY).select(
+    ranked = join_on_key(numbered, starts, MESSAGE_KEY).select(
         *MESSAGE_KEY, "_first", (F.col("message_id") - F.col("_start") + 1).cast("int").alias("version")
     )
-    large = _join_on_key(hot, ranked, [*MESSAGE_KEY, "_first"])
+    large = join_on_key(hot, ranked, [*MESSAGE_KEY, "_first"])
     return small.select(*out).unionByName(large.select(*out))
 
 

@@ -27,6 +27,17 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def join_on_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL, keeping the left key columns once.
+
+    The right keys are renamed first, so both sides may come from the same
+    tables (or a checkpoint of them) without ambiguous columns.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    joined = left.join(renamed, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys], how)
+    return joined.drop(*[f"_r_{c}" for c in keys])
+
+
 def occurrence_order() -> Column:
     """Order of repeated sightings: later fetch run, then later page, then later position."""
     return F.struct("fetched_at", "page", "position")

@@ -235,9 +235,7 @@ def assign_surrogate_keys(old: DataFrame, new: DataFrame) -> DataFrame:
     # rank, so each is computed once (they hold the three key columns only).
     old_keys = materialize(old.select(*keys).distinct())
     new_keys = new.select(*keys).distinct()
-    known = old_keys.select(*[F.col(c).alias(f"_old_{c}") for c in keys])
-    absent = new_keys.join(known, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in keys], "left_anti")
-    fresh = materialize(absent)
+    fresh = materialize(msg.join_on_key(new_keys, old_keys, keys, "left_anti"))
     first = number_in_order(old_keys, keys, F.lit(0))
     n = old_keys.agg(F.count(F.lit(1)).alias("n")).scalar()
     return first.unionByName(number_in_order(fresh, keys, n))
