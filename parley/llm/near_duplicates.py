@@ -9,9 +9,9 @@ all shingles, counted with repeats), at a cost that hardly depends on how many
 coordinates there are.
 
 Texts that agree in a whole band of coordinates meet in a bucket. A bucket of n
-texts gives at most 2 n pairs, each text with the two that two seeded orders put
-first, and those differ from band to band; so a group of thousands of copies is
-tied together without listing its pairs. Pairs clearly above or below the
+texts gives at most 2 n pairs, each text with two leaders: one by an order that all
+bands share, so that a group of thousands of copies is tied to a few texts, and one
+by an order of the bucket's own, so that no single text decides who meets. Pairs clearly above or below the
 threshold are settled by their signatures, all others by their whole texts.
 
 Equal texts (null counts as empty) are always in one class. Texts of one to four
@@ -156,11 +156,11 @@ def text_key(text: Column) -> Column:
 def _candidates(signed: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of text keys: each member of a bucket with its two leaders."""
     members = signed.select("key", F.explode("buckets").alias("bucket"))
-    order = F.xxhash64("key", "bucket")
+    everywhere, here = F.struct(F.xxhash64("key"), "key"), F.struct(F.xxhash64("key", "bucket"), "key")
     leaders = (
         members.groupBy("bucket")
-        .agg(F.min(F.struct(order, "key")).alias("first"), F.max(F.struct(order, "key")).alias("last"))
-        .where("first.key <> last.key")
+        .agg(F.min(everywhere).alias("first"), F.max(here).alias("last"), F.count("*").alias("members"))
+        .where("members > 1")
         .select("bucket", F.explode(F.array("first.key", "last.key")).alias("leader"))
     )
     return (
