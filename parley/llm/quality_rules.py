@@ -100,7 +100,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Per document its counts, whether it is too short or repeats itself, and whether it is kept."""
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = measured(docs.select("doc_id", "text")).withColumn("base_failed", base_failed)
-    order = order_rules(measured(docs.select("text")), RULES)
+    order = order_rules(measured(docs.select("text").limit(2000)), RULES)
     return counted.select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
