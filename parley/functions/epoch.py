@@ -16,15 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Digits, optionally followed by '.' and one to six digits.
-READABLE_TS = r"^[0-9]+(\.[0-9]{1,6})?$"
+READABLE_TS = r"^[0-9]+(\.[0-9]{1,6})?\z"
 
-# The whole seconds of a readable timestamp with at most 12 integer digits
-# (up to year 33658); longer values are beyond any calendar day and give NULL.
-_WHOLE_SECONDS = r"^([0-9]{1,12})(?:\.[0-9]{1,6})?$"
+# The whole seconds of a readable timestamp.
+_WHOLE_SECONDS = r"^([0-9]+)(?:\.[0-9]{1,6})?\z"
 
-# Bounds of epoch seconds that map onto a calendar day (0001-01-01 to 9999-12-31).
-MIN_EPOCH_SECOND = -62135596800
-MAX_EPOCH_SECOND = 253402300799
+# The greatest distance from 1970 in seconds that a timestamp can hold (64-bit microseconds).
+MAX_TIMESTAMP_SECOND = 9_223_372_036_854
 
 
 def _col(c: Column | str) -> Column:
@@ -41,9 +39,9 @@ def is_readable_ts(ts: Column | str) -> Column:
 
 
 def ts_value(ts: Column | str) -> Column:
-    """The readable timestamp as ``decimal(20,6)``; NULL when unreadable or too large."""
+    """The readable timestamp as ``decimal(30,6)``; NULL when unreadable."""
     ts = _col(ts)
-    return F.when(is_readable_ts(ts), ts.try_cast("decimal(20,6)"))
+    return F.when(is_readable_ts(ts), ts.try_cast("decimal(30,6)"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:
@@ -51,15 +49,10 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.regexp_extract(_col(ts), _WHOLE_SECONDS, 1).try_cast("bigint")
 
 
-def in_calendar(secs: Column | str) -> Column:
-    """Epoch seconds that fall on a representable calendar day; others become NULL."""
-    secs = _col(secs)
-    return F.when(secs.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), secs)
-
-
 def seconds_to_timestamp(secs: Column | str) -> Column:
-    """1970-01-01 00:00:00 plus ``secs`` seconds, as ``timestamp_ntz`` (UTC wall clock)."""
-    return F.timestamp_add("SECOND", _col(secs), _epoch_ntz())
+    """1970-01-01 00:00:00 plus ``secs`` seconds, as ``timestamp_ntz`` (UTC wall clock); NULL beyond that type."""
+    held = F.nullif(F.greatest(F.least(_col(secs), F.lit(MAX_TIMESTAMP_SECOND)), F.lit(-MAX_TIMESTAMP_SECOND)), F.lit(MAX_TIMESTAMP_SECOND))
+    return F.timestamp_add("SECOND", F.nullif(held, F.lit(-MAX_TIMESTAMP_SECOND)), _epoch_ntz())
 
 
 def seconds_to_date(secs: Column | str) -> Column:
@@ -70,7 +63,7 @@ def seconds_to_date(secs: Column | str) -> Column:
 def date_key_of_date(d: Column | str) -> Column:
     """Integer ``yyyyMMdd`` of a date."""
     d = _col(d)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    return (F.year(d).cast("bigint") * 10000 + F.month(d) * 100 + F.dayofmonth(d)).try_cast("int")
 
 
 def seconds_to_date_key(secs: Column | str) -> Column:

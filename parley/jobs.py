@@ -20,7 +20,8 @@ from parley.plans import approx, loads, reports, views
 from parley.plans import warehouse as warehouse_plan
 from parley.plans import dimensions as dims
 from parley.plans.landed import Landed
-from parley.session import new_scratch_dir
+from parley.schemas import CHANNEL, MEMBER
+from parley.session import materialize, new_scratch_dir
 from parley.sinks import tables
 from parley.sinks.tables import Warehouse
 from parley.sources import audit
@@ -44,39 +45,53 @@ def _as_of(w: Landed, as_of: dt.date | None) -> Column:
 # Loads of the dimension and bridge tables.
 
 
-def load_members(spark: SparkSession, base: str) -> DataFrame:
+def _load(spark: SparkSession, base: str, warehouse: str | None, table: str, source: str, rows: str) -> DataFrame:
+    """Write one derived table and the report of its source's failed pages; returns the stored table."""
+    w = Landed(spark, base)
+    wh = Warehouse(spark, warehouse) if warehouse else _warehouse(spark, f"load-{table}")
+    wh.replace("failed_page", src.failures(w.pages(source), source).dropDuplicates(["request_id"]))
+    if table in ("member", "channel"):
+        schema = MEMBER if table == "member" else CHANNEL
+        zero = {} if table == "member" else {"created": 0}
+        warehouse_plan.upsert_entity(wh, table, getattr(w, rows), schema, entities.placeholder_row(spark, schema, **zero))
+    else:
+        wh.replace(table, getattr(w, rows))
+    return wh.read(table, getattr(w, rows).schema)
+
+
+def load_members(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Member table: every member list applied in fetch order, last sighting wins, plus 'Unknown'."""
-    return Landed(spark, base).members
+    return _load(spark, base, warehouse, "member", "user_pages", "members")
 
 
-def load_channels(spark: SparkSession, base: str) -> DataFrame:
+def load_channels(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Channel table: every channel list applied in fetch order, last sighting wins, plus 'Unknown'."""
-    return Landed(spark, base).channels
+    return _load(spark, base, warehouse, "channel", "channel_pages", "channels")
 
 
-def load_channel_members(spark: SparkSession, base: str) -> DataFrame:
+def load_channel_members(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Channel membership bridge of the newest channel list."""
-    return Landed(spark, base).channel_members
+    return _load(spark, base, warehouse, "channel_member", "channel_pages", "channel_members")
 
 
-def load_user_groups(spark: SparkSession, base: str) -> DataFrame:
+def load_user_groups(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """User group table of the newest user group list."""
-    return Landed(spark, base).user_groups
+    return _load(spark, base, warehouse, "user_group", "usergroup_pages", "user_groups")
 
 
-def load_group_members(spark: SparkSession, base: str) -> DataFrame:
+def load_group_members(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Group membership bridge of the newest user group list."""
-    return Landed(spark, base).group_members
+    return _load(spark, base, warehouse, "group_member", "usergroup_pages", "group_members")
 
 
-def load_group_channels(spark: SparkSession, base: str) -> DataFrame:
+def load_group_channels(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Group-to-channel bridge of the newest user group list."""
-    return Landed(spark, base).group_channels
+    return _load(spark, base, warehouse, "group_channel", "usergroup_pages", "group_channels")
 
 
-def load_stars(spark: SparkSession, base: str) -> DataFrame:
+def load_stars(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Star fact of the newest star fetch, for stored members."""
-    return Landed(spark, base).stars
+    return _load(spark, base, warehouse, "star", "star_pages", "stars")
 
 
 def distinct_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -353,9 +368,11 @@ def conform_reactions(spark: SparkSession, base: str) -> DataFrame:
     return rejects
 
 
-def repair_text(spark: SparkSession, base: str, max_chars: int = 4000) -> DataFrame:
-    """Messages whose text cannot be stored (invalid UTF-8 or over ``max_chars``), reported."""
-    _, report = msg.repair_text(_messages(Landed(spark, base)), max_chars)
+def repair_text(spark: SparkSession, base: str, max_chars: int = 4000, warehouse: str | None = None) -> DataFrame:
+    """Store all messages, with 'Unknown' for text that is invalid UTF-8 or over ``max_chars``; returns those."""
+    repaired, report = msg.repair_text(materialize(Landed(spark, base).messages), max_chars)
+    wh = Warehouse(spark, warehouse) if warehouse else _warehouse(spark, "repair-text")
+    wh.replace("message", repaired, "date_key")
     return report
 
 
@@ -520,17 +537,24 @@ def load_incremental(
     return loads.load_run(wh, w.history_pages, channels, fetched_at, now, lookback)
 
 
-def _reprocessed(spark: SparkSession, base: str, now: Decimal | None) -> Warehouse:
+def _reprocessed(spark: SparkSession, base: str, now: Decimal | None, warehouse: str | None = None) -> Warehouse:
     w = Landed(spark, base)
     now = now if now is not None else _default_now(w)
-    wh = _warehouse(spark, "reprocess")
-    loads.reprocess(wh, w.history_pages, loads.stored_channel_ids(w.channel_pages), now)
+    wh = Warehouse(spark, warehouse) if warehouse else _warehouse(spark, "reprocess")
+    _, report = loads.reprocess(wh, w.history_pages, loads.stored_channel_ids(w.channel_pages), now)
+    wh.replace("repaired_text", report)
+    wh.replace("failed_page", src.failures(w.history_pages, "history_pages").dropDuplicates(["request_id"]))
     return wh
 
 
-def reprocess_messages(spark: SparkSession, base: str, now: Decimal | None = None) -> DataFrame:
-    """Full reload of messages up to ``now`` (default: just after the newest fetch run)."""
-    return _reprocessed(spark, base, now).read("message").select(*msg.MESSAGE_COLUMNS)
+def reprocess_messages(
+    spark: SparkSession, base: str, now: Decimal | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Full reload of messages up to ``now`` (default: just after the newest fetch run).
+
+    Failed pages and texts that could not be stored are left in tables of their own beside the messages.
+    """
+    return _reprocessed(spark, base, now, warehouse).read("message").select(*msg.MESSAGE_COLUMNS)
 
 
 def load_reactions(spark: SparkSession, base: str, now: Decimal | None = None) -> DataFrame:

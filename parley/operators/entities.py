@@ -127,10 +127,12 @@ def stars_table(star_pages: DataFrame, members: DataFrame) -> DataFrame:
 
     Channel stars keep (member, type, channel); message stars whose inner
     message type is 'message' add its ts and author; types compare ignoring
-    case and every other item is dropped. Repeated items stay repeated.
+    case and every other item is dropped. Repeated items stay repeated. Pages
+    that count no items give none.
     """
     stored = members.filter(F.col("id") != UNKNOWN).select(F.col("id").alias("member_id"))
-    pages = usable_distinct(latest_fetch(star_pages)).join(stored, "member_id", "left_semi")
+    holds_items = F.coalesce(F.col("paging.count") != 0, F.lit(True))
+    pages = usable_distinct(latest_fetch(star_pages)).filter(holds_items).join(stored, "member_id", "left_semi")
     items = star_items(pages)
     kind = F.lower("type")
     is_channel = kind == "channel"
@@ -160,6 +162,7 @@ SELECT DISTINCT 'channel' AS kind, id FROM channels WHERE id <> 'Unknown'
 LOAD_STARS_SQL = with_landed(r"""
 , sp AS (SELECT DISTINCT ON (request_id) * FROM star_pages
          WHERE ok AND fetched_at = (SELECT max(fetched_at) FROM star_pages WHERE ok)
+           AND paging.count IS DISTINCT FROM 0
            AND member_id IN (SELECT id FROM members WHERE id <> 'Unknown')),
 items AS (SELECT member_id, unnest(items) AS i FROM sp)
 SELECT member_id, i.type AS star_type, i.channel AS channel_id,

@@ -19,54 +19,31 @@ from parley.operators.messages import MESSAGE_KEY, join_on_key
 from parley.operators.numbering import number_in_order
 from parley.plans.landed_sql import with_landed
 from parley.session import materialize
-from parley.sources.pages import usable, usable_distinct
+from parley.sources.pages import usable
 
 
-# Distinct texts above which one message key is numbered by a distributed rank
-# instead of a window (a window puts all of one key's rows into one task).
-HOT_KEY_TEXTS = 100_000
-
-
-def message_edits(items: DataFrame, hot_key_texts: int = HOT_KEY_TEXTS) -> DataFrame:
+def message_edits(items: DataFrame) -> DataFrame:
     """Every distinct text of messages that had more than one, numbered by first appearance.
 
     NULL is a text value here. Occurrences collapse to one row per (message,
-    text) with its first occurrence, combined map-side. Messages with at most
-    ``hot_key_texts`` texts are numbered by a window over that message. A key
-    holding more (the NULL-author, NULL-ts items of a channel can share one)
-    is numbered by a distributed rank over all such rows: its version is its
-    global position minus the least position of its key, so no task holds a
-    whole key. At most rows / ``hot_key_texts`` keys take that path, and the
-    path is skipped when no key is that hot.
+    text) with its first occurrence, combined map-side. Versions come from a
+    distributed rank over all these rows: a text's version is its global position
+    minus the least position of its message, so no task holds a whole message,
+    however many texts it had (the NULL-author, NULL-ts items of a channel share one).
     """
     first = F.min(F.struct("fetched_at", "page", "position"))
     texts = items.groupBy(*MESSAGE_KEY, "text").agg(first.alias("_first"))
-    counts = (
-        texts.groupBy(*MESSAGE_KEY)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-    )
-    # Both numbering paths and the hot-key check read these rows, so they are
-    # computed once instead of once per reference.
+    counts = texts.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     kept = materialize(join_on_key(texts, counts, MESSAGE_KEY))
-    out = [*MESSAGE_KEY, "version", "text", F.col("_first.fetched_at").alias("first_fetched_at")]
-
-    w = Window.partitionBy(*MESSAGE_KEY).orderBy("_first")
-    small = kept.filter(F.col("_n") <= hot_key_texts).withColumn(
-        "version", F.row_number().over(w).cast("int")
-    )
-    hot = kept.filter(F.col("_n") > hot_key_texts)
-    if hot.isEmpty():
-        return small.select(*out)
-
     # (key, _first) is unique: two texts of one key cannot first occur at the same item.
-    numbered = number_in_order(hot.select(*MESSAGE_KEY, "_first"), [*MESSAGE_KEY, "_first"], F.lit(0))
+    numbered = number_in_order(kept.select(*MESSAGE_KEY, "_first"), [*MESSAGE_KEY, "_first"], F.lit(0))
     starts = numbered.groupBy(*MESSAGE_KEY).agg(F.min("message_id").alias("_start"))
     ranked = join_on_key(numbered, starts, MESSAGE_KEY).select(
         *MESSAGE_KEY, "_first", (F.col("message_id") - F.col("_start") + 1).cast("int").alias("version")
     )
-    large = join_on_key(hot, ranked, [*MESSAGE_KEY, "_first"])
-    return small.select(*out).unionByName(large.select(*out))
+    return join_on_key(kept, ranked, [*MESSAGE_KEY, "_first"]).select(
+        *MESSAGE_KEY, "version", "text", F.col("_first.fetched_at").alias("first_fetched_at")
+    )
 
 
 # Member attributes whose change opens a new period.
@@ -105,7 +82,7 @@ def channel_membership_changes(channel_pages: DataFrame) -> DataFrame:
     each snapshot's member sets are re-keyed onto the next run, so the
     comparison is a pair of anti joins rather than a full outer join.
     """
-    pages = usable_distinct(channel_pages)
+    pages = usable(channel_pages)
     elements = channel_elements(pages, with_members=True).filter(F.col("id").isNotNull())
     runs = pages.select("fetched_at").distinct()
     order = Window.orderBy("fetched_at")

@@ -2,7 +2,9 @@
 
 Rows are range-partitioned on the order, sorted within each partition and
 counted per partition; each partition then adds the counts of the partitions
-before it. Only the per-partition counts (one row per partition) are
+before it. Partition and position of each row are stored before they are counted:
+computed twice, adaptive execution could cut the partitions differently each time.
+Only the per-partition counts (one row per partition) are
 broadcast, so the work spreads over every task however the keys are skewed.
 """
 
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parley.session import materialize
+
 
 def number_in_order(df: DataFrame, order: list[str], offset: Column) -> DataFrame:
     """``message_id`` = offset + 1-based position of each row in ascending ``order`` (NULL first).
@@ -19,10 +23,12 @@ def number_in_order(df: DataFrame, order: list[str], offset: Column) -> DataFram
     """
     sort = [F.col(c).asc_nulls_first() for c in order]
     ordered = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
-    marked = ordered.select(
-        *order,
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mono"),
+    marked = materialize(
+        ordered.select(
+            *order,
+            F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_mono"),
+        )
     )
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the row's position within the sorted partition in the lower 33.

@@ -120,14 +120,17 @@ def load_run(
     """One incremental run against a warehouse; returns the message rows it upserted.
 
     Reads the mark, upserts messages, inserts absent reactions, and appends
-    the log row last, unless the run's pages are incomplete.
+    the log row last, unless the run's pages are incomplete or the mark is
+    there already.
     """
     oldest = last_watermark(wh.run_log()).first()["mark"]
     items = run_items(history_pages, channels, fetched_at, oldest, now, lookback)
     upserted = msg.latest_occurrences(items)
     wh.upsert_messages(upserted)
     wh.insert_reactions(msg.reactions_of(items))
-    if run_is_complete(history_pages, fetched_at):
+    if Decimal(now) == oldest:
+        log.info("run %s is loaded already: the mark stays at %s", fetched_at, oldest)
+    elif run_is_complete(history_pages, fetched_at):
         wh.append_run_log(Decimal(now), created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     else:
         log.warning("run %s is incomplete: the mark stays at %s", fetched_at, oldest)

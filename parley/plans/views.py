@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from parley.functions.calendar import render_as_text
 from parley.functions.epoch import (
     epoch_seconds,
-    in_calendar,
     seconds_to_date_key,
     seconds_to_time_key,
     seconds_to_timestamp,
@@ -73,7 +72,7 @@ def dim_member(members: DataFrame) -> DataFrame:
 
 def dim_channel(channels: DataFrame) -> DataFrame:
     """The channel dimension for reporting, with creation time, date key and time key."""
-    created = in_calendar(F.col("created"))
+    created = F.col("created")
     return channels.select(
         F.col("id").alias("channel_id"),
         F.col("name").alias("channel_name"),

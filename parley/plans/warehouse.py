@@ -19,7 +19,7 @@ from parley.plans import dimensions as dims
 from parley.plans import loads, views
 from parley.plans.landed import Landed
 from parley.schemas import CHANNEL, MEMBER
-from parley.sinks.tables import Warehouse
+from parley.sinks.tables import TABLES, Warehouse, last_watermark
 
 REPORTING_VIEWS = [
     "fact_message",
@@ -31,7 +31,7 @@ REPORTING_VIEWS = [
 ]
 
 
-def _upsert_entity(wh: Warehouse, name: str, source: DataFrame, schema, placeholder: DataFrame) -> None:
+def upsert_entity(wh: Warehouse, name: str, source: DataFrame, schema, placeholder: DataFrame) -> None:
     cols = [f.name for f in schema.fields]
     latest = source.filter(F.col("id") != entities.UNKNOWN)
     if wh.exists(name):
@@ -64,6 +64,18 @@ def register_views(wh: Warehouse) -> dict[str, DataFrame]:
     return found
 
 
+def load_new_runs(wh: Warehouse, history_pages: DataFrame, channels: DataFrame, now: Decimal) -> None:
+    """Load every fetch run that started at or after the stored mark and before ``now``, in order.
+
+    Each run moves the mark just past its own start. A run whose pages are
+    incomplete leaves the mark, and the next run's window then begins there too.
+    """
+    mark = last_watermark(wh.run_log()).first()["mark"]
+    runs = history_pages.filter((F.col("fetched_at") >= mark) & (F.col("fetched_at") < now)).select("fetched_at")
+    for run in runs.distinct().orderBy("fetched_at").collect():
+        loads.load_run(wh, history_pages, channels, run.fetched_at, min(Decimal(now), Decimal(run.fetched_at + 1)))
+
+
 def build(wh: Warehouse, landed: Landed, init: bool, full: bool, now: Decimal) -> DataFrame:
     """Run the whole load into ``wh``; returns (table_name, row_count) for every table and view."""
     spark = wh.spark
@@ -71,8 +83,8 @@ def build(wh: Warehouse, landed: Landed, init: bool, full: bool, now: Decimal) -
         keys = dims.message_date_keys(landed.message_items())
         wh.replace("dim_date", dims.dim_date(dims.date_span(spark, date_keys=keys)))
         wh.replace("dim_time", dims.dim_time(spark))
-    _upsert_entity(wh, "member", landed.members, MEMBER, entities.placeholder_row(spark, MEMBER))
-    _upsert_entity(
+    upsert_entity(wh, "member", landed.members, MEMBER, entities.placeholder_row(spark, MEMBER))
+    upsert_entity(
         wh, "channel", landed.channels, CHANNEL, entities.placeholder_row(spark, CHANNEL, created=0)
     )
     wh.replace("channel_member", landed.channel_members)
@@ -84,8 +96,7 @@ def build(wh: Warehouse, landed: Landed, init: bool, full: bool, now: Decimal) -
     if full:
         loads.reprocess(wh, landed.history_pages, channels, now)
     else:
-        newest = landed.history_pages.agg(F.max("fetched_at")).first()[0]
-        loads.load_run(wh, landed.history_pages, channels, newest, now)
+        load_new_runs(wh, landed.history_pages, channels, now)
     tables = [
         "member", "channel", "channel_member", "user_group", "group_member",
         "group_channel", "star", "message", "reaction", "run_log",
@@ -93,7 +104,7 @@ def build(wh: Warehouse, landed: Landed, init: bool, full: bool, now: Decimal) -
     if init:
         tables += ["dim_date", "dim_time"]
     counted = [
-        spark.read.parquet(wh.path(t)).agg(F.count(F.lit(1)).alias("row_count")).select(
+        (wh.read(t) if t in TABLES else spark.read.parquet(wh.path(t))).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
         )
         for t in tables

@@ -9,6 +9,7 @@ storage that survives the loss of an executor.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -38,9 +39,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables, from the session's settings."""
+    """The shared folder for checkpoints and intermediate tables, from the session's settings.
+
+    A session that runs in one process may leave it unset and gets a temporary folder.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        root = tempfile.mkdtemp(prefix="parley-checkpoints-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: point it at shared storage before running jobs that write"

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from parley.schemas import PAGE_TABLES, RUN_LOG
 
@@ -24,29 +25,57 @@ ENDPOINTS = {
 }
 
 
-def table_path(base: str, table: str) -> str:
+def table_path(spark: SparkSession, base: str, table: str) -> str:
     """Location of a landed table below ``base``: ``<table>.parquet`` if present, else ``<table>``."""
     candidate = os.path.join(base, f"{table}.parquet")
-    if "://" in base or os.path.exists(candidate):
+    if file_status(spark, candidate) or not file_status(spark, os.path.join(base, table)):
         return candidate
     return os.path.join(base, table)
 
 
+def file_status(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file`` or None for a path on any storage that Spark reads."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return None
+    return "folder" if fs.getFileStatus(target).isDirectory() else "file"
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder holds anything whose name fits a pattern."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(folder, pattern)
+    return bool(target.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(target))
+
+
 def read_pages(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one landed page table with its explicit schema.
 
-    ``fmt`` is ``parquet`` for a columnar landing zone or ``json`` for raw
-    response pages, one JSON object per line.
+    Raw response pages, one JSON object per line, lie in ``<table>.json`` (a file
+    or a folder) and are found without asking, or in ``<table>`` with ``fmt`` ``json``.
+    A line that is no page becomes a failed page named after its content.
     """
     schema, _, _ = PAGE_TABLES[table]
-    if fmt == "json":
-        return spark.read.schema(schema).json(os.path.join(base, table))
-    return spark.read.schema(schema).parquet(table_path(base, table))
+    raw = os.path.join(base, f"{table}.json")
+    if fmt != "json" and not file_status(spark, raw):
+        return spark.read.schema(schema).parquet(table_path(spark, base, table))
+    path = raw if file_status(spark, raw) else os.path.join(base, table)
+    lines = spark.read.schema(StructType([*schema.fields, StructField("_line", StringType())]))
+    pages = lines.option("columnNameOfCorruptRecord", "_line").json(path)
+    unread = F.col("_line").isNotNull()
+    return (
+        pages.withColumn("request_id", F.when(unread, F.concat(F.lit("unreadable-"), F.md5("_line"))).otherwise(F.col("request_id")))
+        .withColumn("ok", F.col("ok") & ~unread)
+        .withColumn("error", F.when(unread, F.lit("unreadable")).otherwise(F.col("error")))
+        .select(schema.fieldNames())
+    )
 
 
 def read_run_log(spark: SparkSession, base: str) -> DataFrame:
     """The loader's progress log."""
-    df = spark.read.parquet(table_path(base, "run_log"))
+    df = spark.read.parquet(table_path(spark, base, "run_log"))
     return df.select(
         F.col("run_id").cast("bigint").alias("run_id"),
         F.col("mark").cast("decimal(20,6)").alias("mark"),
@@ -92,22 +121,22 @@ def split_envelopes(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages.filter(succeeded()), pages.filter(~succeeded())
 
 
+def failures(pages: DataFrame, table: str) -> DataFrame:
+    """The failed pages of one page table in the form of the error report."""
+    _, _, subject = PAGE_TABLES[table]
+    return pages.filter(~succeeded()).select(
+        F.lit(ENDPOINTS[table]).alias("endpoint"),
+        "request_id",
+        "fetched_at",
+        "page",
+        (F.col(subject) if subject else F.lit(None).cast("string")).alias("subject_id"),
+        "error",
+    )
+
+
 def failed_pages(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """Every distinct landed page, over all five endpoints, whose ``ok`` is not true."""
-    parts = []
-    for table, endpoint in ENDPOINTS.items():
-        _, _, subject = PAGE_TABLES[table]
-        pages = read_pages(spark, base, table, fmt)
-        parts.append(
-            pages.filter(~succeeded()).select(
-                F.lit(endpoint).alias("endpoint"),
-                "request_id",
-                "fetched_at",
-                "page",
-                (F.col(subject) if subject else F.lit(None).cast("string")).alias("subject_id"),
-                "error",
-            )
-        )
+    parts = [failures(read_pages(spark, base, table, fmt), table) for table in ENDPOINTS]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

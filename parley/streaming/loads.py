@@ -24,18 +24,28 @@ from parley.operators import messages as msg
 from parley.operators.flatten import member_elements, message_items
 from parley.plans.landed_sql import with_landed
 from parley.sinks.tables import Warehouse
-from parley.sources.pages import succeeded, usable
+from parley.sources.pages import file_status, matches, succeeded, table_path, usable
+
+
+# Files in one micro-batch, so that a long backlog is loaded in bounded steps.
+FILES_PER_BATCH = 256
 
 
 def page_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A file stream of landed pages of one table below ``folder`` (Parquet files named after the table)."""
+    """A file stream of one table's landed pages: a folder of Parquet files, or single files named after the table."""
     schema, _, _ = schemas.PAGE_TABLES[table]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    path = table_path(spark, folder, table)
+    if file_status(spark, path) == "folder":
+        return reader.parquet(path)
+    named = f"{table}*.parquet"
+    if not matches(spark, folder, named):
+        raise FileNotFoundError(f"no landed table at {path}")
+    return reader.option("pathGlobFilter", named).parquet(folder)
 
 
 def merge_history_batch(wh: Warehouse, pages: DataFrame) -> None:
@@ -76,7 +86,7 @@ def stream_history(
     folder: str,
     wh: Warehouse,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     daily_counts: bool = False,
 ) -> StreamingQuery:
     """Start the history stream: messages, reactions and the failed-page quarantine, until caught up."""
@@ -150,7 +160,7 @@ def _member_state_schema(spark: SparkSession):
 
 
 def stream_members(
-    spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Start the member-list stream: last sighting per id wins, until caught up."""
     return (
@@ -169,7 +179,7 @@ def member_table(wh: Warehouse) -> DataFrame:
 
 
 def stream_page_errors(
-    spark: SparkSession, folder: str, sink_path: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, sink_path: str, checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Start the failed-page stream: each failed history page once, appended to a Parquet table.
 

@@ -1,24 +1,34 @@
-"""Edit history numbers versions the same way whether a message key is ordinary or hot."""
+"""Edit history: versions of a message's text in the order of their first appearance."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from builders import frame, history_page
 from conftest import data_dir
 from parley.operators import history
 from parley.operators.flatten import message_items
+from parley.operators.messages import MESSAGE_KEY
 from parley.plans.landed import Landed
 from parley.sources.pages import usable
 from rows import assert_same_rows, spark_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_hot_keys_are_numbered_like_ordinary_ones(spark, scale):
+def test_versions_follow_a_window_over_each_message(spark, scale):
     items = Landed(spark, data_dir(scale)).message_items()
-    windowed = history.message_edits(items)
-    ranked = history.message_edits(items, hot_key_texts=1)
-    assert_same_rows(spark_rows(ranked), spark_rows(windowed), windowed.columns)
+    texts = items.groupBy(*MESSAGE_KEY, "text").agg(F.min(F.struct("fetched_at", "page", "position")).alias("first"))
+    message = Window.partitionBy(*MESSAGE_KEY)
+    numbered = (
+        texts.withColumn("version", F.row_number().over(message.orderBy("first")))
+        .withColumn("n", F.count(F.lit(1)).over(message))
+        .filter("n > 1")
+    )
+    want = numbered.select(*MESSAGE_KEY, "version", "text", "first.fetched_at")
+    got = history.message_edits(items)
+    assert_same_rows(spark_rows(got), spark_rows(want), got.columns)
 
 
 def test_null_keys_and_repeated_texts(spark):
@@ -43,6 +53,5 @@ def test_null_keys_and_repeated_texts(spark):
         ("C1", None, None, 2, None, 200),
         ("C1", None, None, 3, "y", 300),
     ]
-    for limit in (history.HOT_KEY_TEXTS, 1):
-        got = history.message_edits(items, hot_key_texts=limit)
-        assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    got = history.message_edits(items)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
