@@ -67,7 +67,7 @@ def measured(docs: DataFrame) -> DataFrame:
 #: Reasons to reject a document with the counts of ``measured``.
 RULES: dict[str, Callable[[], Column]] = {
     "symbols": lambda: F.col("n_symbols") > 0.1 * F.col("n_words"),
-    "word length": lambda: ~(F.col("word_chars") / F.col("n_words")).between(2, 15),
+    "word length": lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")),
     "repeated lines": lambda: F.col("n_dup_lines") > 0.3 * (F.regexp_count("text", F.lit("\n")) + 1),
     "shouting": lambda: F.regexp_count("text", F.lit(r"!!|\?\?")) > 0.1 * F.col("n_words"),
     "capitals": lambda: F.regexp_count("text", F.lit(r"\p{Lu}{2,}")) > 0.3 * F.col("n_words"),
