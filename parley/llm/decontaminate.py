@@ -162,7 +162,8 @@ def find_items(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05) -> DataFrame:
     """``docs`` without those that hold a benchmark item; all others stay as they are."""
-    return find_items(docs, items, error_rate).where(F.size("matches") == 0).select(docs.columns)
+    whole = docs.select("text", F.struct("*").alias("doc"))
+    return find_items(whole, items, error_rate).where(F.size("matches") == 0).select("doc.*")
 
 
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,11 +8,18 @@ probability equal to their weighted Jaccard similarity (shared shingles over
 all shingles, counted with repeats), at a cost that hardly depends on how many
 coordinates there are.
 
-Texts that agree in a whole band of coordinates meet in a bucket. A bucket of n
-texts gives at most 2 n pairs, each text with two leaders: one by an order that all
-bands share, so that a group of thousands of copies is tied to a few texts, and one
-by an order of the bucket's own, so that no single text decides who meets. Pairs clearly above or below the
-threshold are settled by their signatures, all others by their whole texts.
+Texts that agree in a whole band of coordinates meet in a bucket. They are compared
+in two steps that together leave out no pair which could join two classes:
+
+1. Each text is compared with two leaders of its bucket: one by an order that all
+   bands share, so that a group of thousands of copies is tied to a few texts, and
+   one by an order of the bucket's own. Most groups become one class here.
+2. In buckets that still hold several classes, texts of different classes are
+   compared with each other, block by block inside the tasks, so that only pairs
+   that may be similar enough become rows.
+
+Pairs clearly above or below the threshold are settled by their signatures, all
+others by their whole texts.
 
 Equal texts (null counts as empty) are always in one class. Texts of one to four
 words have a single shingle, texts without words none, so those only match
@@ -37,11 +44,14 @@ from parley.session import materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 24, 6
-COORDINATES = BANDS * ROWS
+#: Length of a signature. Bands take the first coordinates, estimates of similarity take all.
+COORDINATES = 512
 #: Similarities that signatures settle: beyond four standard errors of the threshold.
 MARGIN = 4 * math.sqrt(THRESHOLD * (1 - THRESHOLD) / COORDINATES)
 #: Darts thrown at a text: enough to hit every coordinate in most cases.
 DARTS = COORDINATES * (math.log(COORDINATES) + 2)
+#: Most texts of a bucket on either side of one block of comparisons, on average.
+BLOCK_TEXTS = 2000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,11 +136,11 @@ def _signed(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
                 sketches.append(b"")
                 buckets.append([])
                 continue
-            signed = signature(hashes)
+            sketch = (signature(hashes) >> np.uint64(8)).astype(np.uint8)
             band = seeds.copy()
-            for column in signed.reshape(BANDS, ROWS).T:
+            for column in sketch[: BANDS * ROWS].reshape(BANDS, ROWS).T:
                 band = _mix(band * ODD + column)
-            sketches.append((signed >> np.uint64(8)).astype(np.uint8).tobytes())
+            sketches.append(sketch.tobytes())
             buckets.append(band.view(np.int64))
         yield pd.DataFrame({"sketch": sketches, "buckets": buckets})
 
@@ -171,16 +181,18 @@ def _candidates(signed: DataFrame) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The candidate pairs whose similarity reaches the threshold."""
+def _estimated(candidates: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ``candidates`` that may reach the threshold, with their estimated similarity."""
     sketch = lambda side: signed.select(F.col("key").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-    pairs = materialize(
-        _candidates(signed)
-        .join(sketch("a"), "a")
-        .join(sketch("b"), "b")
-        .select("a", "b", _estimate("sketch_a", "sketch_b").alias("estimate"))
-        .where(F.col("estimate") >= THRESHOLD - MARGIN)
+    estimated = candidates.join(sketch("a"), "a").join(sketch("b"), "b")
+    return estimated.select("a", "b", _estimate("sketch_a", "sketch_b").alias("estimate")).where(
+        F.col("estimate") >= THRESHOLD - MARGIN
     )
+
+
+def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b, estimate) whose similarity reaches the threshold."""
+    pairs = materialize(pairs)
     unclear = pairs.where(F.col("estimate") < THRESHOLD + MARGIN).select("a", "b")
     wanted = unclear.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = docs.select(text_key(F.col("text")).alias("key"), "text").join(wanted, "key", "left_semi").dropDuplicates(["key"])
@@ -189,6 +201,66 @@ def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     return pairs.where(F.col("estimate") >= THRESHOLD + MARGIN).select("a", "b").union(exact.select("a", "b"))
 
 
+def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of a text on the left and one on the right, of different classes, that may reach the threshold.
+
+    A pair that shares several buckets is only given in the first one.
+    """
+    sketches = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(-1, COORDINATES)
+    keys, classes = block["key"].to_numpy(), pd.factorize(block["class_key"])[0]
+    right = np.flatnonzero(~block["is_left"].to_numpy(bool))
+    least = (THRESHOLD - MARGIN) * (1 - 1 / 256) + 1 / 256
+    band = int(block["band"].iloc[0])
+    earlier = sketches[:, : band * ROWS].reshape(-1, band, ROWS)
+    found = []
+    for i in np.flatnonzero(block["is_left"].to_numpy(bool)):
+        others = right[classes[right] != classes[i]]
+        agree = (sketches[others] == sketches[i]).mean(axis=1)
+        others, agree = others[agree >= least], agree[agree >= least]
+        new = ~(earlier[others] == earlier[i]).all(axis=2).any(axis=1)
+        for j, share in zip(others[new], agree[new]):
+            found.append((max(keys[i], keys[j]), min(keys[i], keys[j]), (share - 1 / 256) / (1 - 1 / 256)))
+    return pd.DataFrame(found, columns=["a", "b", "estimate"])
+
+
+def _between_classes(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (a, b, estimate) of texts that share a bucket but no class yet and may reach the threshold.
+
+    The largest class of a bucket is compared with the rest, and the rest with each
+    other; the largest is never compared with itself. Both sides are cut into slices,
+    and each block of two slices is a group of its own, so no bucket is too large.
+    """
+    members = (
+        signed.select("key", F.posexplode("buckets").alias("band", "bucket"))
+        .join(classes, "key", "left")
+        .withColumn("class_key", F.coalesce("class_key", "key"))
+    )
+    slices = lambda texts: F.ceil(texts / BLOCK_TEXTS).cast("int")
+    mixed = (
+        members.groupBy("bucket", "class_key")
+        .agg(F.count("*").alias("texts"))
+        .groupBy("bucket")
+        .agg(F.sum("texts").alias("texts"), F.max(F.struct("texts", "class_key")).alias("largest"))
+        .where("texts > 2 and texts > largest.texts")
+        .select(
+            "bucket",
+            F.col("largest.class_key").alias("largest"),
+            slices(F.col("texts") - F.col("largest.texts")).alias("lefts"),
+            slices(F.col("texts")).alias("rights"),
+        )
+    )
+    placed = members.join(mixed, "bucket").join(signed.select("key", "sketch"), "key")
+    slice_of = lambda count: F.pmod(F.xxhash64("key"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    row = ["bucket", "band", "key", "class_key", "sketch"]
+    left = placed.where("class_key <> largest").select(
+        *row, F.lit(True).alias("is_left"), slice_of("lefts").alias("left"), every("rights").alias("right")
+    )
+    right = placed.select(*row, F.lit(False).alias("is_left"), every("lefts").alias("left"), slice_of("rights").alias("right"))
+    blocks = left.union(right).groupBy("bucket", "left", "right")
+    return blocks.applyInPandas(_compare_block, "a binary, b binary, estimate double").dropDuplicates(["a", "b"])
+
+
 def text_classes(docs: DataFrame) -> DataFrame:
     """(key, class_key) of every text that has a near duplicate; ``key`` is ``text_key`` of the text."""
     signed = materialize(
@@ -196,8 +268,9 @@ def text_classes(docs: DataFrame) -> DataFrame:
         .select("key", "signed.*")
         .dropDuplicates(["key"])
     )
-    classes = connected_components(_links(docs, signed))
-    return materialize(classes.select(F.col("node").alias("key"), F.col("component").alias("class_key")))
+    named = lambda links: materialize(connected_components(links).toDF("key", "class_key"))
+    classes = named(_links(docs, _estimated(_candidates(signed), signed)))
+    return named(classes.toDF("a", "b").union(_links(docs, _between_classes(signed, classes))))
 
 
 def _with_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -219,5 +292,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents without a duplicate stay as they are.
     """
-    copies = _with_class(docs, text_classes(docs)).where("_key = _class")
-    return copies.groupBy("_key").agg(F.min(F.struct(*(F.col(c) for c in docs.columns))).alias("doc")).select("doc.*")
+    whole = docs.select("text", F.struct("*").alias("doc"))
+    copies = _with_class(whole, text_classes(docs)).where("_key = _class")
+    return copies.groupBy("_key").agg(F.min("doc").alias("doc")).select("doc.*")

@@ -9,7 +9,8 @@ scores into probabilities.
 
 Every text gets a score, null and empty ones too (they count as zero words).
 Labels with a null label or id are ignored, repeated labels count as often as
-they stand there, and labels without a document are ignored.
+they stand there, and labels without a document are ignored. If no label is left
+to learn from, every text scores 1, since nothing speaks against it.
 """
 
 from __future__ import annotations
@@ -80,6 +81,12 @@ class QualityModel:
         return np.interp(self.features(stats) @ self.weights, *self.curve).clip(0, 1)
 
 
+#: The model of no labels: every text scores 1.
+UNTAUGHT = QualityModel(
+    np.zeros(1), np.ones(1), np.zeros((len(statistics(None)), 1)), np.zeros(1), np.zeros(2), (np.zeros(1), np.ones(1))
+)
+
+
 def _summed(rows: DataFrame, add, merge_parts: int = 8) -> np.ndarray:
     """The sum over all rows of the array that ``add`` makes of a frame of rows.
 
@@ -135,7 +142,7 @@ def fit(labelled: DataFrame, width: int = 256, bandwidth: float = 4.0, ridge: fl
 
     sums = _summed(learn, moments)
     if np.ndim(sums) == 0:
-        raise ValueError("no labelled document to learn from")
+        return UNTAUGHT
     n, size = sums[0], (len(sums) - 1) // 2
     mean = sums[1 : size + 1] / n
     scale = np.sqrt(np.maximum(sums[size + 1 :] / n - mean**2, 0)) + 1e-6
@@ -204,5 +211,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
     """``docs`` without those that score below ``least``; the others stay as they are."""
     model = learn_quality(docs.select("doc_id", text_statistics("text").alias("stats")), labels)
-    scored = docs.withColumn("stats", text_statistics("text"))
-    return scored.where(score_column(model) >= least).select(docs.columns)
+    scored = docs.select(F.struct("*").alias("doc"), text_statistics("text").alias("stats"))
+    return scored.where(score_column(model) >= least).select("doc.*")

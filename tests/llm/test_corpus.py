@@ -62,6 +62,25 @@ def test_near_duplicates_share_a_class_and_one_stays(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_in_a_crowd_of_half_similar_texts(spark, monkeypatch):
+    """Texts share half of their words, so buckets are crowded, and pairs of them are near duplicates."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    rng = random.Random(9)
+    shared = _prose(rng, 260)
+    texts = []
+    for _ in range(150):
+        own = _prose(rng, 90).split()
+        texts += [f"{shared} {' '.join(own)}", f"{shared} {' '.join(own[:70])} {_prose(rng, 12)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    hashes = [near_duplicates.shingles(text) for text in texts]
+    near = lambda i, j: near_duplicates.similarity(hashes[i], hashes[j]) >= near_duplicates.THRESHOLD
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if near(i, j)]
+    assert len(links) >= 150
+    assert all(got[i] == got[j] for i, j in links)
+    assert len(set(got.values())) == 150
+
+
 @pytest.mark.parametrize("length", [10, 30, 110])
 def test_repeated_bytes_equal_a_count_of_all_windows(spark, length, monkeypatch):
     rng = random.Random(length)
@@ -134,5 +153,13 @@ def test_scores_tell_prose_from_junk_on_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in got.values()) and len(got) == 1202
 
 
+def test_without_labels_every_document_stays(spark):
+    docs = spark.createDataFrame([(1, "some words", "x"), (2, None, "y")], "doc_id long, text string, stats string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert {r.score for r in quality_classifier.quality_scores(docs, labels).collect()} == {1.0}
+    assert sorted(quality_classifier.keep_good(docs, labels).collect()) == sorted(docs.collect())
+    assert quality_classifier.keep_good(docs.limit(0), labels).count() == 0
+
+
 def test_isotonic_curve():
     assert quality_classifier.isotonic(np.array([1.0, 0.0, 2.0]), np.array([1.0, 3.0, 1.0])).tolist() == [0.25, 0.25, 2.0]

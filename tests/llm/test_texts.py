@@ -109,6 +109,8 @@ def test_items_are_found_despite_small_edits(spark):
     kept = decontaminate.drop_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 1
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == docs.count()
+    named = docs.withColumnRenamed("stats", "matches")
+    assert {r.matches for r in decontaminate.drop_contaminated(named, items).collect()} == {"en"}
 
 
 def test_rule_counts_and_verdicts(spark):
