@@ -211,7 +211,7 @@ def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
     right = np.flatnonzero(~block["is_left"].to_numpy(bool))
     least = (THRESHOLD - MARGIN) * (1 - 1 / 256) + 1 / 256
     band = int(block["band"].iloc[0])
-    earlier = sketches[:, : band * ROWS].reshape(-1, band, ROWS)
+    earlier = sketches[:, : band * ROWS].reshape(len(sketches), band, ROWS)
     found = []
     for i in np.flatnonzero(block["is_left"].to_numpy(bool)):
         others = right[classes[right] != classes[i]]
