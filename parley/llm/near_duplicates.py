@@ -9,14 +9,16 @@ all shingles, counted with repeats), at a cost that hardly depends on how many
 coordinates there are.
 
 Texts that agree in a whole band of coordinates meet in a bucket. They are compared
-in two steps that together leave out no pair which could join two classes:
+in three steps that together leave out no pair which could join two classes:
 
-1. Each text is compared with two leaders of its bucket: one by an order that all
-   bands share, so that a group of thousands of copies is tied to a few texts, and
-   one by an order of the bucket's own. Most groups become one class here.
-2. In buckets that still hold several classes, texts of different classes are
-   compared with each other, block by block inside the tasks, so that only pairs
-   that may be similar enough become rows.
+1. Each text is compared with the leader of its bucket, chosen by an order that all
+   bands share, so that a group of thousands of copies is tied to a few texts. Most
+   groups become one class here.
+2. In buckets that still hold several classes, texts outside the largest one look for
+   their closest partner in another class, block by block inside the tasks. One link
+   joins two classes, so most of the others need no look at the texts.
+3. Classes that are still apart are compared in the same way, but all their pairs
+   that may be similar enough are followed up.
 
 Pairs clearly above or below the threshold are settled by their signatures, all
 others by their whole texts.
@@ -164,14 +166,13 @@ def text_key(text: Column) -> Column:
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of text keys: each member of a bucket with its two leaders."""
+    """Distinct pairs (a, b) of text keys: each member of a bucket with its leader."""
     members = signed.select("key", F.explode("buckets").alias("bucket"))
-    everywhere, here = F.struct(F.xxhash64("key"), "key"), F.struct(F.xxhash64("key", "bucket"), "key")
     leaders = (
         members.groupBy("bucket")
-        .agg(F.min(everywhere).alias("first"), F.max(here).alias("last"), F.count("*").alias("members"))
+        .agg(F.min(F.struct(F.xxhash64("key"), "key")).alias("first"), F.count("*").alias("members"))
         .where("members > 1")
-        .select("bucket", F.explode(F.array("first.key", "last.key")).alias("leader"))
+        .select("bucket", F.col("first.key").alias("leader"))
     )
     return (
         members.join(leaders, "bucket")
@@ -201,10 +202,11 @@ def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("estimate") >= THRESHOLD + MARGIN).select("a", "b").union(exact.select("a", "b"))
 
 
-def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
+def _compare_block(block: pd.DataFrame, closest: bool) -> pd.DataFrame:
     """Pairs of a text on the left and one on the right, of different classes, that may reach the threshold.
 
-    A pair that shares several buckets is only given in the first one.
+    A pair that shares several buckets is only given in the first one. With ``closest``
+    each text on the left gives only its most similar pair.
     """
     sketches = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(-1, COORDINATES)
     keys, classes = block["key"].to_numpy(), pd.factorize(block["class_key"])[0]
@@ -218,12 +220,15 @@ def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
         agree = (sketches[others] == sketches[i]).mean(axis=1)
         others, agree = others[agree >= least], agree[agree >= least]
         new = ~(earlier[others] == earlier[i]).all(axis=2).any(axis=1)
-        for j, share in zip(others[new], agree[new]):
+        others, agree = others[new], agree[new]
+        if closest and len(others):
+            others, agree = others[[agree.argmax()]], agree[[agree.argmax()]]
+        for j, share in zip(others, agree):
             found.append((max(keys[i], keys[j]), min(keys[i], keys[j]), (share - 1 / 256) / (1 - 1 / 256)))
     return pd.DataFrame(found, columns=["a", "b", "estimate"])
 
 
-def _between_classes(signed: DataFrame, classes: DataFrame) -> DataFrame:
+def _between_classes(signed: DataFrame, classes: DataFrame, closest: bool) -> DataFrame:
     """Pairs (a, b, estimate) of texts that share a bucket but no class yet and may reach the threshold.
 
     The largest class of a bucket is compared with the rest, and the rest with each
@@ -258,7 +263,8 @@ def _between_classes(signed: DataFrame, classes: DataFrame) -> DataFrame:
     )
     right = placed.select(*row, F.lit(False).alias("is_left"), every("lefts").alias("left"), slice_of("rights").alias("right"))
     blocks = left.union(right).groupBy("bucket", "left", "right")
-    return blocks.applyInPandas(_compare_block, "a binary, b binary, estimate double").dropDuplicates(["a", "b"])
+    compare = lambda block: _compare_block(block, closest)
+    return blocks.applyInPandas(compare, "a binary, b binary, estimate double").dropDuplicates(["a", "b"])
 
 
 def text_classes(docs: DataFrame) -> DataFrame:
@@ -270,7 +276,9 @@ def text_classes(docs: DataFrame) -> DataFrame:
     )
     named = lambda links: materialize(connected_components(links).toDF("key", "class_key"))
     classes = named(_links(docs, _estimated(_candidates(signed), signed)))
-    return named(classes.toDF("a", "b").union(_links(docs, _between_classes(signed, classes))))
+    for closest in (True, False):
+        classes = named(classes.toDF("a", "b").union(_links(docs, _between_classes(signed, classes, closest))))
+    return classes
 
 
 def _with_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
