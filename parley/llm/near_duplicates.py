@@ -41,7 +41,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 from xxhash import xxh3_64_intdigest
 
 from parley.llm.graph import connected_components
-from parley.session import materialize
+from parley.session import materialize, new_scratch_dir
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -165,18 +165,29 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of text keys: each member of a bucket with its leader."""
-    members = signed.select("key", F.explode("buckets").alias("bucket"))
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as a table, so that Spark knows its size and broadcasts it in joins if it is small."""
+    path = new_scratch_dir(rows.sparkSession, "near-duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """(key, band, bucket, leader) for every text in a bucket of two or more texts."""
+    members = signed.select("key", F.posexplode("buckets").alias("band", "bucket"))
     leaders = (
         members.groupBy("bucket")
         .agg(F.min(F.struct(F.xxhash64("key"), "key")).alias("first"), F.count("*").alias("members"))
         .where("members > 1")
         .select("bucket", F.col("first.key").alias("leader"))
     )
+    return members.join(leaders, "bucket").select("key", "band", "bucket", "leader")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of text keys: each member of a bucket with its leader."""
     return (
-        members.join(leaders, "bucket")
-        .where("key <> leader")
+        shared.where("key <> leader")
         .select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b"))
         .distinct()
     )
@@ -192,10 +203,13 @@ def _estimated(candidates: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b, estimate) whose similarity reaches the threshold."""
-    pairs = materialize(pairs)
+    """The pairs (a, b, estimate) whose similarity reaches the threshold.
+
+    Only the texts of unclear pairs are shuffled, as long as their keys can be broadcast.
+    """
+    pairs = _stored(pairs)
     unclear = pairs.where(F.col("estimate") < THRESHOLD + MARGIN).select("a", "b")
-    wanted = unclear.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = _stored(unclear.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     texts = docs.select(text_key(F.col("text")).alias("key"), "text").join(wanted, "key", "left_semi").dropDuplicates(["key"])
     side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
     exact = unclear.join(side("a"), "a").join(side("b"), "b").where(_exact("text_a", "text_b") >= THRESHOLD)
@@ -228,18 +242,14 @@ def _compare_block(block: pd.DataFrame, closest: bool) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b", "estimate"])
 
 
-def _between_classes(signed: DataFrame, classes: DataFrame, closest: bool) -> DataFrame:
+def _between_classes(signed: DataFrame, shared: DataFrame, classes: DataFrame, closest: bool) -> DataFrame:
     """Pairs (a, b, estimate) of texts that share a bucket but no class yet and may reach the threshold.
 
     The largest class of a bucket is compared with the rest, and the rest with each
     other; the largest is never compared with itself. Both sides are cut into slices,
     and each block of two slices is a group of its own, so no bucket is too large.
     """
-    members = (
-        signed.select("key", F.posexplode("buckets").alias("band", "bucket"))
-        .join(classes, "key", "left")
-        .withColumn("class_key", F.coalesce("class_key", "key"))
-    )
+    members = shared.join(classes, "key", "left").withColumn("class_key", F.coalesce("class_key", "key"))
     slices = lambda texts: F.ceil(texts / BLOCK_TEXTS).cast("int")
     mixed = (
         members.groupBy("bucket", "class_key")
@@ -274,10 +284,11 @@ def text_classes(docs: DataFrame) -> DataFrame:
         .select("key", "signed.*")
         .dropDuplicates(["key"])
     )
-    named = lambda links: materialize(connected_components(links).toDF("key", "class_key"))
-    classes = named(_links(docs, _estimated(_candidates(signed), signed)))
+    shared = _stored(_shared_buckets(signed))
+    named = lambda links: _stored(connected_components(links).toDF("key", "class_key"))
+    classes = named(_links(docs, _estimated(_candidates(shared), signed)))
     for closest in (True, False):
-        classes = named(classes.toDF("a", "b").union(_links(docs, _between_classes(signed, classes, closest))))
+        classes = named(classes.toDF("a", "b").union(_links(docs, _between_classes(signed, shared, classes, closest))))
     return classes
 
 
