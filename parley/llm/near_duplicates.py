@@ -194,26 +194,32 @@ def _candidates(shared: DataFrame) -> DataFrame:
 
 
 def _estimated(candidates: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs (a, b) of ``candidates`` that may reach the threshold, with their estimated similarity."""
+    """The pairs (a, b) of ``candidates`` that may reach the threshold, with their estimated similarity.
+
+    Each text is still a class of its own.
+    """
     sketch = lambda side: signed.select(F.col("key").alias(side), F.col("sketch").alias(f"sketch_{side}"))
     estimated = candidates.join(sketch("a"), "a").join(sketch("b"), "b")
-    return estimated.select("a", "b", _estimate("sketch_a", "sketch_b").alias("estimate")).where(
+    estimate = _estimate("sketch_a", "sketch_b").alias("estimate")
+    return estimated.select("a", "b", F.col("a").alias("class_a"), F.col("b").alias("class_b"), estimate).where(
         F.col("estimate") >= THRESHOLD - MARGIN
     )
 
 
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b, estimate) whose similarity reaches the threshold.
+    """The classes (a, b) to join: those of the ``pairs`` whose similarity reaches the threshold.
 
+    However many texts link two classes, these are one row.
     Only the texts of unclear pairs are shuffled, as long as their keys can be broadcast.
     """
     pairs = _stored(pairs)
-    unclear = pairs.where(F.col("estimate") < THRESHOLD + MARGIN).select("a", "b")
+    unclear = pairs.where(F.col("estimate") < THRESHOLD + MARGIN).drop("estimate")
     wanted = _stored(unclear.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     texts = docs.select(text_key(F.col("text")).alias("key"), "text").join(wanted, "key", "left_semi").dropDuplicates(["key"])
     side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
     exact = unclear.join(side("a"), "a").join(side("b"), "b").where(_exact("text_a", "text_b") >= THRESHOLD)
-    return pairs.where(F.col("estimate") >= THRESHOLD + MARGIN).select("a", "b").union(exact.select("a", "b"))
+    clear = pairs.where(F.col("estimate") >= THRESHOLD + MARGIN)
+    return clear.select("class_a", "class_b").union(exact.select("class_a", "class_b")).distinct().toDF("a", "b")
 
 
 def _compare_block(block: pd.DataFrame, closest: bool) -> pd.DataFrame:
@@ -223,7 +229,8 @@ def _compare_block(block: pd.DataFrame, closest: bool) -> pd.DataFrame:
     each text on the left gives only its most similar pair.
     """
     sketches = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(-1, COORDINATES)
-    keys, classes = block["key"].to_numpy(), pd.factorize(block["class_key"])[0]
+    keys, class_keys = block["key"].to_numpy(), block["class_key"].to_numpy()
+    classes = pd.factorize(block["class_key"])[0]
     right = np.flatnonzero(~block["is_left"].to_numpy(bool))
     least = (THRESHOLD - MARGIN) * (1 - 1 / 256) + 1 / 256
     band = int(block["band"].iloc[0])
@@ -238,12 +245,13 @@ def _compare_block(block: pd.DataFrame, closest: bool) -> pd.DataFrame:
         if closest and len(others):
             others, agree = others[[agree.argmax()]], agree[[agree.argmax()]]
         for j, share in zip(others, agree):
-            found.append((max(keys[i], keys[j]), min(keys[i], keys[j]), (share - 1 / 256) / (1 - 1 / 256)))
-    return pd.DataFrame(found, columns=["a", "b", "estimate"])
+            a, b = (i, j) if keys[i] > keys[j] else (j, i)
+            found.append((keys[a], keys[b], class_keys[a], class_keys[b], (share - 1 / 256) / (1 - 1 / 256)))
+    return pd.DataFrame(found, columns=["a", "b", "class_a", "class_b", "estimate"])
 
 
 def _between_classes(signed: DataFrame, shared: DataFrame, classes: DataFrame, closest: bool) -> DataFrame:
-    """Pairs (a, b, estimate) of texts that share a bucket but no class yet and may reach the threshold.
+    """Pairs (a, b) of texts that share a bucket but no class yet and may reach the threshold.
 
     The largest class of a bucket is compared with the rest, and the rest with each
     other; the largest is never compared with itself. Both sides are cut into slices,
@@ -274,7 +282,8 @@ def _between_classes(signed: DataFrame, shared: DataFrame, classes: DataFrame, c
     right = placed.select(*row, F.lit(False).alias("is_left"), every("lefts").alias("left"), slice_of("rights").alias("right"))
     blocks = left.union(right).groupBy("bucket", "left", "right")
     compare = lambda block: _compare_block(block, closest)
-    return blocks.applyInPandas(compare, "a binary, b binary, estimate double").dropDuplicates(["a", "b"])
+    pair = "a binary, b binary, class_a binary, class_b binary, estimate double"
+    return blocks.applyInPandas(compare, pair).dropDuplicates(["a", "b"])
 
 
 def text_classes(docs: DataFrame) -> DataFrame:
