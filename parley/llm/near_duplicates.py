@@ -318,8 +318,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: the text that names the class, at its least row.
 
-    Documents without a duplicate stay as they are.
+    Documents without a duplicate stay as they are. Only those with an exact copy are
+    grouped, so the others need no shuffle while the keys to look for can be broadcast.
     """
-    whole = docs.select("text", F.struct("*").alias("doc"))
-    copies = _with_class(whole, text_classes(docs)).where("_key = _class")
-    return copies.groupBy("_key").agg(F.min("doc").alias("doc")).select("doc.*")
+    keyed = docs.select(text_key(F.col("text")).alias("key"), F.struct("*").alias("doc"))
+    copied = _stored(keyed.groupBy("key").count().where("count > 1").select("key"))
+    leading = keyed.join(text_classes(docs).where("key <> class_key"), "key", "left_anti")
+    alone = leading.join(copied, "key", "left_anti").select("doc.*")
+    first = leading.join(copied, "key", "left_semi").groupBy("key").agg(F.min("doc").alias("doc"))
+    return alone.union(first.select("doc.*"))
