@@ -35,8 +35,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix takes, with ``taken`` words of each; above its ``size`` a document repeats."""
-    return mixing.source_mix(docs).where("taken > 0")
+    """Documents that the mix takes, whole, with ``taken`` words of each; above its ``size`` a document repeats."""
+    return mixing.mixed_documents(docs)
 
 
 STAGES = [

@@ -94,6 +94,7 @@ def mix_sources(
 ) -> DataFrame:
     """Each row of ``docs`` (doc_id, source, size) with what the mix takes of it.
 
+    Further columns of ``docs`` pass through and decide the order of rows that are equal otherwise.
     ``weights`` holds one row for each source: source, weight (above 0). The mix is
     ``share`` times as long as all documents. Adds ``source_size`` and ``target`` of the
     source, and ``taken``: the words taken from the document, repeats counted.
@@ -120,7 +121,7 @@ def mix_sources(
         F.col("source").alias("_s"), F.col("shard").alias("_h"), "shard_size", "quota"
     )
     blocks = F.greatest(F.round(F.col("shard_size") / block_words), F.ceil(F.col("quota") / MOST_REPEATS), F.lit(1))
-    running = Window.partitionBy(*in_shard).orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*in_shard).orderBy("order", *docs.columns).rowsBetween(Window.unboundedPreceding, 0)
     border = F.floor(F.col("quota") % F.col("blocks") * F.col("shard_size") / F.col("blocks"))
     once_more = F.greatest(F.lit(0), F.least(F.col("end"), F.col("border")) - (F.col("end") - F.col("size")))
     return (
@@ -144,3 +145,18 @@ def source_mix(docs: DataFrame) -> DataFrame:
     """The mix of all documents with rotating weights: what it takes of each, by ``doc_id``."""
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     return mix_sources(sized, rotating_weights(sized)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the mix of all of them takes, whole, with ``size`` and ``taken`` in words.
+
+    ``docs`` is read from files. The mix is planned without the texts, and its rows find
+    their documents again by file and place there, since a ``doc_id`` may repeat.
+    """
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    sized = materialize(
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *(c.alias(n) for n, c in place.items()))
+    )
+    plan = mix_sources(sized, rotating_weights(sized)).where("taken > 0")
+    taken = plan.select("_row", "_file", "size", "source_size", "target", "taken")
+    return docs.withColumns(place).join(taken, ["_row", "_file"]).drop("_row", "_file")
