@@ -7,10 +7,11 @@ the value and validates it, so a text without anchors costs one linear scan.
 
 Kinds: ``email``, ``ip`` (four parts up to 255), ``card`` (12 to 19 digits that
 pass the Luhn check), ``phone`` (``+`` and 9 to 15 digits), and beyond these
-``login`` (a URL with a user name or password), ``iban`` (an account number
-that passes its check digits), ``key`` (a cloud access key) and ``secret`` (the
-value after ``password=``, ``token:`` and the like). Values of one kind never
-overlap; those of different kinds may. Positions are code points, end exclusive.
+``login`` (a URL with a user name or password), ``iban`` (account numbers that
+pass their check digits and start soon after the word or each other), ``key`` (a
+cloud access key) and ``secret`` (the value after ``password=``, ``token:`` and
+the like, in small or capital letters). Values of one kind never overlap; those
+of different kinds may. Positions are code points, end exclusive.
 
 A null or empty text has no spans. Repeated rows are judged alike, other columns
 pass through untouched, and the length of a text is not limited.
@@ -38,13 +39,16 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/?#@]+@[^\s/?#@]+[^\s]*")
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+IBAN_START = re.compile(r" ?[A-Z]{2}[0-9]{2}")
+#: How far after the word, or after another number, an account number may start.
+IBAN_REACH = 48
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"',;]{8,})")
 
-#: Words that introduce a value, with the parser that reads it.
+#: Words that introduce a value, in small letters, with the parser that reads it.
 CUES = {
-    "AKIA": "key",
-    "IBAN": "iban",
+    "akia": "key",
+    "iban": "iban",
     "password": "secret",
     "passwd": "secret",
     "token": "secret",
@@ -98,7 +102,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if valid(match.group(group)):
                 found.append((kind, match.start(group), match.end(group)))
 
-    for last, (anchor, length) in ANCHORS.iter(text):
+    # Of all characters only the capital dotted I changes its length in small letters.
+    for last, (anchor, length) in ANCHORS.iter(text.replace("\u0130", "I").lower()):
         at = last - length + 1
         if anchor == "digit":
             if at >= ends["ip"] and not (at and text[at - 1] in "0123456789"):
@@ -126,9 +131,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         elif anchor == "key":
             read("key", ACCESS_KEY.match(text, at), lambda v: True)
         elif anchor == "iban":
-            account = IBAN.search(text, last + 1, last + 48)
-            if account and account.start() >= ends["iban"]:
-                _read_iban(account, ends, found)
+            _read_ibans(text, last + 1, ends, found)
         elif last + 1 >= ends["secret"]:
             read("secret", SECRET.match(text, last + 1), lambda v: any(c.isdigit() for c in v), 1)
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
@@ -144,14 +147,27 @@ def _is_card(value: str) -> bool:
     return 12 <= len(digits) <= 19 and passes_luhn(digits)
 
 
-def _read_iban(match: re.Match, ends: dict[str, int], found: list[tuple[str, int, int]]) -> None:
-    """The longest reading whose check digits fit: words in capitals may follow the number."""
-    value = match.group()
-    for end in range(len(value), 14, -1):
-        if value[end - 1] != " " and passes_iban_check(value[:end].replace(" ", "")):
-            ends["iban"] = match.start() + end
-            found.append(("iban", match.start(), match.start() + end))
-            return
+def _read_ibans(text: str, at: int, ends: dict[str, int], found: list[tuple[str, int, int]]) -> None:
+    """All account numbers that start within reach of ``at`` or of the number before."""
+    at, reach = max(at, ends["iban"]), at + IBAN_REACH
+    while at < reach and (start := IBAN_START.search(text, at, reach + 3)):
+        at = start.end() - 4
+        account = IBAN.match(text, at)
+        end = _iban_end(text, account) if account else None
+        if end:
+            found.append(("iban", at, end))
+            ends["iban"], reach = end, end + IBAN_REACH
+        at = end or at + 1
+
+
+def _iban_end(text: str, match: re.Match) -> int | None:
+    """Where the number ends: the longest reading whose check digits fit, as words in capitals may follow.
+
+    A reading that stops right before another number goes first.
+    """
+    value, start = match.group(), match.start()
+    fitting = [n for n in range(15, len(value) + 1) if value[n - 1] != " " and passes_iban_check(value[:n].replace(" ", ""))]
+    return start + max(fitting, key=lambda n: (bool(IBAN_START.match(text, start + n)), n)) if fitting else None
 
 
 def mask(text: str | None) -> str | None:

@@ -67,6 +67,24 @@ def test_basic_personal_data_equals_regular_expressions():
         assert [s for s in personal_data.find_spans(text) if s[0] in personal_data.KINDS[:4]] == _base_spans(text), text
 
 
+def test_account_numbers_are_read_whole_and_all():
+    """The numbers are the well-known examples of their countries."""
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for before in ("", " ", " of the account holder: ", " " + "x" * 44 + " "):
+        assert personal_data.mask(f"IBAN{before}{german}.") == f"IBAN{before}<iban>."
+    for between in (" ", ", ", " or, for payments in pounds, "):
+        assert personal_data.mask(f"IBAN {german}{between}{british} OK") == f"IBAN <iban>{between}<iban> OK"
+    assert personal_data.mask(f"IBAN AB12 {german}") == "IBAN AB12 <iban>"
+    assert personal_data.mask(f"Iban: {german}; IBAN {british}") == "Iban: <iban>; IBAN <iban>"
+    assert personal_data.mask(f"IBAN {'x' * 60} {german}") == f"IBAN {'x' * 60} {german}"
+
+
+def test_secrets_are_found_in_any_letters():
+    """The secrets are made up for the test."""
+    for cue in ("password", "Password", "PASSWORD", "PassWord", "API_KEY", "Api_key", "Token", "SECRET", "Passwd"):
+        assert personal_data.mask(f"\u0130\u0130 {cue}=Sommer2024 ok") == f"\u0130\u0130 {cue}=<secret> ok"
+
+
 def test_other_personal_data_and_masking(spark):
     text = "IBAN DE89 3704 0044 0532 0130 00 OK, password=abc12345x, see https://u:pw@host.example/x and a.b@c.de"
     assert personal_data.mask(text) == "IBAN <iban> OK, password=<secret>, see <login> and <email>"
