@@ -61,18 +61,24 @@ def source_targets(sources: DataFrame, share: float) -> DataFrame:
 def apportion(parties: DataFrame, group: list[str], party: str, votes: str, seats: str) -> DataFrame:
     """``parties`` with ``quota``: the ``seats`` of their group, dealt out by highest quotients (Sainte-Laguë).
 
-    The first seats of a party, up to two short of its exact share, are certain to
-    be won; only the quotients of the next five are ranked. Equal quotients go to
-    the lesser ``party``.
+    Dividing all votes by a common number and rounding gives the seats. Rounding moves
+    the sum of n parties by n / 2 at most, so the number lies between those for n / 2
+    seats less and n / 2 more. What a party gets by the first is certain, and only its
+    quotients from there to the second are ranked: about four for each party on average.
+    Equal quotients go to the lesser ``party``.
     """
-    all_votes = F.sum(votes).over(Window.partitionBy(*group))
-    exact = F.when(all_votes > 0, F.col(votes) * F.col(seats) / all_votes).otherwise(0.0)
-    sure = parties.withColumn("sure", F.greatest(F.floor(exact) - 1, F.lit(0)).cast("long"))
-    contested = sure.withColumn("open", F.col(seats) - F.sum("sure").over(Window.partitionBy(*group))).withColumn(
-        "step", F.explode(F.sequence(F.lit(1), F.lit(5)))
+    in_group = Window.partitionBy(*group)
+    all_votes = F.sum(votes).over(in_group)
+    share = F.when(all_votes > 0, F.col(votes) / all_votes).otherwise(0.0)
+    moved = F.count(F.when(F.col(votes) > 0, 1)).over(in_group) / 2
+    # One seat to either side makes up for inexact division.
+    bounds = parties.withColumn("sure", F.greatest(F.floor(share * (F.col(seats) - moved) - 0.5), F.lit(0)).cast("long"))
+    bounds = bounds.withColumn("most", F.floor(share * (F.col(seats) + moved) + 1.5).cast("long"))
+    contested = bounds.withColumn("open", F.col(seats) - F.sum("sure").over(in_group)).withColumn(
+        "step", F.explode(F.sequence(F.col("sure") + 1, F.col("most")))
     )
-    quotient = F.col(votes) / (2 * (F.col("sure") + F.col("step")) - 1)
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(quotient.desc(), party, "step"))
+    quotient = F.col(votes) / (2 * F.col("step") - 1)
+    rank = F.row_number().over(in_group.orderBy(quotient.desc(), party, "step"))
     won = F.sum(F.when((F.col("rank") <= F.col("open")) & (F.col(votes) > 0), 1).otherwise(0))
     rest = [c for c in parties.columns if c not in (*group, party)]
     return (

@@ -124,6 +124,15 @@ def test_seats_go_to_the_highest_quotients(spark):
             assert got[group, party] == sum(p == party for _, p in quotients[: 5 + 20 * group])
 
 
+@pytest.mark.parametrize("seats", [1, 40, 100, 5000])
+def test_a_large_party_gets_all_its_seats_among_many_tiny_ones(spark, seats):
+    votes = [50.0] + [0.4] * 125
+    parties = spark.createDataFrame([(1, p, v, seats) for p, v in enumerate(votes)], "mix int, party int, votes double, seats long")
+    got = {r.party: r.quota for r in mixing.apportion(parties, ["mix"], "party", "votes", "seats").collect()}
+    quotients = sorted((-v / (2 * k + 1), p) for p, v in enumerate(votes) for k in range(seats))[:seats]
+    assert got == {party: sum(p == party for _, p in quotients) for party in range(126)}
+
+
 def test_a_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.randint(0, 400)) for i in range(3000)]
