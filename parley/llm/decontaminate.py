@@ -24,10 +24,13 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
+from parley.session import materialize, new_scratch_dir
+
 WORDS = re.compile(r"\w+")
 MATCHES_TYPE = ArrayType(
     StructType().add("item_id", LongType()).add("distance", IntegerType()).add("start", IntegerType()).add("end", IntegerType())
@@ -127,8 +130,8 @@ class ItemFinder:
         ]
 
 
-def _finder_column(items: list[tuple[int, str]], error_rate: float, spark) -> Column:
-    shared = spark.sparkContext.broadcast(items)
+def _finder_column(shared: Broadcast, error_rate: float) -> Column:
+    """The matches of ``text`` with a block of items that was sent to the executors."""
 
     @F.pandas_udf(MATCHES_TYPE)
     def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -144,20 +147,33 @@ def find_items(
 ) -> DataFrame:
     """``docs`` with a column ``matches``: the items found in each text, with distance and place.
 
-    Items come to the executors in blocks of about ``block_chars`` characters, so
-    memory is bounded however many there are; each block adds one column of work.
+    Items are dealt at random into blocks of about ``block_chars`` characters. If there
+    are several, each goes through all documents alone and its matches are written before
+    the next is read, so memory is bounded however many items there are.
     """
-    blocks: list[list[tuple[int, str]]] = [[]]
-    chars = 0
-    for row in items.select("item_id", "text").toLocalIterator():
-        blocks[-1].append((row.item_id, row.text))
-        chars += len(row.text or "")
-        if chars >= block_chars:
-            blocks.append([])
-            chars = 0
-    columns = [_finder_column(block, error_rate, docs.sparkSession) for block in blocks if block]
+    spark = docs.sparkSession
+    items = items.select("item_id", "text").where(F.length("text") > 0)
+    chars = items.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     nothing = F.array().cast(MATCHES_TYPE)
-    return docs.withColumn("matches", F.concat(*columns) if columns else nothing)
+    if not chars:
+        return docs.withColumn("matches", nothing)
+    send = lambda block: spark.sparkContext.broadcast([(row.item_id, row.text) for row in block.collect()])
+    blocks = -(-chars // block_chars)
+    if blocks == 1:
+        return docs.withColumn("matches", _finder_column(send(items), error_rate))
+
+    dealt = materialize(items.withColumn("block", F.floor(F.rand(0) * blocks)))
+    folder = new_scratch_dir(spark, "item-matches")
+    digest = F.sha2("text", 256).alias("_text")
+    for number in range(blocks):
+        shared = send(dealt.where(F.col("block") == number))
+        found = docs.select(digest, F.lit(number).alias("block"), _finder_column(shared, error_rate).alias("matches"))
+        found.where(F.size("matches") > 0).write.mode("append").parquet(folder)
+        shared.destroy()
+    # Equal texts have equal matches, so each text needs those of a block once.
+    by_text = spark.read.parquet(folder).groupBy("_text").agg(F.collect_set(F.struct("block", "matches")).alias("_found"))
+    matches = F.coalesce(F.flatten("_found.matches"), nothing)
+    return docs.withColumn("_text", digest).join(by_text, "_text", "left").withColumn("matches", matches).drop("_text", "_found")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from parley.llm import chat_format, decontaminate, personal_data, quality_rules, token_rollup, url_filter
@@ -131,6 +133,28 @@ def test_items_are_found_despite_small_edits(spark):
     assert {r.matches for r in decontaminate.drop_contaminated(named, items).collect()} == {"en"}
 
 
+def test_blocks_of_items_are_sent_one_at_a_time_and_none_is_lost(spark, monkeypatch):
+    texts = [" ".join(f"item{i}word{k}" for k in range(12)) for i in range(20)]
+    items = spark.createDataFrame([*enumerate(texts), (5, texts[5]), (90, None), (91, "")], "item_id long, text string")
+    docs = _docs(spark, [*ODD_TEXTS, *(f"{a} and {b}" for a, b in zip(texts, texts[7:])), f"see {texts[19]}", f"see {texts[19]}"])
+    sent, send = [], SparkContext.broadcast
+
+    def broadcast(context, value):
+        if isinstance(value, list):
+            assert not any(os.path.exists(path) for path in sent)
+        shared = send(context, value)
+        if isinstance(value, list):
+            sent.append(shared._path)
+        return shared
+
+    whole = decontaminate.find_items(docs, items).collect()
+    monkeypatch.setattr(SparkContext, "broadcast", broadcast)
+    parts = decontaminate.find_items(docs, items, block_chars=500)
+    assert len(sent) > 4 and parts.columns == [*docs.columns, "matches"]
+    found = lambda rows: {r.doc_id: (r.text, sorted(r.matches)) for r in rows}
+    assert found(parts.collect()) == found(whole) and sum(len(r.matches) for r in whole) == 29
+
+
 def test_rule_counts_and_verdicts(spark):
     prose = " ".join(f"word{i}" for i in range(80))
     texts = [*ODD_TEXTS, prose, prose.replace(" ", "*** ")]
