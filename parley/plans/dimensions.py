@@ -2,7 +2,7 @@
 
 The date dimension is one projection over a generated range of days. Its
 range is a parameter that widens to whole calendar years around every message
-date, found with a one-row aggregate that stays inside the plan. Holidays are
+date, found with a one-row aggregate. Holidays are
 rules evaluated per row; none needs a lookup table, a self-join or a loop.
 """
 
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 DEFAULT_START = dt.date(2014, 1, 1)
 DEFAULT_END = dt.date(2017, 1, 1)
 DEFAULT_FISCAL_OFFSET = 3
+DAYS_PER_TASK = 100_000
 
 # Holidays on a fixed month and day: (month, day, label).
 FIXED_HOLIDAYS = [
@@ -101,23 +102,21 @@ def date_span(
     """One ``date`` row per day of [start, end), widened to whole years holding every
     non-NULL ``date_key`` of ``date_keys``.
 
-    The bounds come from a single-row aggregate, so nothing is collected; the
-    days are generated from it by one ``sequence``, whose length is bounded by
-    the calendar span rather than by the data volume.
+    The bounds are read as one row of day numbers, since a ``date`` in Python ends with the
+    year 9999. The days between them are generated in parts of ``DAYS_PER_TASK``: one
+    message stamped far in the future makes millions.
     """
+    bounds = [F.unix_date(F.lit(start)), F.unix_date(F.lit(end))]
     if date_keys is None:
-        bounds = spark.range(1).select(F.lit(start).alias("s"), F.lit(end).alias("e"))
+        date_keys = spark.range(1)
     else:
-        agg = date_keys.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
+        date_keys = date_keys.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
         lo = F.trunc(date_key_to_date(F.col("lo")), "year")
         hi = F.add_months(F.trunc(date_key_to_date(F.col("hi")), "year"), 12)
-        bounds = agg.select(
-            F.least(F.lit(start), lo).alias("s"), F.greatest(F.lit(end), hi).alias("e")
-        )
-    days = F.when(
-        F.col("e") > F.col("s"), F.sequence("s", F.date_sub("e", 1), F.expr("INTERVAL 1 DAY"))
-    )
-    return bounds.select(F.explode(days).alias("date"))
+        bounds = [F.least(bounds[0], F.unix_date(lo)), F.greatest(bounds[1], F.unix_date(hi))]
+    first, after = date_keys.select(*bounds).first()
+    tasks = max(0, after - first) // DAYS_PER_TASK + 1
+    return spark.range(first, after, numPartitions=tasks).select(F.date_from_unix_date(F.col("id").cast("int")).alias("date"))
 
 
 def date_span_between(dated: DataFrame) -> DataFrame:

@@ -145,3 +145,12 @@ def test_time_of_day(spark, one_based):
         "time_key", "time", "hour", "military_hour", "am_pm", "standard_time"
     ).orderBy("time_key").collect()
     assert [tuple(r) for r in got] == [(c[0] + shift, *c[1:]) for c in TIME_CASES]
+
+
+def test_days_up_to_a_far_future_message_are_made_in_many_tasks(spark):
+    """Seconds read from milliseconds put a message of 2016 into the year 47969."""
+    keys = spark.createDataFrame([(20160101,), (479690615,), (None,)], "date_key int")
+    span = dims.date_span(spark, date_keys=keys)
+    first, last, days = span.agg(F.min(F.unix_date("date")), F.max(F.unix_date("date")), F.countDistinct("date")).first()
+    assert span.limit(1).first().date == dims.DEFAULT_START and days == last - first + 1 > 16_000_000
+    assert span.select(F.spark_partition_id()).distinct().count() > 100
