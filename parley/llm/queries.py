@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parley.llm import (
     decontaminate,
+    lexical_search,
     mixing,
     near_duplicates,
     personal_data,
@@ -75,3 +76,8 @@ def token_totals(spark: SparkSession, folder: str, vocabulary: str | None = None
     rollup = new_scratch_dir(spark, "token-rollup")
     token_rollup.commit_changes(token_rollup.inserts(_table(spark, folder, "documents"), vocabulary), rollup, "documents")
     return token_rollup.token_totals(spark, rollup)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with the words of each benchmark item."""
+    return lexical_search.search_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
