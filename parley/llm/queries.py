@@ -17,6 +17,7 @@ from parley.llm import (
     repeated_text,
     token_rollup,
     url_filter,
+    vector_duplicates,
 )
 from parley.session import new_scratch_dir
 
@@ -81,3 +82,8 @@ def token_totals(spark: SparkSession, folder: str, vocabulary: str | None = None
 def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share most with the words of each benchmark item."""
     return lexical_search.search_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its near duplicates of the same label counted, and the first vector of its component."""
+    return vector_duplicates.near_vectors(_table(spark, folder, "embeddings"))
