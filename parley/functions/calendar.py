@@ -130,5 +130,7 @@ def clock_parts(second_of_day: Column | str) -> dict[str, Column]:
 
 
 def render_as_text(c: Column | str) -> Column:
-    """A value as the original report's text rendering shows it: NULL becomes ''."""
-    return F.coalesce(_col(c).cast("string"), F.lit(""))
+    """A value as the original report's text rendering shows it: NULL becomes '', flags 'True' and 'False'."""
+    text = _col(c).cast("string")
+    flags = F.when(F.typeof(_col(c)) == "boolean", F.initcap(text)).otherwise(text)
+    return F.coalesce(flags, F.lit(""))

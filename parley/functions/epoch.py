@@ -39,9 +39,9 @@ def is_readable_ts(ts: Column | str) -> Column:
 
 
 def ts_value(ts: Column | str) -> Column:
-    """The readable timestamp as ``decimal(30,6)``; NULL when unreadable."""
+    """The readable timestamp as ``decimal(38,6)``, the widest type there is; NULL when unreadable."""
     ts = _col(ts)
-    return F.when(is_readable_ts(ts), ts.try_cast("decimal(30,6)"))
+    return F.when(is_readable_ts(ts), ts.try_cast("decimal(38,6)"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -49,7 +49,7 @@ def _load(spark: SparkSession, base: str, warehouse: str | None, table: str, sou
     """Write one derived table and the report of its source's failed pages; returns the stored table."""
     w = Landed(spark, base)
     wh = Warehouse(spark, warehouse) if warehouse else _warehouse(spark, f"load-{table}")
-    wh.replace("failed_page", src.failures(w.pages(source), source).dropDuplicates(["request_id"]))
+    wh.report_failed_pages(src.failures(w.pages(source), source), src.ENDPOINTS[source])
     if table in ("member", "channel"):
         schema = MEMBER if table == "member" else CHANNEL
         zero = {} if table == "member" else {"created": 0}
@@ -543,7 +543,7 @@ def _reprocessed(spark: SparkSession, base: str, now: Decimal | None, warehouse:
     wh = Warehouse(spark, warehouse) if warehouse else _warehouse(spark, "reprocess")
     _, report = loads.reprocess(wh, w.history_pages, loads.stored_channel_ids(w.channel_pages), now)
     wh.replace("repaired_text", report)
-    wh.replace("failed_page", src.failures(w.history_pages, "history_pages").dropDuplicates(["request_id"]))
+    wh.report_failed_pages(src.failures(w.history_pages, "history_pages"), src.ENDPOINTS["history_pages"])
     return wh
 
 

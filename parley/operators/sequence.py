@@ -24,13 +24,14 @@ BUCKET_SECONDS = 3600
 BUCKET_ROWS = 1_000_000
 # Slices an hour can be cut into (2**20: each at least 3.4 ms of a 3600 s hour).
 MAX_SLICES = 1 << 20
+# The last bucket, which all later timestamps share.
+LAST_BUCKET = 1 << 62
 
 
 def _timeline(messages: DataFrame, bucket_seconds: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Readable messages with their timestamp value ``v`` and bucket ``b``.
 
-    ``b`` orders (hour, slice) lexicographically: the hour's number times
-    ``MAX_SLICES`` plus the slice. Row counts per (channel, hour) combine
+    ``b`` is the hour's number with the slice. Row counts per (channel, hour) combine
     map-side, so a hot hour reaches the shuffle as one row per task. Only hours
     that need more than one slice are joined back, and there are at most
     (rows / ``bucket_rows``) of them, so at runtime that side is small and
@@ -41,7 +42,7 @@ def _timeline(messages: DataFrame, bucket_seconds: int, bucket_rows: int = BUCKE
         messages.filter(is_readable_ts("ts"))
         .select("channel_id", "member_id", "ts", ts_value("ts").alias("v"))
         .filter(F.col("v").isNotNull())
-        .withColumn("_h", F.floor(F.col("v") / bucket_seconds).cast("bigint"))
+        .withColumn("_h", F.least(F.floor(F.col("v") / bucket_seconds), F.lit(LAST_BUCKET)).cast("bigint"))
     )
     hot = (
         rows.groupBy("channel_id", "_h")
@@ -49,10 +50,10 @@ def _timeline(messages: DataFrame, bucket_seconds: int, bucket_rows: int = BUCKE
         .filter(F.col("_n") > 1)
     )
     n = F.coalesce(F.col("_n"), F.lit(1).cast("bigint"))
-    offset = F.col("v") - F.col("_h") * F.lit(bucket_seconds)
-    part = F.least(F.floor(offset * n / F.lit(bucket_seconds)).cast("bigint"), n - 1)
+    offset = F.col("v") - F.col("_h").cast("decimal(20,0)") * F.lit(bucket_seconds)
+    part = F.least(F.floor(offset / F.lit(bucket_seconds) * n), n - 1).cast("bigint")
     return rows.join(hot, ["channel_id", "_h"], "left").select(
-        "channel_id", "member_id", "ts", "v", (F.col("_h") * F.lit(MAX_SLICES) + part).alias("b")
+        "channel_id", "member_id", "ts", "v", F.struct("_h", part.alias("_slice")).alias("b")
     )
 
 
@@ -120,7 +121,8 @@ def first_reply_latency(
     """For each message, the next message in its channel by someone else, and the delay to it.
 
     The reply is at the least ts value above the message's own that holds a
-    different member; ties at that value go to the least member id.
+    different member; ties at that value go to the least member id. A delay that
+    its type cannot hold is NULL.
 
     Distinct timestamp values of a channel are points with their least (m1)
     and second least (m2) member and, when only one member wrote there, that
@@ -221,7 +223,7 @@ def first_reply_latency(
             "member_id",
             "ts",
             _reply_member(F.col("_reply"), a).alias("reply_member_id"),
-            (F.col("_reply.v") - F.col("v")).cast("decimal(20,6)").alias("reply_seconds"),
+            (F.col("_reply.v") - F.col("v")).try_cast("decimal(20,6)").alias("reply_seconds"),
         )
     )
 

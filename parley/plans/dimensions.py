@@ -203,7 +203,7 @@ def messages_without_time_row(messages: DataFrame, times: DataFrame) -> DataFram
 def report_time_key_gaps(messages: DataFrame, times: DataFrame) -> int:
     """Count and log the messages whose time key has no row in the time dimension."""
     missing = messages_without_time_row(messages, times).count()
-    log.info("messages whose time key has no time dimension row: %d", missing)
+    log.log(logging.WARNING if missing else logging.INFO, "messages whose time key has no time dimension row: %d", missing)
     return missing
 
 

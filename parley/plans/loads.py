@@ -23,7 +23,7 @@ from parley.operators.flatten import channel_elements, history_items, is_message
 from parley.operators.numbering import number_in_order
 from parley.plans.landed_sql import with_landed
 from parley.session import materialize
-from parley.sinks.tables import Warehouse, last_watermark
+from parley.sinks.tables import Warehouse, append_run_log_row, last_watermark
 from parley.sources.pages import succeeded, usable
 
 log = logging.getLogger(__name__)
@@ -121,14 +121,14 @@ def load_run(
 
     Reads the mark, upserts messages, inserts absent reactions, and appends
     the log row last, unless the run's pages are incomplete or the mark is
-    there already.
+    there or beyond already.
     """
     oldest = last_watermark(wh.run_log()).first()["mark"]
     items = run_items(history_pages, channels, fetched_at, oldest, now, lookback)
     upserted = msg.latest_occurrences(items)
     wh.upsert_messages(upserted)
     wh.insert_reactions(msg.reactions_of(items))
-    if Decimal(now) == oldest:
+    if Decimal(now) <= oldest:
         log.info("run %s is loaded already: the mark stays at %s", fetched_at, oldest)
     elif run_is_complete(history_pages, fetched_at):
         wh.append_run_log(Decimal(now), created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
@@ -149,6 +149,7 @@ def reprocess(
 
     Returns (messages, report of texts replaced by 'Unknown'). Only text that
     is not valid UTF-8, or longer than ``max_chars`` when given, is replaced.
+    A log that holds just this mark stays as it is, so a repeated reload changes nothing.
     """
     hi = F.lit(Decimal(now)).cast("decimal(20,6)")
     items = _kept_run_items(history_pages, channels).filter(
@@ -158,9 +159,9 @@ def reprocess(
     repaired, report = msg.repair_text(stored, max_chars or 2**31 - 1)
     wh.replace("message", repaired, "date_key")
     wh.replace("reaction", msg.reactions_of(items), "date_key")
-    empty_log = wh.spark.createDataFrame([], wh.read("run_log").schema)
-    wh.replace("run_log", empty_log)
-    wh.append_run_log(Decimal(now), created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    entry = append_run_log_row(wh.run_log().limit(0), Decimal(now), created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    if [row.mark for row in wh.run_log().select("mark").limit(2).collect()] != [Decimal(now)]:
+        wh.replace("run_log", entry)
     return wh.read("message").select(*msg.MESSAGE_COLUMNS), report
 
 

@@ -1,9 +1,10 @@
 """The warehouse: Parquet tables below one root folder, and the writes that keep them.
 
 Messages and reactions are partitioned by the message's day key. Parquet has
-no MERGE. A whole-table replacement that reads its own target first writes
-its result to a staging folder of the run, since a static overwrite deletes
-the target before the job reads it. An upsert rewrites only the day
+no MERGE. A table has two folders that take turns: a replacement is written to
+the one that readers don't use, and then a small state file that names the folder of
+every table is renamed into place. A load that breaks off leaves the old state, and
+several tables can be switched at once. An upsert rewrites only the day
 partitions its batch touches with dynamic partition overwrite, which swaps
 the new partitions in at job commit and so may read what it replaces. A single writer
 per warehouse is assumed.
@@ -12,8 +13,8 @@ per warehouse is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
-import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,18 +49,37 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._staged: list[str] = []
+        self._made: str | None = None
 
     # Paths and reads.
 
+    def _storage(self, *names: str):
+        """The file system that holds a path below the root, and the path."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, *names))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _state_files(self) -> list[str]:
+        fs, pattern = self._storage("_tables", "*.json")
+        return sorted(status.getPath().getName() for status in fs.globStatus(pattern) or [])
+
+    def _folders(self) -> dict[str, str]:
+        """The folder that readers use, for each table that was ever replaced."""
+        states = self._state_files()
+        if not states:
+            return {}
+        fs, path = self._storage("_tables", states[-1])
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        return os.path.join(self.root, self._folders().get(name, name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        fs, path = self._storage(self._folders().get(name, name))
+        return fs.exists(path)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A stored table, or an empty one with its schema when it was never written."""
@@ -82,37 +102,43 @@ class Warehouse:
             return df
         return df.hint("rebalance", partition)
 
-    def _stage(self, df: DataFrame, partition: str | None) -> DataFrame:
-        """Materialize ``df`` in a staging folder of this run and return a reader of it."""
-        staging = os.path.join(self.root, "_staging", f"{uuid.uuid4().hex}")
-        writer = self._clustered(df, partition).write.mode("overwrite")
+    def write_aside(self, name: str, df: DataFrame, partition: str | None = None) -> str:
+        """Write new contents of a table to the folder that readers don't use, and return its name.
+
+        ``df`` may read the table itself. Nothing changes for readers before ``switch``.
+        """
+        turn = f"{name}.turn"
+        folder = name if self._folders().get(name) == turn else turn
+        writer = self._clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition:
             writer = writer.partitionBy(partition)
-        writer.parquet(staging)
-        self._staged.append(staging)
-        return self.spark.read.schema(df.schema).parquet(staging)
-
-    def _remove_staged(self) -> None:
-        """Delete the staging folders this object created."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for staging in self._staged:
-            p = jvm.org.apache.hadoop.fs.Path(staging)
-            p.getFileSystem(conf).delete(p, True)
-        self._staged.clear()
+        writer.parquet(os.path.join(self.root, folder))
+        return folder
+
+    def switch(self, folders: dict[str, str]) -> None:
+        """Let readers find the named tables in other folders, all at the same moment."""
+        states = self._state_files()
+        number = int(states[-1].split(".")[0]) + 1 if states else 1
+        fs, draft = self._storage("_tables", f"{number:012d}.draft")
+        stream = fs.create(draft, True)
+        try:
+            stream.write(json.dumps(self._folders() | folders, sort_keys=True).encode())
+        finally:
+            stream.close()
+        _, state = self._storage("_tables", f"{number:012d}.json")
+        if not fs.rename(draft, state):
+            raise OSError(f"cannot write {state}")
+        if self._made:
+            fs.delete(self._storage("_tables", self._made)[1], False)
+        self._made = state.getName()
 
     def replace(self, name: str, df: DataFrame, partition: str | None = None) -> None:
-        """Replace a whole table (truncate and reload).
+        """Replace a whole table; readers find the old contents until the new ones are complete."""
+        self.switch({name: self.write_aside(name, df, partition)})
 
-        When the table exists the new contents may be computed from it, so they
-        are staged first; a first write goes straight to the table.
-        """
-        source = self._stage(df, partition) if self.exists(name) else self._clustered(df, partition)
-        writer = source.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(self.path(name))
-        self._remove_staged()
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables together: readers find all of the old ones or all of the new ones."""
+        self.switch({name: self.write_aside(name, df) for name, df in tables.items()})
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition: str) -> None:
         """Rewrite exactly the partitions present in ``df``; other partitions stay.
@@ -176,6 +202,11 @@ class Warehouse:
         finally:
             batch.unpersist()
 
+    def report_failed_pages(self, failed: DataFrame, endpoint: str) -> None:
+        """Keep the failed pages of one endpoint's newest load beside those of the other endpoints."""
+        others = self.read("failed_page", failed.schema).where(F.col("endpoint") != endpoint)
+        self.replace("failed_page", others.unionByName(failed.dropDuplicates(["request_id"])))
+
     # Progress log.
 
     def run_log(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from conftest import data_dir
@@ -28,3 +30,17 @@ def test_replies_do_not_depend_on_buckets(messages, bucket_seconds, bucket_rows)
     default = sequence.first_reply_latency(messages)
     sliced = sequence.first_reply_latency(messages, bucket_seconds=bucket_seconds, bucket_rows=bucket_rows)
     assert_same_rows(spark_rows(sliced), spark_rows(default), default.columns)
+
+
+def test_every_readable_timestamp_counts(spark):
+    # Seconds, milliseconds, microseconds, nanoseconds and longer numbers, as a faulty client might stamp them.
+    stamps = ["1451606400", "1451606401.5", "1451606400000", "1451606400000000", "1451606400000000000", "1" + "0" * 29, "1" + "0" * 28 + "5"]
+    rows = spark.createDataFrame([("C1", f"U{i}", ts) for i, ts in enumerate(stamps)], "channel_id string, member_id string, ts string")
+    for bucket_rows in (1, 1_000_000):
+        sessions = sequence.conversation_sessions(rows, bucket_rows=bucket_rows).collect()
+        assert sorted((r.start_ts, r.end_ts, r.messages) for r in sessions) == sorted(
+            [(stamps[0], stamps[1], 2), *((ts, ts, 1) for ts in stamps[2:5]), (stamps[5], stamps[6], 2)]
+        )
+        replies = {r.ts: (r.reply_member_id, r.reply_seconds) for r in sequence.first_reply_latency(rows, bucket_rows=bucket_rows).collect()}
+        assert [replies[ts][0] for ts in stamps[:-1]] == [f"U{i}" for i in range(1, 7)] and stamps[-1] not in replies
+        assert replies[stamps[0]][1] == Decimal("1.5") and replies[stamps[4]][1] is None and replies[stamps[5]][1] == 5

@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import json
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from builders import channel, channel_page, frame, history_page, member, star_page, user_page
 from parley import jobs
+from parley.plans import loads
 from parley.functions import epoch
 from parley.operators.numbering import number_in_order
-from parley.sinks.tables import Warehouse
+from parley.sinks.tables import TABLES, Warehouse
 
 
 def _land(spark, folder, tables, files=1):
@@ -35,7 +37,8 @@ def _workspace(runs):
 
 
 def _rows(wh, name):
-    return sorted(map(repr, wh.spark.read.parquet(wh.path(name)).collect()))
+    stored = wh.read(name) if name in TABLES else wh.spark.read.parquet(wh.path(name))
+    return sorted(map(repr, stored.collect()))
 
 
 def test_incremental_build_loads_every_run_since_the_mark_once(spark, tmp_path):
@@ -120,3 +123,45 @@ def test_readable_timestamps_of_any_length(spark):
         (True, None, None, False),
         (True, 1451606400, 20160101, True),
     ]
+
+
+def test_a_broken_replacement_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    table = lambda *names: spark.createDataFrame([(name,) for name in names], "name string")
+    names = lambda table: sorted(r.name for r in Warehouse(spark, str(tmp_path)).read(table, "name string").collect())
+    assert not wh.exists("a") and names("a") == []
+    wh.replace("a", table("old"))
+    wh.replace_all({"a": table("older"), "b": table("old b")})
+    # Broken off after the files of one table are written.
+    wh.write_aside("a", table("new"))
+    assert names("a") == ["older"] and names("b") == ["old b"]
+    # Broken off just before the switch.
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "switch", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        wh.replace_all({"a": table("new"), "b": table("new b")})
+    assert names("a") == ["older"] and names("b") == ["old b"]
+    again = Warehouse(spark, str(tmp_path))
+    again.replace_all({"a": again.read("a", "name string").union(table("new")), "b": table("new b")})
+    assert names("a") == ["new", "older"] and names("b") == ["new b"]
+
+
+def test_loads_can_be_repeated(spark, tmp_path):
+    landed, root = str(tmp_path / "landed"), str(tmp_path / "wh")
+    tables = _workspace([100, 200]) | {"usergroup_pages": [
+        {"request_id": "G1", "fetched_at": 100, "page": 1, "ok": False, "error": "fatal", "usergroups": None}]}
+    _land(spark, landed, tables)
+    wh = Warehouse(spark, root)
+    channels = spark.createDataFrame([("C1",)], "channel_id string")
+    pages = frame(spark, "history_pages", tables["history_pages"])
+    for run in (100, 200, 100, 200):
+        loads.load_run(wh, pages, channels, run, Decimal(run + 1))
+    assert [r.mark for r in wh.run_log().orderBy("run_id").collect()] == [101, 201]
+    jobs.load_members(spark, landed, warehouse=root)
+    jobs.load_user_groups(spark, landed, warehouse=root)
+    jobs.load_members(spark, landed, warehouse=root)
+    assert sorted(r.endpoint for r in spark.read.parquet(wh.path("failed_page")).collect()) == ["usergroups", "users"]
+    stored = ["message", "reaction", "run_log", "member", "channel", "star"]
+    jobs.build_warehouse(spark, landed, init=False, full=True, warehouse=root)
+    before = {name: _rows(wh, name) for name in stored}
+    jobs.build_warehouse(spark, landed, init=False, full=True, warehouse=root)
+    assert before == {name: _rows(wh, name) for name in stored}
