@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from decimal import Decimal
 
-from parley.operators import conform, entities, history, sequence
+from parley.operators import conform, entities, history, keywords, sequence, threads
 from parley.operators import messages as msg
-from parley.plans import approx, loads, reports, views
+from parley.plans import approx, coverage, drift, erasure, influence, loads, publishing, reports, views
 from parley.plans import warehouse as warehouse_plan
 from parley.plans import dimensions as dims
 from parley.plans.landed import Landed
@@ -323,6 +323,26 @@ def mention_pairs(spark: SparkSession, base: str) -> DataFrame:
     return reports.mention_pairs(_messages(w), w.members)
 
 
+def member_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Members scored by the reactions they draw, those from influential members counting more."""
+    return influence.member_influence(reports.reaction_pairs(Landed(spark, base).reactions))
+
+
+def member_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Per month of first posts, how many of these members posted again so many months later."""
+    return reports.member_retention(_messages(Landed(spark, base)))
+
+
+def channel_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each channel apart."""
+    return keywords.channel_keywords(_messages(Landed(spark, base)), k)
+
+
+def thread_depth(spark: SparkSession, base: str) -> DataFrame:
+    """Replies and repliers of each thread, next to the reply count that the API reported."""
+    return threads.thread_depth(Landed(spark, base).thread_pages)
+
+
 def search_messages(
     spark: SparkSession, base: str, channel_name: str = "general", query: str = "release"
 ) -> DataFrame:
@@ -388,6 +408,24 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     return history.orphan_references(w.messages, w.reactions, w.members, w.channels)
 
 
+def refetch_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of each channel's history that no complete fetch covers, to be requested again."""
+    w = Landed(spark, base)
+    return coverage.refetch_windows(w.history_pages, w.channels, w.run_log)
+
+
+def incremental_drift(spark: SparkSession, base: str, now: Decimal | None = None) -> DataFrame:
+    """Messages that incremental runs missed, or hold with another text or fewer reactions than a full reload."""
+    w = Landed(spark, base)
+    now = now if now is not None else _default_now(w)
+    return drift.incremental_drift(w.history_pages, loads.stored_channel_ids(w.channel_pages), now)
+
+
+def import_json_pages(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Import pages landed as JSON lines into ``target`` (default: a new folder), whose tables every load reads; one row per line."""
+    return src.import_json_pages(spark, base, target or new_scratch_dir(spark, "imported"))
+
+
 # History kept by the type-1 tables only as their latest state.
 
 
@@ -636,6 +674,32 @@ def stream_page_errors(spark: SparkSession, base: str) -> DataFrame:
 # The whole job.
 
 
+def forget_deleted_members(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Erase members marked deleted from every stored table; returns the messages that are left.
+
+    Without a ``warehouse``, one is first loaded from the landed pages.
+    """
+    wh = Warehouse(spark, warehouse) if warehouse else _warehouse(spark, "erasure")
+    if not warehouse:
+        w = Landed(spark, base)
+        for name, rows in {"member": w.members, "channel": w.channels, "channel_member": w.channel_members,
+                           "group_member": w.group_members, "star": w.stars}.items():
+            wh.replace(name, rows)
+        wh.replace("message", w.messages, "date_key")
+        wh.replace("reaction", w.reactions, "date_key")
+    erasure.forget_deleted_members(wh)
+    return wh.read("message").select("channel_id", "member_id", "ts", "text")
+
+
+def publish_report_views(spark: SparkSession, base: str) -> DataFrame:
+    """Register the original report's views under their own names and headings; returns a profile of every column."""
+    w = Landed(spark, base)
+    ids = materialize(loads.assign_surrogate_keys(w.messages, w.messages.limit(0)))
+    return publishing.publish(
+        publishing.report_views(_messages(w), materialize(w.reactions), w.channel_members, w.members, w.channels, ids)
+    )
+
+
 def build_warehouse(
     spark: SparkSession,
     base: str,

@@ -43,21 +43,6 @@ def occurrence_order() -> Column:
     return F.struct("fetched_at", "page", "position")
 
 
-def latest_messages(items: DataFrame) -> DataFrame:
-    """One row per message, with the text of its latest occurrence.
-
-    Grouping on the whole message key spreads a busy channel or author over
-    many tasks, and the partial aggregation collapses repeat fetches (and
-    copied pages) before the shuffle.
-    """
-    return (
-        items.groupBy(*MESSAGE_KEY)
-        .agg(F.max_by("text", occurrence_order()).alias("text"))
-        .withColumn("date_key", ts_date_key("ts"))
-        .select(*MESSAGE_COLUMNS)
-    )
-
-
 ORDER_COLUMNS = ["fetched_at", "page", "position"]
 STORED_MESSAGE_COLUMNS = MESSAGE_COLUMNS + ORDER_COLUMNS
 
@@ -105,20 +90,6 @@ def reactions_of(items: DataFrame) -> DataFrame:
     )
 
 
-def merge_messages(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert: source messages replace the text of matching target rows, others are inserted.
-
-    Target rows without a match stay; nothing is deleted. ``source`` must hold
-    one row per message (see :func:`latest_messages`). The date key is a
-    function of ``ts``, so it joins too: that lets a partitioned target prune
-    every date partition the batch does not touch.
-    """
-    keep = target.join(
-        source, null_safe_on(target, source, MESSAGE_KEY + ["date_key"]), "left_anti"
-    )
-    return keep.select(*MESSAGE_COLUMNS).unionByName(source.select(*MESSAGE_COLUMNS))
-
-
 def new_reactions(target: DataFrame, source: DataFrame) -> DataFrame:
     """Source reactions absent from the target: the rows an insert-if-absent merge adds."""
     return source.join(
@@ -126,11 +97,6 @@ def new_reactions(target: DataFrame, source: DataFrame) -> DataFrame:
     ).select(*REACTION_COLUMNS)
 
 
-def merge_reactions(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Insert-if-absent: the target plus every source reaction it lacks; nothing updated or deleted."""
-    return target.select(*REACTION_COLUMNS).unionByName(new_reactions(target, source))
-
-
 def unstorable_text(text: Column, max_chars: int) -> Column:
     """Text that cannot be stored: invalid UTF-8, or longer than ``max_chars`` characters."""
     valid = F.is_valid_utf8(text)

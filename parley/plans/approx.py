@@ -1,8 +1,7 @@
 """Approximate aggregates for dashboards over the full history.
 
-Sketches (HyperLogLog for distinct counts, Greenwald-Khanna for quantiles)
-merge map-side, so the shuffle carries one small sketch per key and task
-instead of the rows themselves.
+Quantile sketches (Greenwald-Khanna) merge map-side, so the shuffle carries one small
+sketch per key and task instead of the rows themselves.
 """
 
 from __future__ import annotations
@@ -10,42 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch. At 1% a 5% error
-# is five standard deviations away.
-DISTINCT_RSD = 0.01
-
-# Days whose estimate is at or below this many members are recounted exactly;
-# the sketch's error at that size is far below the margin.
-EXACT_BELOW = 200
-
 # Quantile sketch accuracy: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_daily_active_members(messages: DataFrame) -> DataFrame:
-    """Estimated distinct posting members per day; small days are counted exactly.
+    """Distinct posting members per day, each day counted the same way and exactly.
 
-    The sketch pass covers every day. Only days whose estimate is small are
-    recounted from distinct (day, member) pairs, and those days hold at most
-    ``EXACT_BELOW`` members each, so the exact pass stays small however large
-    the history grows.
+    Messages collapse to one row per day and member before the shuffle, so the count
+    costs little more than a sketch and carries no error.
     """
-    posts = messages.filter(F.col("date_key").isNotNull() & F.col("member_id").isNotNull()).select(
-        "date_key", "member_id"
-    )
-    estimate = posts.groupBy("date_key").agg(
-        F.approx_count_distinct("member_id", DISTINCT_RSD).alias("_estimate")
-    )
-    small = estimate.filter(F.col("_estimate") <= EXACT_BELOW).select("date_key")
-    exact = (
-        posts.join(small, "date_key", "left_semi")
-        .distinct()
-        .groupBy("date_key")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimate.join(exact, "date_key", "left").select(
-        "date_key", F.coalesce("_exact", "_estimate").cast("double").alias("active_members")
-    )
+    posts = messages.filter(F.col("date_key").isNotNull() & F.col("member_id").isNotNull())
+    return posts.groupBy("date_key").agg(F.countDistinct("member_id").cast("double").alias("active_members"))
 
 
 def approx_message_length_quantiles(messages: DataFrame) -> DataFrame:

@@ -114,17 +114,19 @@ def date_span(
         lo = F.trunc(date_key_to_date(F.col("lo")), "year")
         hi = F.add_months(F.trunc(date_key_to_date(F.col("hi")), "year"), 12)
         bounds = [F.least(bounds[0], F.unix_date(lo)), F.greatest(bounds[1], F.unix_date(hi))]
-    first, after = date_keys.select(*bounds).first()
+    return _days(spark, *date_keys.select(*bounds).first())
+
+
+def _days(spark: SparkSession, first: int, after: int) -> DataFrame:
+    """One ``date`` row per day number from ``first`` to before ``after``, made in parts of ``DAYS_PER_TASK``."""
     tasks = max(0, after - first) // DAYS_PER_TASK + 1
     return spark.range(first, after, numPartitions=tasks).select(F.date_from_unix_date(F.col("id").cast("int")).alias("date"))
 
 
 def date_span_between(dated: DataFrame) -> DataFrame:
     """One ``date`` row per day from the least to the greatest ``date`` of ``dated``, inclusive."""
-    bounds = dated.agg(F.min("date").alias("s"), F.max("date").alias("e"))
-    return bounds.select(
-        F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("date")
-    )
+    first, last = dated.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
+    return _days(dated.sparkSession, first or 0, 0 if last is None else last + 1)
 
 
 def dim_date(dates: DataFrame, offset: int = DEFAULT_FISCAL_OFFSET, compat: bool = False) -> DataFrame:

@@ -43,6 +43,10 @@ class Landed:
     def history_pages(self) -> DataFrame:
         return self.pages("history_pages")
 
+    @cached_property
+    def thread_pages(self) -> DataFrame:
+        return self.pages("thread_pages")
+
     @cached_property
     def star_pages(self) -> DataFrame:
         return self.pages("star_pages")

@@ -48,11 +48,14 @@ def in_window(ts: Column, oldest: Column, latest: Column) -> Column:
 def incremental_window(
     history_pages: DataFrame, oldest: Decimal, latest: Decimal, lookback: int = 0
 ) -> DataFrame:
-    """Items of any type on usable pages whose ts lies in (oldest - lookback, latest]."""
+    """Items of any type on usable pages whose ts lies in (oldest - lookback, latest].
+
+    Copies of a page are dropped item by item, after the window has left few of them.
+    """
     lo = F.lit(Decimal(oldest) - lookback).cast("decimal(20,6)")
     hi = F.lit(Decimal(latest)).cast("decimal(20,6)")
-    items = history_items(usable(history_pages).dropDuplicates(["request_id"]))
-    return items.filter(in_window(F.col("ts"), lo, hi)).select(
+    items = history_items(usable(history_pages)).filter(in_window(F.col("ts"), lo, hi))
+    return items.dropDuplicates(["request_id", "position"]).select(
         "channel_id",
         "fetched_at",
         "page",
@@ -85,7 +88,8 @@ def run_is_complete(history_pages: DataFrame, fetched_at: int) -> bool:
     return more == 0
 
 
-def _kept_run_items(history_pages: DataFrame, channels: DataFrame) -> DataFrame:
+def kept_run_items(history_pages: DataFrame, channels: DataFrame) -> DataFrame:
+    """Message items of all usable pages, with reactions, for stored channels only."""
     return (
         history_items(usable(history_pages), with_reactions=True)
         .filter(is_message_type())
@@ -105,7 +109,7 @@ def run_items(
     lo = F.lit(Decimal(oldest) - lookback).cast("decimal(20,6)")
     hi = F.lit(Decimal(now)).cast("decimal(20,6)")
     pages = history_pages.filter(F.col("fetched_at") == fetched_at)
-    return _kept_run_items(pages, channels).filter(in_window(F.col("ts"), lo, hi))
+    return kept_run_items(pages, channels).filter(in_window(F.col("ts"), lo, hi))
 
 
 def load_run(
@@ -152,7 +156,7 @@ def reprocess(
     A log that holds just this mark stays as it is, so a repeated reload changes nothing.
     """
     hi = F.lit(Decimal(now)).cast("decimal(20,6)")
-    items = _kept_run_items(history_pages, channels).filter(
+    items = kept_run_items(history_pages, channels).filter(
         in_window(F.col("ts"), F.lit(0).cast("decimal(20,6)"), hi)
     )
     stored = msg.latest_occurrences(items)
@@ -198,7 +202,7 @@ def run_windows(history_pages: DataFrame) -> DataFrame:
 def replay_items(history_pages: DataFrame, channels: DataFrame) -> DataFrame:
     """Every kept item that a replay of all landed runs, in order, loads."""
     windows = run_windows(history_pages)
-    items = _kept_run_items(history_pages, channels)
+    items = kept_run_items(history_pages, channels)
     return items.join(windows, "fetched_at").filter(
         in_window(F.col("ts"), F.col("oldest"), F.col("latest"))
     )
@@ -250,7 +254,7 @@ def assign_surrogate_keys(old: DataFrame, new: DataFrame) -> DataFrame:
 # being the newest one against the log as it stood when it started, and the
 # surrogate key split at the middle fetch run.
 
-_LOAD_CTES_SQL = r"""
+LOAD_CTES_SQL = r"""
 , stored AS (SELECT DISTINCT e.id AS channel_id FROM cp_el WHERE e.id IS NOT NULL),
 newest AS (SELECT max(fetched_at) AS f FROM history_pages),
 readable AS (SELECT k.*, TRY_CAST(k.ts AS DECIMAL(20,6)) AS v FROM kept k
@@ -278,11 +282,12 @@ _REPROCESS_WINDOW_SQL = r"""
 , win AS (SELECT * FROM readable WHERE v > 0 AND v <= (SELECT CAST(f + 1 AS DECIMAL(20,6)) FROM newest))
 """
 
-REPROCESS_MESSAGES_SQL = with_landed(_LOAD_CTES_SQL + _REPROCESS_WINDOW_SQL + _LATEST_OF_SQL)
+REPROCESS_MESSAGES_SQL = with_landed(LOAD_CTES_SQL + _REPROCESS_WINDOW_SQL + _LATEST_OF_SQL)
 
-LOAD_REACTIONS_SQL = with_landed(_LOAD_CTES_SQL + _REPROCESS_WINDOW_SQL + _REACTIONS_OF_SQL)
+LOAD_REACTIONS_SQL = with_landed(LOAD_CTES_SQL + _REPROCESS_WINDOW_SQL + _REACTIONS_OF_SQL)
 
-REPLAY_RUNS_SQL = with_landed(_LOAD_CTES_SQL + r"""
+# The window that each run has in a replay.
+RUN_WINDOWS_SQL = r"""
 , hp AS (SELECT DISTINCT ON (request_id) * FROM history_pages),
 lastp AS (SELECT fetched_at, channel_id, has_more,
                  row_number() OVER (PARTITION BY fetched_at, channel_id ORDER BY page DESC) AS rn
@@ -296,8 +301,11 @@ wins AS (SELECT fetched_at,
                 coalesce(max(CASE WHEN complete THEN CAST(fetched_at + 1 AS DECIMAL(20,6)) END)
                          OVER (ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS oldest,
                 CAST(fetched_at + 1 AS DECIMAL(20,6)) AS latest
-         FROM runs),
-win AS (SELECT r.* FROM readable r JOIN wins w ON w.fetched_at = r.fetched_at
+         FROM runs)
+"""
+
+REPLAY_RUNS_SQL = with_landed(LOAD_CTES_SQL + RUN_WINDOWS_SQL + r"""
+, win AS (SELECT r.* FROM readable r JOIN wins w ON w.fetched_at = r.fetched_at
         WHERE r.v > w.oldest AND r.v <= w.latest)
 """ + _LATEST_OF_SQL)
 
@@ -309,7 +317,7 @@ oldest AS (SELECT coalesce((SELECT mark FROM log_before ORDER BY run_id DESC LIM
 """
 
 INCREMENTAL_WINDOW_SQL = with_landed(
-    _LOAD_CTES_SQL
+    LOAD_CTES_SQL
     + _LOG_BEFORE_NEWEST_SQL
     + r"""
 , items AS (SELECT channel_id, fetched_at, page, position, e.type AS type, e."user" AS member_id,
@@ -326,7 +334,7 @@ WHERE regexp_full_match(ts, '[0-9]+(\.[0-9]{1,6})?')
 )
 
 LOAD_INCREMENTAL_SQL = with_landed(
-    _LOAD_CTES_SQL
+    LOAD_CTES_SQL
     + _LOG_BEFORE_NEWEST_SQL
     + r"""
 , win AS (SELECT * FROM readable

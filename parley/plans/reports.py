@@ -138,6 +138,27 @@ def member_engagement(
     )
 
 
+def member_retention(messages: DataFrame) -> DataFrame:
+    """Of the members who first posted in a month, how many posted again so many months later.
+
+    Messages shrink to one row per member and month before anything is joined, and the
+    window of a member spans the months in which they posted.
+    """
+    number = F.floor(F.col("date_key") / 10000) * 12 + F.pmod(F.floor(F.col("date_key") / 100), F.lit(100)) - 1
+    posted = messages.filter(F.col("member_id").isNotNull() & F.col("date_key").isNotNull())
+    months = posted.select("member_id", number.cast("int").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("member_id"))
+    active = months.withColumn("first", first).groupBy("first", "month").agg(F.count(F.lit(1)).alias("active"))
+    cohort = active.filter(F.col("first") == F.col("month")).select("first", F.col("active").alias("members"))
+    return active.join(cohort, "first").select(
+        (F.floor(F.col("first") / 12) * 100 + F.pmod("first", F.lit(12)) + 1).cast("int").alias("cohort_month"),
+        (F.col("month") - F.col("first")).alias("months_later"),
+        "members",
+        "active",
+        (F.col("active") / F.col("members")).alias("share"),
+    )
+
+
 def reaction_pairs(reactions: DataFrame) -> DataFrame:
     """Reaction counts from each reactor to each message author, flagged when mutual."""
     pairs = (
@@ -422,10 +443,6 @@ def default_as_of(history_pages: DataFrame) -> Column:
     return seconds_to_date(newest.scalar())
 
 
-def as_of_literal(day: dt.date) -> Column:
-    return F.lit(day)
-
-
 # Reference SQL (DuckDB) of the reports, over the landed tables.
 
 
@@ -476,6 +493,16 @@ SELECT m.id AS member_id,
 FROM members m WHERE m.id <> 'Unknown'
 """)
 
+MEMBER_RETENTION_SQL = with_landed(r"""
+, posted AS (SELECT DISTINCT member_id, date_trunc('month', make_timestamp(secs * 1000000)) AS m
+             FROM msg WHERE member_id IS NOT NULL AND date_key IS NOT NULL),
+first AS (SELECT member_id, min(m) AS c FROM posted GROUP BY ALL),
+size AS (SELECT c, count(*) AS members FROM first GROUP BY ALL)
+SELECT CAST(strftime(c, '%Y%m') AS INTEGER) AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_later,
+       members, count(*) AS active, count(*) / members AS share
+FROM posted JOIN first USING (member_id) JOIN size USING (c) GROUP BY c, m, members
+""")
+
 REACTION_PAIRS_SQL = with_landed(r"""
 , pairs AS (SELECT reactor_id, member_id AS author_id, count(*) AS reactions FROM reactions
             WHERE reactor_id IS NOT NULL AND member_id IS NOT NULL AND reactor_id <> member_id GROUP BY ALL)

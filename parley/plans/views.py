@@ -23,7 +23,7 @@ from parley.functions.epoch import (
     seconds_to_timestamp,
 )
 from parley.operators.entities import UNKNOWN
-from parley.operators.messages import MESSAGE_KEY, null_safe_on
+from parley.operators.messages import MESSAGE_KEY, join_on_key
 from parley.plans.landed_sql import with_landed
 
 
@@ -113,11 +113,7 @@ def reactions_received(
     A semi join keeps each message once however many reactions it has, so
     counting rows counts messages; reactions whose message is absent give nothing.
     """
-    reacted = messages.alias("m").join(
-        reactions.alias("r"),
-        null_safe_on(messages, reactions, MESSAGE_KEY + ["date_key"]),
-        "left_semi",
-    )
+    reacted = join_on_key(messages, reactions, MESSAGE_KEY + ["date_key"], "left_semi")
     names = members.select(
         F.col("id").alias("member_id"),
         F.col("name").alias("user_name"),

@@ -90,6 +90,16 @@ HISTORY_ELEMENT = T.StructType(
     ]
 )
 
+THREAD_ELEMENT = T.StructType(
+    [
+        T.StructField("type", _S),
+        T.StructField("ts", _S),
+        T.StructField("user", _S),
+        T.StructField("thread_ts", _S),
+        T.StructField("reply_count", _L),
+    ]
+)
+
 STAR_ELEMENT = T.StructType(
     [
         T.StructField("type", _S),
@@ -111,6 +121,11 @@ HISTORY_PAGES = _envelope(
     T.StructField("has_more", _B),
     T.StructField("messages", T.ArrayType(HISTORY_ELEMENT)),
 )
+THREAD_PAGES = _envelope(
+    T.StructField("channel_id", _S),
+    T.StructField("has_more", _B),
+    T.StructField("messages", T.ArrayType(THREAD_ELEMENT)),
+)
 STAR_PAGES = _envelope(
     T.StructField("member_id", _S),
     T.StructField(
@@ -133,6 +148,7 @@ PAGE_TABLES = {
     "channel_pages": (CHANNEL_PAGES, "channels", None),
     "usergroup_pages": (USERGROUP_PAGES, "usergroups", None),
     "history_pages": (HISTORY_PAGES, "messages", "channel_id"),
+    "thread_pages": (THREAD_PAGES, "messages", "channel_id"),
     "star_pages": (STAR_PAGES, "items", "member_id"),
 }
 

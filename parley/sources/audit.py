@@ -19,15 +19,18 @@ def audit_history_paging(history_pages: DataFrame) -> DataFrame:
 
     The cursor is the ts of the last item on the usable page with the greatest
     page number; the history is complete when the last page succeeded and
-    reports no more pages.
+    reports no more pages. Copies of a page are dropped after its few fields are taken.
     """
-    pages = distinct_pages(history_pages).select(
-        "fetched_at",
-        "channel_id",
-        "page",
-        succeeded().alias("good"),
-        F.col("has_more"),
-        F.try_element_at("messages", F.lit(-1)).getField("ts").alias("last_ts"),
+    pages = distinct_pages(
+        history_pages.select(
+            "request_id",
+            "fetched_at",
+            "channel_id",
+            "page",
+            succeeded().alias("good"),
+            F.col("has_more"),
+            F.try_element_at("messages", F.lit(-1)).getField("ts").alias("last_ts"),
+        )
     )
     good_last = F.max(F.when(F.col("good"), F.struct("page", "last_ts")))
     last = F.max(F.struct("page", "good", "has_more"))
@@ -54,11 +57,6 @@ def audit_history_paging(history_pages: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_channels(history_pages: DataFrame) -> DataFrame:
-    """(fetched_at, channel_id) pairs whose landed history is not complete."""
-    return audit_history_paging(history_pages).filter(~F.col("complete"))
-
-
 def audit_star_paging(star_pages: DataFrame) -> DataFrame:
     """Per (fetched_at, member_id): expected and seen page counts, missing page numbers, failures.
 

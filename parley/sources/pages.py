@@ -8,6 +8,7 @@ than once under the same ``request_id``; such rows are identical copies.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,62 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(target.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(target))
 
 
+def read_json_lines(reader, path: str, table: str) -> DataFrame:
+    """Raw response pages of one table, one JSON object per line, from a batch or stream ``reader``.
+
+    ``line`` holds the text of a line that is no page; all its other columns are NULL,
+    even where part of it could be read.
+    """
+    schema, _, _ = PAGE_TABLES[table]
+    parsed = reader.schema(StructType([*schema.fields, StructField("line", StringType())]))
+    rows = parsed.option("columnNameOfCorruptRecord", "line").json(path)
+    is_page = F.col("line").isNull()
+    return rows.select(*(F.when(is_page, F.col(name)).alias(name) for name in schema.fieldNames()), "line")
+
+
+def with_failed_lines(lines: DataFrame) -> DataFrame:
+    """Pages read from lines; each text that is no page becomes a failed page named after it, beside its ``line``."""
+    unread = F.col("line").isNotNull()
+    return lines.withColumns(
+        {
+            "request_id": F.when(unread, F.concat(F.lit("unreadable-"), F.md5("line"))).otherwise(F.col("request_id")),
+            "ok": F.when(unread, F.lit(False)).otherwise(F.col("ok")),
+            "error": F.when(unread, F.lit("unreadable")).otherwise(F.col("error")),
+        }
+    )
+
+
+def json_path(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> str | None:
+    """Where a table lies as JSON lines: ``<table>.json``, or ``<table>`` with ``fmt`` ``json``; else None."""
+    raw = os.path.join(base, f"{table}.json")
+    if file_status(spark, raw):
+        return raw
+    return os.path.join(base, table) if fmt == "json" else None
+
+
+def import_json_pages(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Store all pages that lie below ``base`` as JSON lines as the Parquet tables that every load and stream reads.
+
+    A line that is no page is stored as a failed page, and with its endpoint and text in
+    the table ``corrupt_line``. Returns one row per line: the page with its number of
+    items, or that it is corrupt.
+    """
+    reports, corrupt = [], []
+    for table, endpoint in ENDPOINTS.items():
+        path = os.path.join(target, f"{table}.parquet")
+        lines = read_json_lines(spark.read, json_path(spark, base, table, "json"), table)
+        with_failed_lines(lines).write.mode("overwrite").parquet(path)
+        pages = spark.read.parquet(path)
+        payload = F.col(PAGE_TABLES[table][1])
+        items = F.when(payload.isNotNull(), F.size(payload)).cast("bigint").alias("items")
+        columns = [F.lit(endpoint).alias("endpoint"), F.lit("page").alias("status"), "request_id", "fetched_at", "page", "ok", "error", items]
+        reports.append(pages.where("line is null").select(*columns))
+        corrupt.append(pages.where("line is not null").select(F.lit(endpoint).alias("endpoint"), "line"))
+    reduce(DataFrame.union, corrupt).write.mode("overwrite").parquet(os.path.join(target, "corrupt_line"))
+    unread = spark.read.parquet(os.path.join(target, "corrupt_line")).select(F.lit("corrupt").alias("status"))
+    return reduce(DataFrame.union, reports).unionByName(unread, allowMissingColumns=True)
+
+
 def read_pages(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one landed page table with its explicit schema.
 
@@ -57,20 +114,10 @@ def read_pages(spark: SparkSession, base: str, table: str, fmt: str = "parquet")
     or a folder) and are found without asking, or in ``<table>`` with ``fmt`` ``json``.
     A line that is no page becomes a failed page named after its content.
     """
-    schema, _, _ = PAGE_TABLES[table]
-    raw = os.path.join(base, f"{table}.json")
-    if fmt != "json" and not file_status(spark, raw):
-        return spark.read.schema(schema).parquet(table_path(spark, base, table))
-    path = raw if file_status(spark, raw) else os.path.join(base, table)
-    lines = spark.read.schema(StructType([*schema.fields, StructField("_line", StringType())]))
-    pages = lines.option("columnNameOfCorruptRecord", "_line").json(path)
-    unread = F.col("_line").isNotNull()
-    return (
-        pages.withColumn("request_id", F.when(unread, F.concat(F.lit("unreadable-"), F.md5("_line"))).otherwise(F.col("request_id")))
-        .withColumn("ok", F.col("ok") & ~unread)
-        .withColumn("error", F.when(unread, F.lit("unreadable")).otherwise(F.col("error")))
-        .select(schema.fieldNames())
-    )
+    path = json_path(spark, base, table, fmt)
+    if path:
+        return with_failed_lines(read_json_lines(spark.read, path, table)).drop("line")
+    return spark.read.schema(PAGE_TABLES[table][0]).parquet(table_path(spark, base, table))
 
 
 def read_run_log(spark: SparkSession, base: str) -> DataFrame:
@@ -116,11 +163,6 @@ def usable_distinct(pages: DataFrame) -> DataFrame:
     return distinct_pages(usable(pages))
 
 
-def split_envelopes(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable pages, failed pages): only the first feeds loads; the second is reported."""
-    return pages.filter(succeeded()), pages.filter(~succeeded())
-
-
 def failures(pages: DataFrame, table: str) -> DataFrame:
     """The failed pages of one page table in the form of the error report."""
     _, _, subject = PAGE_TABLES[table]

@@ -24,7 +24,7 @@ from parley.operators import messages as msg
 from parley.operators.flatten import member_elements, message_items
 from parley.plans.landed_sql import with_landed
 from parley.sinks.tables import Warehouse
-from parley.sources.pages import file_status, matches, succeeded, table_path, usable
+from parley.sources.pages import file_status, json_path, matches, read_json_lines, succeeded, table_path, usable, with_failed_lines
 
 
 # Files in one micro-batch, so that a long backlog is loaded in bounded steps.
@@ -34,11 +34,18 @@ FILES_PER_BATCH = 256
 def page_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A file stream of one table's landed pages: a folder of Parquet files, or single files named after the table."""
+    """A file stream of one table's landed pages.
+
+    They lie in a folder of Parquet files, in single files named after the table, or as
+    JSON lines in the folder ``<table>.json``; a line that is no page is a failed page.
+    """
     schema, _, _ = schemas.PAGE_TABLES[table]
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = json_path(spark, folder, table)
+    if raw:
+        return with_failed_lines(read_json_lines(reader, raw, table)).drop("line")
     path = table_path(spark, folder, table)
     if file_status(spark, path) == "folder":
         return reader.parquet(path)

@@ -10,7 +10,7 @@ import pytest
 
 from parley.session import build_session
 
-LANDED_TABLES = ["user_pages", "channel_pages", "usergroup_pages", "history_pages", "star_pages", "run_log"]
+LANDED_TABLES = ["user_pages", "channel_pages", "usergroup_pages", "history_pages", "thread_pages", "star_pages", "run_log"]
 
 
 def data_dir(scale: str) -> str:

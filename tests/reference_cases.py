@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from parley import jobs
-from parley.operators import conform, entities, history, messages, sequence
-from parley.plans import dimensions, loads, reports, views
+from parley.operators import conform, entities, history, keywords, messages, sequence, threads
+from parley.plans import coverage, dimensions, drift, erasure, loads, reports, views
 from parley.sources import audit, pages
 
 CASES = {
@@ -66,6 +66,12 @@ CASES = {
     "load_incremental": (jobs.load_incremental, loads.LOAD_INCREMENTAL_SQL),
     "last_watermark": (jobs.last_watermark, loads.LAST_WATERMARK_SQL),
     "assign_surrogate_keys": (jobs.assign_surrogate_keys, loads.ASSIGN_SURROGATE_KEYS_SQL),
+    "refetch_windows": (jobs.refetch_windows, coverage.REFETCH_WINDOWS_SQL),
+    "forget_deleted_members": (jobs.forget_deleted_members, erasure.FORGET_DELETED_MEMBERS_SQL),
+    "incremental_drift": (jobs.incremental_drift, drift.INCREMENTAL_DRIFT_SQL),
+    "channel_keywords": (jobs.channel_keywords, keywords.CHANNEL_KEYWORDS_SQL),
+    "thread_depth": (jobs.thread_depth, threads.THREAD_DEPTH_SQL),
+    "member_retention": (jobs.member_retention, reports.MEMBER_RETENTION_SQL),
     "dim_time": (jobs.dim_time, dimensions.DIM_TIME_SQL),
     "dim_time_compat": (jobs.dim_time_compat, dimensions.DIM_TIME_COMPAT_SQL),
     "holidays": (jobs.holidays, dimensions.HOLIDAYS_SQL),
