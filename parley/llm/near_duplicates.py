@@ -155,6 +155,10 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(((left == right).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
+# Else Spark would estimate each pair twice, in two Python processes at once: to filter and to return it.
+_estimate = _estimate.asNondeterministic()
+
+
 @F.pandas_udf(DoubleType())
 def _exact(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similarity(shingles(x), shingles(y)) for x, y in zip(a, b)])
