@@ -3,8 +3,9 @@
 A change inserts a document's count, deletes it, or revises it from an old to a new
 one. Each batch is reduced to signed sums and appended as a few rows; totals are the
 sum over batches, so no document is counted again. A batch has a name: committing
-it again, after a crash or by mistake, replaces what it said before, because
-totals read only the last attempt of each batch.
+it again, after a crash or by mistake, replaces what it said before, even if it is now
+empty. An attempt is numbered and recorded once its sums are stored, and totals read only
+the last recorded attempt of each batch.
 
 Counts of null texts are 0. Null sources and languages are groups of their own;
 repeated change rows count as often as they are given.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-import time
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,9 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from parley.sources.pages import file_status
+
 #: How byte-level vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
+ATTEMPT = "batch string, number long, attempt string"
+SUMS = "attempt string, source string, lang string, tokenizer string, documents long, tokens long"
 
 
 def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
@@ -54,15 +59,23 @@ def commit_changes(changes: DataFrame, folder: str, batch: str) -> None:
     sums = changes.groupBy(*KEYS).agg(
         F.sum(present("new_tokens") - present("old_tokens")).alias("documents"), F.sum(tokens).cast("long").alias("tokens")
     )
-    attempt = F.lit(time.time_ns())
-    sums.select(F.lit(batch).alias("batch"), attempt.alias("attempt"), *sums.columns).write.mode("append").parquet(folder)
+    attempts = _attempts(changes.sparkSession, folder)
+    number = (attempts.where(F.col("batch") == batch).agg(F.max("number")).first()[0] or 0) + 1
+    attempt = uuid.uuid4().hex
+    sums.select(F.lit(attempt).alias("attempt"), *sums.columns).write.mode("append").parquet(f"{folder}/sums")
+    recorded = changes.sparkSession.createDataFrame([(batch, number, attempt)], ATTEMPT)
+    recorded.write.mode("append").parquet(f"{folder}/attempts")
+
+
+def _attempts(spark: SparkSession, folder: str) -> DataFrame:
+    known = file_status(spark, f"{folder}/attempts")
+    return spark.read.schema(ATTEMPT).parquet(f"{folder}/attempts") if known else spark.createDataFrame([], ATTEMPT)
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens of each source, language and tokenizer version over all batches."""
-    batches = spark.read.parquet(folder)
-    last = batches.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return batches.join(last, ["batch", "attempt"]).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+    last = _attempts(spark, folder).groupBy("batch").agg(F.max(F.struct("number", "attempt")).alias("last")).select("last.attempt")
+    return spark.read.schema(SUMS).parquet(f"{folder}/sums").join(last, "attempt").groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
 def inserts(docs: DataFrame, vocabulary: str) -> DataFrame:
