@@ -13,7 +13,8 @@ compared with every document.
 
 An item or document that is null or has no word matches nothing. Repeated items
 and repeated documents each give their own matches, equal distances go to the
-leftmost place, and extra columns pass through.
+leftmost place, and extra columns pass through. Items of few words stand in many innocent
+texts: they are reported with their number of words, but don't drop a document.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ from parley.session import materialize, new_scratch_dir
 
 WORDS = re.compile(r"\w+")
 MATCHES_TYPE = ArrayType(
-    StructType().add("item_id", LongType()).add("distance", IntegerType()).add("start", IntegerType()).add("end", IntegerType())
+    StructType().add("item_id", LongType()).add("distance", IntegerType()).add("start", IntegerType()).add("end", IntegerType()).add("words", IntegerType())
 )
+#: Fewest words of an item that drops the documents that hold it.
+LEAST_WORDS = 8
 
 
 def plain(text: str | None) -> str:
@@ -125,7 +128,13 @@ class ItemFinder:
             at += len(match) + 1
         word = lambda place: min(max(0, bisect_right(starts, place) - 1), len(spans) - 1)
         return [
-            {"item_id": self.items[n][0], "distance": d, "start": spans[word(s + 1)][0], "end": spans[word(e - 2)][1]}
+            {
+                "item_id": self.items[n][0],
+                "distance": d,
+                "start": spans[word(s + 1)][0],
+                "end": spans[word(e - 2)][1],
+                "words": self.items[n][1].count(" ") - 1,
+            }
             for n, (d, s, e) in sorted(best.items())
         ]
 
@@ -176,13 +185,13 @@ def find_items(
     return docs.withColumn("_text", digest).join(by_text, "_text", "left").withColumn("matches", matches).drop("_text", "_found")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; all others stay as they are."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without those that hold a benchmark item of ``least_words`` or more; all others stay as they are."""
     whole = docs.select("text", F.struct("*").alias("doc"))
-    return find_items(whole, items, error_rate).where(F.size("matches") == 0).select("doc.*")
+    return find_items(whole, items, error_rate).where(~F.exists("matches", lambda match: match.words >= least_words)).select("doc.*")
 
 
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row for each document and the item it holds: edits between them and place in the text."""
+    """One row for each document and the item it holds: edits between them, place in the text, words of the item."""
     found = find_items(docs.select("doc_id", "text"), items)
     return found.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
