@@ -75,15 +75,26 @@ RULES: dict[str, Callable[[], Column]] = {
 }
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Callable[[], Column]], sample_rows: int = 2000) -> list[str]:
-    """The names of ``rules`` by falling rejections per second, measured on at most ``sample_rows`` documents."""
-    sample = docs.limit(sample_rows).persist()
-    sample.count()
+def order_rules(docs: DataFrame, rules: dict[str, Callable[[], Column]], sample_rows: int = 2000, repeats: int = 50) -> list[str]:
+    """The names of ``rules`` by falling rejections per second, measured on a random sample of about ``sample_rows`` documents.
+
+    Each document is judged ``repeats`` times, and the time of the same job without a
+    rule is taken off, so that starting a job doesn't count.
+    """
+    sample = measured(docs.select("text").sample(min(1.0, sample_rows / max(1, docs.count())), 0)).persist()
+    repeated = sample.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def judged(rule: Column) -> tuple[int, float]:
+        began = time.perf_counter()
+        rejected = repeated.select(F.count_if(rule)).first()[0]
+        return rejected, time.perf_counter() - began
+
+    judged(F.length("text") < 0)
+    _, idle = judged(F.length("text") < 0)
     gain = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.select(F.count_if(rule())).first()[0]
-        gain[name] = rejected / (time.perf_counter() - began)
+        rejected, seconds = judged(rule())
+        gain[name] = rejected / max(seconds - idle, 0.001)
     sample.unpersist()
     return sorted(rules, key=lambda name: -gain[name])
 
@@ -100,7 +111,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Per document its counts, whether it is too short or repeats itself, and whether it is kept."""
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = measured(docs.select("doc_id", "text")).withColumn("base_failed", base_failed)
-    order = order_rules(measured(docs.select("text").limit(2000)), RULES)
+    order = order_rules(docs, RULES)
     return counted.select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),

@@ -205,6 +205,77 @@ def test_token_batches_add_up_and_may_be_committed_again(spark, tmp_path):
     assert got == {("a", "en"): (1, 12), (None, None): (1, 0)}
 
 
+def test_token_totals_equal_a_recount_after_any_changes(spark, tmp_path):
+    rng = random.Random(9)
+    folder, held, batches = str(tmp_path / "rollup"), {}, []
+    schema = "source string, lang string, tokenizer string, old_tokens long, new_tokens long"
+    for _ in range(4):
+        changes = []
+        for doc in range(30):
+            old, new = held.get(doc), rng.choice([None, rng.randint(0, 99)])
+            if old is not None or new is not None:
+                changes.append(("ab"[doc % 2], rng.choice(["en"]), "v1", old, new))
+                held[doc] = new
+        batches.append(changes)
+    for number, changes in enumerate(batches):
+        token_rollup.commit_changes(spark.createDataFrame(changes, schema), folder, f"day {number}")
+    # A batch that was committed by mistake is committed again without rows.
+    token_rollup.commit_changes(spark.createDataFrame(batches[0], schema), folder, "mistake")
+    token_rollup.commit_changes(spark.createDataFrame([], schema), folder, "mistake")
+    got = {r.source: (r.documents, r.tokens) for r in token_rollup.token_totals(spark, folder).collect()}
+    left = lambda source: [n for doc, n in held.items() if n is not None and "ab"[doc % 2] == source]
+    assert got == {source: (len(left(source)), sum(left(source))) for source in "ab"}
+
+
+def _least_edits(pattern, text):
+    """Edits between a pattern and the part of a text that is nearest to it."""
+    row = [0] * (len(text) + 1)
+    for i, char in enumerate(pattern, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j - 1] + (char != other), above[j] + 1, row[j - 1] + 1))
+    return min(row)
+
+
+def test_items_are_found_wherever_few_edits_lead_to_them(spark):
+    rng = random.Random(10)
+    prose = lambda n: " ".join("".join(rng.choices("abcde", k=rng.randint(2, 6))) for _ in range(n))
+    items = [(i, prose(12)) for i in range(6)]
+    texts = []
+    for number in range(60):
+        chars = list(items[number % 6][1])
+        for _ in range(number % 7):
+            chars[rng.randrange(len(chars))] = rng.choice(["", "a", "x", "bc"])
+        texts.append((number, f"{prose(8)} {''.join(chars)} {prose(8)}"))
+    found = decontaminate.find_items(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    got = {(r.doc_id, match.item_id): match.distance for r in found.collect() for match in r.matches}
+    want = {}
+    for doc, text in texts:
+        for item, words in items:
+            pattern = decontaminate.plain(words)
+            edits = _least_edits(pattern, decontaminate.plain(text))
+            if edits <= int(len(pattern) * 0.05):
+                want[doc, item] = edits
+    assert got == want and len(want) > 20
+
+
+def test_short_items_are_reported_but_drop_nothing(spark):
+    docs = spark.createDataFrame([(i, f"yes they said {i}") for i in range(5)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes")], "item_id long, text string")
+    assert [r.words for r in decontaminate.contamination_report(docs, items).collect()] == [1] * 5
+    assert decontaminate.drop_contaminated(docs, items).count() == 5
+    assert decontaminate.drop_contaminated(docs, items, least_words=1).count() == 0
+
+
+def test_rules_are_ordered_by_what_they_reject_in_their_time(spark):
+    docs = spark.createDataFrame([(f"text {i} " * 50,) for i in range(300)], "text string")
+    slow = lambda: F.length(F.regexp_replace(F.repeat("text", 20), "[a-z]+[0-9]", "")) > 0
+    rules = {"rejects nothing": lambda: F.col("n_words") < 0, "slow": slow, "quick": lambda: F.col("n_words") > 1}
+    assert quality_rules.order_rules(docs, rules) == ["quick", "slow", "rejects nothing"]
+
+
 def test_token_counts_follow_the_vocabulary(spark, tmp_path):
     import base64
 
