@@ -333,6 +333,12 @@ def member_retention(spark: SparkSession, base: str) -> DataFrame:
     return reports.member_retention(_messages(Landed(spark, base)))
 
 
+def off_hours_messages(spark: SparkSession, base: str, first_hour: int = 9, last_hour: int = 18) -> DataFrame:
+    """How much each member writes at night and on weekends, by the clock of their own time zone."""
+    w = Landed(spark, base)
+    return reports.off_hours_messages(_messages(w), w.members, first_hour, last_hour)
+
+
 def channel_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` words that set each channel apart."""
     return keywords.channel_keywords(_messages(Landed(spark, base)), k)
@@ -414,6 +420,15 @@ def refetch_windows(spark: SparkSession, base: str) -> DataFrame:
     return coverage.refetch_windows(w.history_pages, w.channels, w.run_log)
 
 
+def vanished_messages(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Messages probably deleted at the source, stored as a table that reports can leave out; the messages stay."""
+    w = Landed(spark, base)
+    wh = Warehouse(spark, warehouse) if warehouse else _warehouse(spark, "vanished")
+    found = coverage.vanished_messages(w.messages, w.history_pages, w.run_log)
+    wh.replace("vanished_message", found)
+    return wh.read("vanished_message", found.schema)
+
+
 def incremental_drift(spark: SparkSession, base: str, now: Decimal | None = None) -> DataFrame:
     """Messages that incremental runs missed, or hold with another text or fewer reactions than a full reload."""
     w = Landed(spark, base)

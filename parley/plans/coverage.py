@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.functions.epoch import seconds_to_timestamp
+from parley.functions.epoch import is_readable_ts, seconds_to_timestamp, ts_value
 from parley.operators.entities import UNKNOWN
+from parley.operators.messages import MESSAGE_KEY
 from parley.plans.landed_sql import with_landed
 from parley.sources.pages import succeeded
 
@@ -63,6 +64,37 @@ def refetch_windows(history_pages: DataFrame, channels: DataFrame, run_log: Data
     return stretches.select("channel_id", reached.alias("oldest"), F.col("from").alias("latest")).where("oldest < latest")
 
 
+def vanished_messages(occurrences: DataFrame, history_pages: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Stored messages that a later complete fetch of their time no longer returned: probably deleted at the source.
+
+    ``occurrences`` holds each message with the run that last returned it. The complete
+    fetches of a channel travel to its messages as one array, with an entry per run, so that no
+    message is repeated for the runs it is compared with.
+    """
+    fetches = complete_fetches(history_pages).join(starting_marks(history_pages, run_log), "fetched_at")
+    fetches = fetches.groupBy("channel_id").agg(F.collect_list(F.struct("fetched_at", "mark")).alias("fetches"))
+    seen = occurrences.where(is_readable_ts("ts")).select(*MESSAGE_KEY, F.col("fetched_at").alias("last_fetched_at"), ts_value("ts").alias("_v"))
+    covers = lambda f: (f.fetched_at > F.col("last_fetched_at")) & (f.mark < F.col("_v")) & (F.col("_v") <= f.fetched_at)
+    missed = F.array_min(F.transform(F.filter("fetches", covers), lambda f: f.fetched_at)).alias("missed_at")
+    return seen.join(fetches, "channel_id").select(*MESSAGE_KEY, "last_fetched_at", missed).where("missed_at is not null")
+
+
+VANISHED_MESSAGES_SQL = with_landed(r"""
+, fetches AS (SELECT channel_id, fetched_at,
+                     bool_and(ok) AND NOT bool_or(coalesce(has_more, true)) FILTER (WHERE page = last) AS complete
+              FROM (SELECT *, max(page) OVER (PARTITION BY channel_id, fetched_at) AS last FROM history_pages) GROUP BY ALL),
+cov AS (SELECT channel_id, fetched_at AS hi, coalesce((SELECT arg_max(mark, run_id) FROM run_log
+                                                       WHERE created_at < make_timestamp(fetched_at * 1000000)), 0) AS lo
+        FROM fetches WHERE complete),
+seen AS (SELECT channel_id, member_id, ts, max(fetched_at) AS last_fetched_at FROM kept
+         WHERE regexp_full_match(ts, '[0-9]+(\.[0-9]{1,6})?') GROUP BY ALL)
+SELECT s.channel_id, member_id, ts, last_fetched_at, min(hi) AS missed_at
+FROM seen s JOIN cov c ON c.channel_id = s.channel_id AND hi > last_fetched_at
+     AND lo < TRY_CAST(ts AS DECIMAL(20,6)) AND TRY_CAST(ts AS DECIMAL(20,6)) <= hi
+GROUP BY ALL
+""")
+
+
 # Reference SQL (DuckDB): every border between covered stretches starts a piece, pieces
 # inside a stretch go, and neighbouring pieces are joined again.
 REFETCH_WINDOWS_SQL = with_landed(r"""

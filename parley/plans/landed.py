@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parley.operators import entities
 from parley.operators.flatten import message_items
@@ -17,15 +18,20 @@ from parley.sources.pages import read_pages, read_run_log, usable
 
 
 class Landed:
-    """Landed response pages below ``base`` plus the warehouse tables a full load derives from them."""
+    """Landed response pages below ``base`` plus the warehouse tables a full load derives from them.
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+    With ``before``, only pages of fetch runs that started earlier are seen.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", before: int | None = None):
         self.spark = spark
         self.base = base
         self.fmt = fmt
+        self.before = before
 
     def pages(self, table: str) -> DataFrame:
-        return read_pages(self.spark, self.base, table, self.fmt)
+        pages = read_pages(self.spark, self.base, table, self.fmt)
+        return pages if self.before is None else pages.where(F.col("fetched_at") < self.before)
 
     @cached_property
     def user_pages(self) -> DataFrame:

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.functions import calendar as cal
-from parley.functions.epoch import date_key_to_date, seconds_to_date
+from parley.functions.epoch import date_key_to_date, epoch_to_timestamp, seconds_to_date
 from parley.operators.entities import UNKNOWN
 from parley.plans.dimensions import HOLIDAY_CASE_SQL
 from parley.plans.landed_sql import with_landed
@@ -138,6 +138,27 @@ def member_engagement(
     )
 
 
+def _zone_names(spark: SparkSession) -> list[str]:
+    """Names of the IANA time zone database, as Java knows them; three of them it only holds as short names."""
+    known = spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
+    return sorted({name for name in known if not name.startswith("SystemV/")} | {"EST", "HST", "MST"})
+
+
+def off_hours_messages(messages: DataFrame, members: DataFrame, first_hour: int = 9, last_hour: int = 18) -> DataFrame:
+    """Messages of each listed member and local month, and those written at night or on weekends by their own clock.
+
+    Times are wall-clock values converted from UTC, so the session's time zone plays no part.
+    An unknown time zone counts as UTC.
+    """
+    zone = F.when(F.col("time_zone").isin(_zone_names(messages.sparkSession)), F.col("time_zone")).otherwise("UTC")
+    listed = members.filter(F.col("id") != UNKNOWN).select(F.col("id").alias("member_id"), zone.alias("_zone"))
+    written = messages.filter(F.col("date_key").isNotNull()).select("member_id", epoch_to_timestamp("ts").alias("_utc"))
+    local = written.join(listed, "member_id").withColumn("_local", F.convert_timezone(F.lit("UTC"), F.col("_zone"), F.col("_utc")))
+    off = F.dayofweek("_local").isin(1, 7) | (F.hour("_local") < first_hour) | (F.hour("_local") >= last_hour)
+    month = (F.year("_local") * 100 + F.month("_local")).alias("month")
+    return local.groupBy("member_id", month).agg(F.count(F.lit(1)).alias("messages"), F.count_if(off).alias("off_hours"))
+
+
 def member_retention(messages: DataFrame) -> DataFrame:
     """Of the members who first posted in a month, how many posted again so many months later.
 
@@ -493,6 +514,16 @@ SELECT m.id AS member_id,
 FROM members m WHERE m.id <> 'Unknown'
 """)
 
+# Times by the clock of each member's zone, from 9:00 to 18:00 on weekdays being office hours.
+OFF_HOURS_MESSAGES_SQL = with_landed(r"""
+, l AS (SELECT member_id, timezone(CASE WHEN time_zone IN (SELECT name FROM pg_timezone_names()) THEN time_zone ELSE 'UTC' END,
+                                   timezone('UTC', make_timestamp(secs * 1000000))) AS t
+        FROM msg JOIN members ON members.id = msg.member_id WHERE date_key IS NOT NULL AND members.id <> 'Unknown')
+SELECT member_id, CAST(strftime(t, '%Y%m') AS INTEGER) AS month, count(*) AS messages,
+       count(*) FILTER (WHERE dayofweek(t) IN (0, 6) OR hour(t) < 9 OR hour(t) >= 18) AS off_hours
+FROM l GROUP BY ALL
+""")
+
 MEMBER_RETENTION_SQL = with_landed(r"""
 , posted AS (SELECT DISTINCT member_id, date_trunc('month', make_timestamp(secs * 1000000)) AS m
              FROM msg WHERE member_id IS NOT NULL AND date_key IS NOT NULL),

@@ -40,6 +40,23 @@ def upsert_entity(wh: Warehouse, name: str, source: DataFrame, schema, placehold
     wh.replace(name, entities.add_unknown_row(latest, placeholder))
 
 
+def publish_snapshot(wh: Warehouse, landed: Landed, members: DataFrame | None = None) -> None:
+    """Replace the tables that are rebuilt from the newest lists together: readers find all old ones or all new ones.
+
+    A load that breaks off changes nothing for readers; running it again completes it.
+    Stars are kept for ``members``, by default those that the landed lists name.
+    """
+    wh.replace_all(
+        {
+            "channel_member": landed.channel_members,
+            "user_group": landed.user_groups,
+            "group_member": landed.group_members,
+            "group_channel": landed.group_channels,
+            "star": landed.stars if members is None else entities.stars_table(landed.star_pages, members),
+        }
+    )
+
+
 def register_views(wh: Warehouse) -> dict[str, DataFrame]:
     """Reporting views over the stored tables, registered as temporary views by name."""
     spark = wh.spark
@@ -87,11 +104,7 @@ def build(wh: Warehouse, landed: Landed, init: bool, full: bool, now: Decimal) -
     upsert_entity(
         wh, "channel", landed.channels, CHANNEL, entities.placeholder_row(spark, CHANNEL, created=0)
     )
-    wh.replace("channel_member", landed.channel_members)
-    wh.replace("user_group", landed.user_groups)
-    wh.replace("group_member", landed.group_members)
-    wh.replace("group_channel", landed.group_channels)
-    wh.replace("star", entities.stars_table(landed.star_pages, wh.read("member", MEMBER)))
+    publish_snapshot(wh, landed, wh.read("member", MEMBER))
     channels = loads.stored_channel_ids(landed.channel_pages)
     if full:
         loads.reprocess(wh, landed.history_pages, channels, now)

@@ -71,6 +71,8 @@ CASES = {
     "incremental_drift": (jobs.incremental_drift, drift.INCREMENTAL_DRIFT_SQL),
     "channel_keywords": (jobs.channel_keywords, keywords.CHANNEL_KEYWORDS_SQL),
     "thread_depth": (jobs.thread_depth, threads.THREAD_DEPTH_SQL),
+    "vanished_messages": (jobs.vanished_messages, coverage.VANISHED_MESSAGES_SQL),
+    "off_hours_messages": (jobs.off_hours_messages, reports.OFF_HOURS_MESSAGES_SQL),
     "member_retention": (jobs.member_retention, reports.MEMBER_RETENTION_SQL),
     "dim_time": (jobs.dim_time, dimensions.DIM_TIME_SQL),
     "dim_time_compat": (jobs.dim_time_compat, dimensions.DIM_TIME_COMPAT_SQL),

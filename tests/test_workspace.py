@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from builders import channel, channel_page, frame, history_page, member, star_page, user_page
 from conftest import data_dir
 from parley import jobs
+from parley.functions.epoch import ts_date_key
 from parley.operators import keywords, threads
-from parley.plans import coverage, drift, erasure, influence, loads, publishing
+from parley.plans import coverage, drift, erasure, influence, loads, publishing, reports
 from parley.plans.landed import Landed
 from parley.sinks.tables import Warehouse
 from parley.sources.pages import ENDPOINTS, distinct_pages
@@ -191,3 +192,30 @@ def test_published_views_have_the_report_s_headings_and_text(spark):
     assert {r.IsBot for r in spark.table("DimMember").collect()} == {"True", "False", "Unknown"}
     empty = publishing.profile("Empty", spark.table("FactChannelMember").limit(0)).collect()
     assert [tuple(r)[3:] for r in empty] == [(0, 0, 0, None, None)] * 3
+
+
+def test_messages_that_a_later_fetch_no_longer_returns(spark):
+    item = lambda ts, user="U1": ("message", ts, user, "text", None)
+    pages = [
+        history_page("A", 100, [item("10.5"), item("20"), item("30", None), item("500"), item("junk")]),
+        history_page("A", 200, [item("20")]), history_page("A", 300, [], ok=False), history_page("A", 400, []),
+        history_page("B", 100, [item("10.5")]), history_page("B", 200, [], has_more=True),
+    ]
+    # Run 200 asks again for all after 15, run 400 for all after 5.
+    log = [(1, Decimal("101"), _at(150)), (2, Decimal("15"), _at(160)), (3, Decimal("5"), _at(350))]
+    w = Landed(spark, "")
+    w.history_pages = frame(spark, "history_pages", pages + pages[1:2])
+    got = coverage.vanished_messages(w.messages, w.history_pages, spark.createDataFrame(log, LOG)).collect()
+    assert {tuple(r) for r in got} == {("A", "U1", "10.5", 100, 400), ("A", "U1", "20", 200, 400), ("A", None, "30", 100, 200)}
+
+
+def test_office_hours_follow_each_member_s_clock(spark):
+    utc = lambda *parts: f"{int(dt.datetime(*parts, tzinfo=dt.timezone.utc).timestamp())}.900000"
+    people = [("ny", "America/New_York"), ("none", None), ("odd", "Middle/Earth"), ("est", "EST"), ("Unknown", "UTC")]
+    # 18:00 and 17:59:59 in New York before and after the clocks change on 10 March 2024, and 9:00 on a Sunday.
+    stamps = [("ny", utc(2024, 3, 8, 23)), ("ny", utc(2024, 3, 8, 22, 59, 59)), ("ny", utc(2024, 3, 11, 22)), ("ny", utc(2024, 3, 11, 21, 59, 59)),
+              ("ny", utc(2024, 3, 10, 13)), ("ny", utc(2024, 4, 1, 2)), ("none", utc(2024, 3, 8, 9)), ("odd", utc(2024, 3, 8, 8, 59)),
+              ("est", utc(2024, 7, 1, 14)), ("Unknown", utc(2024, 3, 8, 9)), ("stranger", utc(2024, 3, 8, 9)), ("ny", "junk")]
+    messages = spark.createDataFrame(stamps, "member_id string, ts string").withColumn("date_key", ts_date_key("ts"))
+    got = reports.off_hours_messages(messages, spark.createDataFrame(people, "id string, time_zone string")).collect()
+    assert {tuple(r) for r in got} == {("ny", 202403, 6, 4), ("none", 202403, 1, 0), ("odd", 202403, 1, 1), ("est", 202407, 1, 0)}
