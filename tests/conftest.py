@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from contextlib import contextmanager
 
 import duckdb
 import pytest
@@ -39,13 +40,20 @@ def sample_dir() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sample_dir):
+@contextmanager
+def landed_views(folder: str):
+    """A DuckDB connection with a view of each landed table."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in LANDED_TABLES:
-        con.execute(
-            f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sample_dir, table)}.parquet')"
-        )
-    yield con
-    con.close()
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, table)}.parquet')")
+    try:
+        yield con
+    finally:
+        con.close()
+
+
+@pytest.fixture(scope="session")
+def duck(sample_dir):
+    with landed_views(sample_dir) as con:
+        yield con

@@ -6,6 +6,7 @@ from parley import jobs
 from parley.operators import conform, entities, history, keywords, messages, sequence, threads
 from parley.plans import coverage, dimensions, drift, erasure, loads, reports, views
 from parley.sources import audit, pages
+from parley.streaming import loads as streaming
 
 CASES = {
     "channel_daily_activity": (jobs.channel_daily_activity, reports.CHANNEL_DAILY_ACTIVITY_SQL),
@@ -81,5 +82,7 @@ CASES = {
     "fiscal_periods": (jobs.fiscal_periods, dimensions.FISCAL_PERIODS_SQL),
     "stream_messages": (jobs.stream_messages, messages.MESSAGE_TABLE_SQL),
     "stream_reactions": (jobs.stream_reactions, messages.REACTION_TABLE_SQL),
+    "stream_page_errors": (jobs.stream_page_errors, streaming.STREAM_PAGE_ERRORS_SQL),
+    "stream_channel_daily_counts": (jobs.stream_channel_daily_counts, streaming.STREAM_CHANNEL_DAILY_COUNTS_SQL),
     "stream_member_upserts": (jobs.stream_member_upserts, entities.LOAD_MEMBERS_SQL),
 }

@@ -7,10 +7,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, landed_views
 from parley import jobs
 from parley.plans import approx, loads
 from parley.plans.landed import Landed
+from reference_cases import CASES
+from rows import assert_same_rows
 
 
 def test_daily_active_members_within_bounds(spark, sample_dir):
@@ -98,15 +100,25 @@ ODD_JOBS = [
     "conform_members", "conform_channels", "conform_messages", "message_edits", "member_changes",
     "channel_membership_changes", "late_messages", "first_reply_latency", "conversation_sessions",
     "holiday_activity", "page_errors", "distinct_ids", "top_reactions_per_channel",
-    "monthly_reaction_trends", "channel_participation",
+    "monthly_reaction_trends", "channel_participation", "refetch_windows", "incremental_drift",
+    "channel_keywords", "thread_depth", "member_retention", "vanished_messages", "off_hours_messages",
 ]
 
 
+@pytest.fixture(scope="module")
+def odd_duck():
+    with landed_views(data_dir("odd")) as con:
+        yield con
+
+
 @pytest.mark.parametrize("name", ODD_JOBS)
-def test_jobs_run_on_odd_rows(spark, name):
+def test_jobs_on_odd_rows(spark, odd_duck, name):
     df = getattr(jobs, name)(spark, data_dir("odd"))
     rows = df.collect()
-    assert rows is not None
+    if name in CASES:
+        assert_same_rows(map(tuple, rows), odd_duck.execute(CASES[name][1]).fetchall(), df.columns)
+    else:
+        assert rows
     if name in ("load_members", "load_channels"):
         ids = [r["id"] for r in rows]
         assert len(ids) == len(set(ids)) and ids.count("Unknown") == 1

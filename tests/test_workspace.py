@@ -219,3 +219,18 @@ def test_office_hours_follow_each_member_s_clock(spark):
     messages = spark.createDataFrame(stamps, "member_id string, ts string").withColumn("date_key", ts_date_key("ts"))
     got = reports.off_hours_messages(messages, spark.createDataFrame(people, "id string, time_zone string")).collect()
     assert {tuple(r) for r in got} == {("ny", 202403, 6, 4), ("none", 202403, 1, 0), ("odd", 202403, 1, 1), ("est", 202407, 1, 0)}
+
+
+def test_messages_with_all_their_dimensions(spark, tmp_path):
+    stamps = [("message", "1720051201.5", "U1", "fireworks", None), ("message", "junk", "U9", None, None)]
+    _land(spark, str(tmp_path), {
+        "user_pages": [user_page(100, [member("U1", "ann")])], "channel_pages": [channel_page(100, [channel("C1", "general")])],
+        "history_pages": [history_page("C1", 100, stamps), history_page("C2", 100, stamps[:1])],
+    })
+    rows = {(r.source_channel_id, r.ts): tuple(r)[3:] for r in jobs.message_star(spark, str(tmp_path)).collect()}
+    day = (20240704, dt.date(2024, 7, 4), "Thursday", "July", 2024, "FY 23/24", "Independence Day", "00", "AM")
+    assert rows == {
+        ("C1", "1720051201.5"): ("ann", "general", *day),
+        ("C2", "1720051201.5"): ("ann", "Unknown", *day),
+        ("C1", "junk"): ("Unknown", "general", *[None] * 9),
+    }
