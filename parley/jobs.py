@@ -16,7 +16,7 @@ from decimal import Decimal
 
 from parley.operators import conform, entities, history, keywords, sequence, threads
 from parley.operators import messages as msg
-from parley.plans import approx, coverage, drift, erasure, influence, loads, publishing, reports, views
+from parley.plans import approx, coverage, drift, erasure, influence, loads, publishing, reports, suggestions, transcripts, views
 from parley.plans import warehouse as warehouse_plan
 from parley.plans import dimensions as dims
 from parley.plans.landed import Landed
@@ -317,6 +317,12 @@ def channel_participation(spark: SparkSession, base: str) -> DataFrame:
     return reports.channel_participation(w.channels, w.channel_members, _messages(w))
 
 
+def channel_suggestions(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The ``k`` channels each member might join, by what people from the member's channels have joined."""
+    w = Landed(spark, base)
+    return suggestions.channel_suggestions(w.channel_members, w.channels, k)
+
+
 def mention_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Mentions between members in stored message texts, with mutual and listed flags."""
     w = Landed(spark, base)
@@ -686,9 +692,24 @@ def stream_page_errors(spark: SparkSession, base: str) -> DataFrame:
     ).parquet(sink)
 
 
+def stream_unanswered_mentions(spark: SparkSession, base: str, hours: int = 24, warehouse: str | None = None) -> DataFrame:
+    """Mentions that no message of the mentioned member followed in the channel within ``hours``."""
+    wh = Warehouse(spark, warehouse) if warehouse else _warehouse(spark, "stream-mentions")
+    streaming.stream_mentions(spark, base, wh, streaming.checkpoint_of(wh.root, "mentions"), hours).awaitTermination()
+    return streaming.due_alerts(wh)
+
+
 # The whole job.
 
 
+def export_transcripts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the history as text, one transcript per channel and day, to a new ``folder``; returns them as a table."""
+    w = Landed(spark, base)
+    days = materialize(transcripts.transcripts(_fact(w), w.members, w.channels))
+    transcripts.write_transcripts(days, folder or new_scratch_dir(spark, "transcripts"))
+    return days
+
+
 def forget_deleted_members(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Erase members marked deleted from every stored table; returns the messages that are left.
 

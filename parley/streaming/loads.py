@@ -15,13 +15,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parley import schemas
-from parley.functions.epoch import ts_date_key
+from parley.functions.epoch import epoch_seconds, seconds_to_date_key, ts_date_key
 from parley.operators import entities
 from parley.operators import messages as msg
 from parley.operators.flatten import member_elements, message_items
+from parley.operators.mentions import unanswered_mentions
 from parley.plans.landed_sql import with_landed
 from parley.sinks.tables import Warehouse
 from parley.sources.pages import file_status, json_path, matches, read_json_lines, succeeded, table_path, usable, with_failed_lines
@@ -112,11 +114,13 @@ def refresh_daily_counts(wh: Warehouse, pages: DataFrame) -> None:
     keys = [r[0] for r in touched.collect()]
     if not keys:
         return
-    messages = wh.read("message")
+    wh.overwrite_partitions("daily_count", channel_daily_counts(_on_days(wh.read("message"), keys)), "date_key")
+
+
+def _on_days(rows: DataFrame, keys: list[int | None]) -> DataFrame:
+    """``rows`` of the day partitions named by ``keys``, None being the partition without a day."""
     cond = F.col("date_key").isin([k for k in keys if k is not None])
-    if any(k is None for k in keys):
-        cond = cond | F.col("date_key").isNull()
-    wh.overwrite_partitions("daily_count", channel_daily_counts(messages.filter(cond)), "date_key")
+    return rows.filter(cond | F.col("date_key").isNull() if None in keys else cond)
 
 
 def channel_daily_counts(messages: DataFrame) -> DataFrame:
@@ -126,6 +130,69 @@ def channel_daily_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+# Mentions without an answer.
+
+ALERTS = "channel_id string, member_id string, ts string, mentioned_id string, due_at decimal(20,6), date_key int"
+
+
+def refresh_alerts(wh: Warehouse, pages: DataFrame, hours: int) -> None:
+    """Judge the mentions again whose answer, or whose own text, may have come with the batch.
+
+    These are on the days of its messages and as many days before as a wait spans. Each
+    day judged also gets one row without a channel, so that a day whose last alert is withdrawn
+    is rewritten like any other.
+    """
+    spanned = -(-hours // 24)
+    touched = message_items(usable(pages)).select(epoch_seconds("ts").alias("secs")).select((F.col("secs") - F.pmod("secs", F.lit(86400))).alias("day"))
+    around = touched.distinct().select("day", F.explode(F.sequence(F.lit(-spanned), F.lit(spanned))).alias("offset"))
+    key = seconds_to_date_key(F.try_add("day", F.col("offset") * 86400))
+    days = around.groupBy(key.alias("date_key")).agg(F.min("offset").alias("offset")).collect()
+    if not days:
+        return
+    judged = [d.date_key for d in days if d.offset <= 0]
+    messages = wh.read("message")
+    alerts = unanswered_mentions(_on_days(messages, judged), _on_days(messages, [d.date_key for d in days]), hours)
+    looked_at = wh.spark.createDataFrame([(None, None, None, None, None, key) for key in judged], ALERTS)
+    wh.overwrite_partitions("mention_alert", alerts.withColumn("date_key", ts_date_key("ts")).unionByName(looked_at), "date_key")
+
+
+def advance_clock(wh: Warehouse, pages: DataFrame) -> None:
+    """Keep the start of the newest fetch among all usable pages seen."""
+    seen = wh.read("alert_clock", T.StructType([T.StructField("fetched_at", T.LongType())]))
+    newest = seen.unionByName(usable(pages).select("fetched_at")).agg(F.max("fetched_at").alias("fetched_at"))
+    wh.replace("alert_clock", newest)
+
+
+def stream_mentions(
+    spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, hours: int = 24, files_per_batch: int | None = FILES_PER_BATCH
+) -> StreamingQuery:
+    """Start the stream that watches mentions for an answer within ``hours``, until caught up.
+
+    A batch that is repeated after a crash finds the same days and judges them again, so no
+    alert is lost or doubled.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        pages = batch.persist()
+        try:
+            wh.upsert_messages(msg.latest_occurrences(message_items(usable(pages))))
+            refresh_alerts(wh, pages, hours)
+            advance_clock(wh, pages)
+        finally:
+            pages.unpersist()
+
+    stream = page_stream(spark, folder, "history_pages", files_per_batch).writeStream.foreachBatch(sink)
+    return stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def due_alerts(wh: Warehouse) -> DataFrame:
+    """Mentions that are still unanswered and whose time was up when the newest fetch started."""
+    schema = wh.spark.createDataFrame([], ALERTS).schema
+    clock = wh.read("alert_clock", T.StructType([T.StructField("fetched_at", T.LongType())])).first()
+    alerts = wh.read("mention_alert", schema).where(F.col("channel_id").isNotNull()).drop("date_key")
+    return alerts.where(F.col("due_at") <= F.lit(clock.fetched_at if clock else None))
+
+
 # Members.
 
 STORED_MEMBER_COLUMNS = entities.MEMBER_COLUMNS + msg.ORDER_COLUMNS
@@ -154,8 +221,6 @@ def _member_sink(wh: Warehouse):
 
 
 def _member_state_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-
     return T.StructType(
         schemas.MEMBER.fields
         + [
@@ -223,3 +288,12 @@ FROM history_pages WHERE ok IS NOT TRUE
 STREAM_CHANNEL_DAILY_COUNTS_SQL = with_landed(r"""
 SELECT channel_id, date_key, count(*) AS messages, count(DISTINCT member_id) AS members FROM msg GROUP BY ALL
 """)
+
+STREAM_UNANSWERED_MENTIONS_SQL = with_landed(r"""
+, timed AS (SELECT channel_id, member_id, ts, text, CAST(ts AS DECIMAL(20, 6)) AS t FROM msg WHERE secs IS NOT NULL),
+mentions AS (SELECT DISTINCT channel_id, member_id, ts, t, CAST(t + 86400 AS DECIMAL(20, 6)) AS due_at,
+                    unnest(regexp_extract_all(text, '<@([^<>|]+)(?:\|[^<>]*)?>', 1)) AS mentioned_id FROM timed)
+SELECT channel_id, member_id, ts, mentioned_id, due_at FROM mentions m
+WHERE mentioned_id IS DISTINCT FROM member_id AND due_at <= (SELECT max(fetched_at) FROM history_pages WHERE ok)
+  AND NOT EXISTS (SELECT 1 FROM timed a WHERE a.channel_id = m.channel_id AND a.member_id = m.mentioned_id AND a.t > m.t AND a.t <= m.due_at)
+""")

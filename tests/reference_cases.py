@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from parley import jobs
 from parley.operators import conform, entities, history, keywords, messages, sequence, threads
-from parley.plans import coverage, dimensions, drift, erasure, loads, reports, views
+from parley.plans import coverage, dimensions, drift, erasure, loads, reports, suggestions, transcripts, views
 from parley.sources import audit, pages
 from parley.streaming import loads as streaming
 
@@ -75,6 +75,9 @@ CASES = {
     "vanished_messages": (jobs.vanished_messages, coverage.VANISHED_MESSAGES_SQL),
     "off_hours_messages": (jobs.off_hours_messages, reports.OFF_HOURS_MESSAGES_SQL),
     "member_retention": (jobs.member_retention, reports.MEMBER_RETENTION_SQL),
+    "channel_suggestions": (jobs.channel_suggestions, suggestions.CHANNEL_SUGGESTIONS_SQL),
+    "export_transcripts": (jobs.export_transcripts, transcripts.EXPORT_TRANSCRIPTS_SQL),
+    "stream_unanswered_mentions": (jobs.stream_unanswered_mentions, streaming.STREAM_UNANSWERED_MENTIONS_SQL),
     "dim_time": (jobs.dim_time, dimensions.DIM_TIME_SQL),
     "dim_time_compat": (jobs.dim_time_compat, dimensions.DIM_TIME_COMPAT_SQL),
     "holidays": (jobs.holidays, dimensions.HOLIDAYS_SQL),

@@ -102,6 +102,7 @@ ODD_JOBS = [
     "holiday_activity", "page_errors", "distinct_ids", "top_reactions_per_channel",
     "monthly_reaction_trends", "channel_participation", "refetch_windows", "incremental_drift",
     "channel_keywords", "thread_depth", "member_retention", "vanished_messages", "off_hours_messages",
+    "channel_suggestions", "export_transcripts", "stream_unanswered_mentions",
 ]
 
 
