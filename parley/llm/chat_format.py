@@ -2,10 +2,11 @@
 
 A log holds events: ``message`` begins a message at a turn, ``delta`` appends to
 it, ``edit`` replaces its text, ``regenerate`` empties it for new deltas and
-``delete`` takes it back. Logs are partitioned by conversation and sorted by turn
-and sequence; each task then folds events into messages in one pass, holding a
+``delete`` takes it back. Logs are partitioned by conversation and turn and sorted by
+sequence; each task then folds events into messages in one pass, holding a
 single message at a time, and renders each as a piece of the conversation. The
-pieces in order are the conversation, so no conversation must fit in memory.
+pieces in order are the conversation, so no conversation must fit in memory, and a
+long one is folded and rendered by many tasks.
 
 A piece marks the turn, names its role and ends with a mark. Control strings
 inside roles and texts, of this template and of other common ones, get a
@@ -97,8 +98,8 @@ def format_conversations(events: DataFrame, loss_role: str = "assistant") -> Dat
     """The rendered pieces of every conversation: conv_id, turn, role, piece, loss_start, loss_end.
 
     ``events`` has conv_id, turn, seq, kind, role and text. The loss mask covers the
-    texts of ``loss_role``: code points of the piece, null for other roles. Pieces
-    are numbered by ``part``; joined in this order they are the conversation.
+    texts of ``loss_role``: code points of the piece, null for other roles. Pieces of
+    one turn are numbered by ``part``; joined by turn and part they are the conversation.
     """
     schema = pa.schema(
         [("conv_id", pa.int64()), ("part", pa.int64()), ("turn", pa.int64()), ("role", pa.string())]
@@ -107,10 +108,10 @@ def format_conversations(events: DataFrame, loss_role: str = "assistant") -> Dat
 
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces() -> Iterator[dict]:
-            conversation, part = object(), 0
+            place, part = None, 0
             for message in fold(_rows(batches)):
-                part = part + 1 if message["conv_id"] == conversation else 0
-                conversation = message["conv_id"]
+                here = (message["conv_id"], message["turn"])
+                place, part = here, part + 1 if here == place else 0
                 piece, start, end = render(message["role"], message["text"])
                 mask = (start, end) if message["role"] == loss_role else (None, None)
                 yield message | {"part": part, "piece": piece, "loss_start": mask[0], "loss_end": mask[1]}
@@ -118,7 +119,7 @@ def format_conversations(events: DataFrame, loss_role: str = "assistant") -> Dat
         yield from _batched(pieces(), schema)
 
     log = events.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "seq", "kind", "role", "text")
-    ordered = log.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "seq", "kind", "role", "text")
+    ordered = log.repartition("conv_id", "turn").sortWithinPartitions("conv_id", "turn", "seq", "kind", "role", "text")
     return ordered.mapInArrow(rendered, f"conv_id long, part long, {PIECE_COLUMNS}")
 
 
@@ -158,7 +159,7 @@ def read_back(pieces: DataFrame) -> DataFrame:
 
         yield from _batched(conversations(), schema)
 
-    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "part")
     return ordered.mapInArrow(
         summed, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

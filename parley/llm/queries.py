@@ -71,11 +71,13 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.filter_urls(pages, listed).drop("url")
 
 
-def token_totals(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, committed to a new rollup as one batch."""
+def token_totals(batches: dict[str, DataFrame], vocabulary: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer after committing named batches of changes to a new rollup."""
+    spark = next(iter(batches.values())).sparkSession
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     rollup = new_scratch_dir(spark, "token-rollup")
-    token_rollup.commit_changes(token_rollup.inserts(_table(spark, folder, "documents"), vocabulary), rollup, "documents")
+    for name, changes in batches.items():
+        token_rollup.commit_changes(token_rollup.counted(changes, vocabulary), rollup, name)
     return token_rollup.token_totals(spark, rollup)
 
 

@@ -78,13 +78,22 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SUMS).parquet(f"{folder}/sums").join(last, "attempt").groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
-def inserts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """All documents as changes that insert their token counts; the version is the vocabulary file's name."""
+def counted(changes: DataFrame, vocabulary: str) -> DataFrame:
+    """Changes of documents as changes of their token counts, for ``commit_changes``.
+
+    ``changes`` has two versions of each changed document, ``old`` and ``new``, as structs of source,
+    lang and text; a null struct means that there is no such version. The old version's count is
+    taken from its own source and language, so a document may move. The tokenizer's version
+    is the vocabulary file's name.
+    """
     version = os.path.basename(vocabulary).split(".")[0]
-    return docs.select(
+    side = lambda name: F.struct(F.col(name).alias("document"), F.lit(name == "new").alias("added"))
+    documents = changes.select(F.inline(F.array(side("old"), side("new")))).where(F.col("document").isNotNull())
+    tokens = documents.select("document.*", "added").withColumn("tokens", token_count(changes.sparkSession, F.col("text"), vocabulary))
+    return tokens.select(
         "source",
         "lang",
         F.lit(version).alias("tokenizer"),
-        F.lit(None).cast("long").alias("old_tokens"),
-        token_count(docs.sparkSession, F.col("text"), vocabulary).alias("new_tokens"),
+        F.when(~F.col("added"), F.col("tokens")).alias("old_tokens"),
+        F.when(F.col("added"), F.col("tokens")).alias("new_tokens"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -227,6 +228,30 @@ def test_token_totals_equal_a_recount_after_any_changes(spark, tmp_path):
     assert got == {source: (len(left(source)), sum(left(source))) for source in "ab"}
 
 
+def test_versions_of_documents_become_changes_of_counts(spark, tmp_path):
+    vocabulary = tmp_path / "bytes.tiktoken"
+    vocabulary.write_text("".join(f"{base64.b64encode(bytes([i])).decode()} {i}\n" for i in range(256)))
+    kind = "struct<source:string,lang:string,text:string>"
+    changes = [(None, ("a", "en", "four")), (("a", "en", "four"), ("b", None, "é")), (("b", "de", None), None), (None, (None, None, ""))] * 2
+    got = token_rollup.counted(spark.createDataFrame(changes, f"old {kind}, new {kind}"), str(vocabulary)).collect()
+    want = [("a", "en", None, 4), ("a", "en", 4, None), ("b", None, None, 2), ("b", "de", 0, None), (None, None, None, 0)] * 2
+    assert Counter((r.source, r.lang, r.old_tokens, r.new_tokens) for r in got) == Counter(want) and {r.tokenizer for r in got} == {"bytes"}
+
+
+def test_a_conversation_is_rendered_in_order_by_many_tasks(spark):
+    rng = random.Random(12)
+    rows = [(conv, turn, rng.choice(["user", "assistant"]), f"{turn} " * rng.randint(0, 3)) for conv in (1, 2) for turn in range(300) for _ in range(1 + turn % 2)]
+    shuffled = spark.createDataFrame(rng.sample(rows, len(rows)), "conv_id long, turn long, role string, text string").repartition(7)
+    pieces = chat_format.format_conversations(chat_format.as_events(shuffled))
+    got = {r.conv_id: r for r in chat_format.read_back(pieces).collect()}
+    for conv in (1, 2):
+        turns = sorted(row[1:] for row in rows if row[0] == conv)
+        said = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        learned = "".join(text for _, role, text in turns if role == "assistant")
+        assert (got[conv].n_turns, got[conv].turns_sha256) == (450, hashlib.sha256(said.encode()).hexdigest())
+        assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
 def _least_edits(pattern, text):
     """Edits between a pattern and the part of a text that is nearest to it."""
     row = [0] * (len(text) + 1)
