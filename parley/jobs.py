@@ -617,8 +617,12 @@ def reprocess_messages(
 
 
 def load_reactions(spark: SparkSession, base: str, now: Decimal | None = None) -> DataFrame:
-    """The reaction table a full reload writes."""
-    return _reprocessed(spark, base, now).read("reaction").select(*msg.REACTION_COLUMNS)
+    """The reaction table a full reload writes, without loading the messages."""
+    w = Landed(spark, base)
+    wh = _warehouse(spark, "reactions")
+    items = loads.reload_items(w.history_pages, loads.stored_channel_ids(w.channel_pages), now if now is not None else _default_now(w))
+    wh.replace("reaction", msg.reactions_of(items), "date_key")
+    return wh.read("reaction").select(*msg.REACTION_COLUMNS)
 
 
 def replay_runs(spark: SparkSession, base: str) -> DataFrame:

@@ -109,9 +109,9 @@ def channel_membership_changes(channel_pages: DataFrame) -> DataFrame:
 def late_messages(items: DataFrame, history_pages: DataFrame) -> DataFrame:
     """Messages first seen in a later fetch than one that could have returned them.
 
-    Each channel's usable fetch runs become one sorted array (its length is the
-    number of fetch runs), joined to the messages by channel; the missed runs
-    are counted inside the array without expanding rows.
+    A message is late if the run before the one that brought it already started after
+    it was written, so one comparison settles all messages in time. Only for late ones the
+    missed runs are counted, inside an array of the channel's runs, without expanding rows.
     """
     first_seen = (
         items.filter(epoch_seconds("ts").isNotNull())
@@ -119,11 +119,10 @@ def late_messages(items: DataFrame, history_pages: DataFrame) -> DataFrame:
         .agg(F.min("fetched_at").alias("first_fetched_at"))
         .withColumn("_secs", epoch_seconds("ts"))
     )
-    runs = (
-        usable(history_pages)
-        .groupBy("channel_id")
-        .agg(F.array_sort(F.collect_set("fetched_at")).alias("_runs"))
-    )
+    fetches = usable(history_pages).select("channel_id", F.col("fetched_at").alias("first_fetched_at")).distinct()
+    previous = F.lag("first_fetched_at").over(Window.partitionBy("channel_id").orderBy("first_fetched_at"))
+    late = first_seen.join(fetches.withColumn("_previous", previous), ["channel_id", "first_fetched_at"]).filter(F.col("_previous") >= F.col("_secs"))
+    runs = fetches.groupBy("channel_id").agg(F.collect_list("first_fetched_at").alias("_runs"))
     missed = F.size(
         F.filter(
             "_runs",
@@ -131,9 +130,8 @@ def late_messages(items: DataFrame, history_pages: DataFrame) -> DataFrame:
         )
     )
     return (
-        first_seen.join(runs, "channel_id", "left")
-        .withColumn("missed_fetches", F.coalesce(missed, F.lit(0)).cast("bigint"))
-        .filter(F.col("missed_fetches") > 0)
+        late.join(runs, "channel_id")
+        .withColumn("missed_fetches", missed.cast("bigint"))
         .select(
             *MESSAGE_KEY,
             "first_fetched_at",

@@ -141,6 +141,12 @@ def load_run(
     return upserted.select(*msg.MESSAGE_COLUMNS)
 
 
+def reload_items(history_pages: DataFrame, channels: DataFrame, now: Decimal) -> DataFrame:
+    """The message items that a full reload up to ``now`` keeps."""
+    start, end = (F.lit(Decimal(mark)).cast("decimal(20,6)") for mark in (0, now))
+    return kept_run_items(history_pages, channels).filter(in_window(F.col("ts"), start, end))
+
+
 def reprocess(
     wh: Warehouse,
     history_pages: DataFrame,
@@ -155,10 +161,7 @@ def reprocess(
     is not valid UTF-8, or longer than ``max_chars`` when given, is replaced.
     A log that holds just this mark stays as it is, so a repeated reload changes nothing.
     """
-    hi = F.lit(Decimal(now)).cast("decimal(20,6)")
-    items = kept_run_items(history_pages, channels).filter(
-        in_window(F.col("ts"), F.lit(0).cast("decimal(20,6)"), hi)
-    )
+    items = reload_items(history_pages, channels, now)
     stored = msg.latest_occurrences(items)
     repaired, report = msg.repair_text(stored, max_chars or 2**31 - 1)
     wh.replace("message", repaired, "date_key")

@@ -17,6 +17,7 @@ from parley.functions.epoch import date_key_to_date, epoch_to_timestamp, seconds
 from parley.operators.entities import UNKNOWN
 from parley.plans.dimensions import HOLIDAY_CASE_SQL
 from parley.plans.landed_sql import with_landed
+from parley.plans.suggestions import channel_sets, sizes_of_sets
 
 
 def _month_of(date_key: Column) -> Column:
@@ -343,15 +344,23 @@ def starred_message_authors(stars: DataFrame) -> DataFrame:
 def user_group_reach(
     groups: DataFrame, group_members: DataFrame, group_channels: DataFrame, memberships: DataFrame
 ) -> DataFrame:
-    """Per user group: members, linked channels, and distinct members those channels reach."""
+    """Per user group: members, linked channels, and distinct members those channels reach.
+
+    Members who are in the same linked channels are counted once for all groups, so a large channel's
+    members are not repeated for each group that links it.
+    """
     ids = groups.filter(F.col("id").isNotNull()).select(F.col("id").alias("group_id")).distinct()
     gm = group_members.groupBy("group_id").agg(F.countDistinct("member_id").alias("members"))
     links = group_channels.select("group_id", "channel_id").distinct()
     gc = links.groupBy("group_id").agg(F.count(F.lit(1)).alias("channels"))
+    linked = memberships.join(links.select("channel_id"), "channel_id", "left_semi")
     reach = (
-        links.join(memberships.select("channel_id", "member_id").distinct(), "channel_id")
+        sizes_of_sets(channel_sets(linked))
+        .join(links, "channel_id")
+        .select("group_id", "set_id", "members")
+        .distinct()
         .groupBy("group_id")
-        .agg(F.countDistinct("member_id").alias("channel_members"))
+        .agg(F.sum("members").alias("channel_members"))
     )
     out = ids.join(gm, "group_id", "left").join(gc, "group_id", "left").join(reach, "group_id", "left")
     return out.select(

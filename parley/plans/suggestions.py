@@ -9,6 +9,19 @@ from parley.plans.landed_sql import with_landed
 from parley.session import materialize
 
 
+def channel_sets(memberships: DataFrame) -> DataFrame:
+    """Each member's channels as a set that is named by its content: member_id, channels and set_id."""
+    known = memberships.where(F.col("member_id").isNotNull() & F.col("channel_id").isNotNull()).select("member_id", "channel_id").distinct()
+    sets = known.groupBy("member_id").agg(F.sort_array(F.collect_list("channel_id")).alias("channels"))
+    return sets.withColumn("set_id", F.sha2(F.to_json("channels"), 256))
+
+
+def sizes_of_sets(sets: DataFrame) -> DataFrame:
+    """The different sets among ``channel_sets``, a row for each channel, with the number of members that have the set."""
+    counted = sets.groupBy("set_id").agg(F.first("channels").alias("channels"), F.count(F.lit(1)).alias("members"))
+    return counted.select("set_id", "members", F.explode("channels").alias("channel_id"))
+
+
 def channel_suggestions(memberships: DataFrame, channels: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best open channels for each member, among those the member is not in.
 
@@ -19,17 +32,8 @@ def channel_suggestions(memberships: DataFrame, channels: DataFrame, k: int = 5)
     joined costs no more than the different sets it is part of. Likeness is summed as a
     decimal, so that equal scores stay equal in whatever order rows arrive.
     """
-    known = memberships.where(F.col("member_id").isNotNull() & F.col("channel_id").isNotNull()).distinct()
-    joined = materialize(
-        known.groupBy("member_id")
-        .agg(F.sort_array(F.collect_list("channel_id")).alias("channels"))
-        .withColumn("set_id", F.sha2(F.to_json("channels"), 256))
-    )
-    sets = materialize(
-        joined.groupBy("set_id")
-        .agg(F.first("channels").alias("channels"), F.count(F.lit(1)).alias("members"))
-        .select("set_id", "members", F.explode("channels").alias("channel_id"))
-    )
+    joined = materialize(channel_sets(memberships))
+    sets = materialize(sizes_of_sets(joined))
     is_open = ~(F.coalesce("is_archived", F.lit(False)) | F.coalesce("is_deleted", F.lit(False)))
     candidates = sets.join(channels.where(is_open).select(F.col("id").alias("channel_id")), "channel_id", "left_semi")
     sizes = sets.groupBy("channel_id").agg(F.sum("members").alias("size"))
