@@ -4,22 +4,24 @@ A window partitioned by channel alone would put a whole busy channel into
 one task. Both scans here cut each channel's timeline into time buckets:
 rows are windowed per (channel, bucket), and what crosses a bucket edge is
 carried by a summary table with one row per (channel, bucket). Buckets are
-an hour by default; an hour of a channel holding more than ``bucket_rows``
+an hour by default, a day for replies; one of a channel holding more than ``bucket_rows``
 rows is cut into equal time slices so that each holds about that many, so a
-burst in one channel and hour is spread over many tasks too. Results do not
+burst in one channel is spread over many tasks too. Results do not
 depend on the bucket widths: a bucket only has to be ordered in time within
 its channel and to keep equal timestamps together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.epoch import is_readable_ts, ts_value
 from parley.plans.landed_sql import with_landed
 
 BUCKET_SECONDS = 3600
+# Replies are sought day by day, so that the summaries stay few beside the messages.
+REPLY_BUCKET_SECONDS = 86400
 # Rows a bucket should hold at most before its hour is cut into time slices.
 BUCKET_ROWS = 1_000_000
 # Slices an hour can be cut into (2**20: each at least 3.4 ms of a 3600 s hour).
@@ -105,18 +107,8 @@ def conversation_sessions(
     ).drop("_session")
 
 
-def _reply_member(point: Column, author: Column) -> Column:
-    """The least member other than ``author`` at a point: its least member, or its second least."""
-    return F.when(point.getField("m1") != author, point.getField("m1")).otherwise(point.getField("m2"))
-
-
-def _qualifies(point: Column, author: Column) -> Column:
-    """A point holds someone other than ``author`` unless ``author`` is its only member."""
-    return point.isNotNull() & ~F.coalesce(point.getField("sole") == author, F.lit(False))
-
-
 def first_reply_latency(
-    messages: DataFrame, bucket_seconds: int = BUCKET_SECONDS, bucket_rows: int = BUCKET_ROWS
+    messages: DataFrame, bucket_seconds: int = REPLY_BUCKET_SECONDS, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
     """For each message, the next message in its channel by someone else, and the delay to it.
 
@@ -124,105 +116,56 @@ def first_reply_latency(
     different member; ties at that value go to the least member id. A delay that
     its type cannot hold is NULL.
 
-    Distinct timestamp values of a channel are points with their least (m1)
-    and second least (m2) member and, when only one member wrote there, that
-    ``sole`` member. A message's reply point is the next point, unless its
-    sole member is the author; then it is the next point whose sole member
-    differs (the start of the next run of equal soles). Inside a bucket both
-    come from windows; past the bucket edge they come from the bucket
-    summaries, skipping whole buckets written by the author alone.
+    A bucket is sorted once, by time and member from its end, and all windows follow that order. The reply is
+    the first row at the next ts value or, if the author wrote that one too, the next row
+    where the member changes. Past the bucket edge both come from the bucket summaries,
+    skipping whole buckets written by the author alone.
     """
     rows = _timeline(messages.filter(F.col("member_id").isNotNull()), bucket_seconds, bucket_rows)
-    authors = rows.select("channel_id", "b", "v", "member_id").distinct()
-    firsts = authors.groupBy("channel_id", "b", "v").agg(
-        F.min("member_id").alias("m1"), F.count(F.lit(1)).alias("k")
-    )
-    seconds = (
-        authors.join(firsts.select("channel_id", "b", "v", "m1"), ["channel_id", "b", "v"])
-        .filter(F.col("member_id") > F.col("m1"))
-        .groupBy("channel_id", "b", "v")
-        .agg(F.min("member_id").alias("m2"))
-    )
-    points = firsts.join(seconds, ["channel_id", "b", "v"], "left").withColumn(
-        "sole", F.when(F.col("k") == 1, F.col("m1"))
-    )
-    pt = F.struct("v", "m1", "m2", "sole")
-    in_bucket = Window.partitionBy("channel_id", "b").orderBy("v")
-    prev_sole = F.lag("sole").over(in_bucket)
-    points = points.withColumn(
-        "_change",
-        F.lag("v").over(in_bucket).isNull()
-        | F.col("sole").isNull()
-        | prev_sole.isNull()
-        | (F.col("sole") != prev_sole),
-    )
-    # "Every later point" as "every earlier point in descending order": Spark
-    # extends a frame that starts unbounded-preceding row by row, while a frame
-    # that ends unbounded-following is recomputed for every row.
-    later = Window.partitionBy("channel_id", "b").orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, -1)
-    points = points.withColumn("_nc", F.min(F.when(F.col("_change"), pt)).over(later))
-    points = points.select(
-        "channel_id",
-        "b",
-        "v",
-        pt.alias("_self"),
-        F.lead(pt).over(in_bucket).alias("_next"),
-        F.lead("_nc").over(in_bucket).alias("_next_nc"),
-        F.lag("v").over(in_bucket).isNull().alias("_first"),
-        "_nc",
-    )
-
-    # One row per (channel, bucket): its first point and the first change after it.
+    backwards = Window.partitionBy("channel_id", "b").orderBy(F.desc("v"), F.desc("member_id"), F.desc("ts"))
+    row = F.struct("v", "member_id")
+    before = F.lead("member_id").over(backwards)
+    marked = rows.withColumn("_start", F.when(before.isNull() | (before != F.col("member_id")), row))
+    marked = marked.withColumn("_change", F.min("_start").over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
+    later = F.lag(F.struct("v", "member_id", "_change")).over(backwards)
+    marked = marked.withColumn("_later", F.when(F.lag("v").over(backwards) != F.col("v"), later))
+    marked = marked.withColumn("_next", F.min("_later").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    # One row per (channel, bucket): its first row, the first change after it, and its member if there is no other.
     per_channel = Window.partitionBy("channel_id").orderBy("b")
-    summary = points.filter("_first").select(
-        "channel_id",
-        "b",
-        F.col("_self").alias("f"),
-        F.col("_nc").alias("c"),
-        F.when(F.col("_nc").isNull(), F.col("_self.sole")).alias("u"),
+    summary = marked.withColumn("_first", before.isNull()).where("_first").select(
+        "channel_id", "b", F.struct(row.alias("f"), F.col("_change").alias("c")).alias("t"),
+        F.when(F.col("_change").isNull(), F.col("member_id")).alias("u"),
     )
     prev_u = F.lag("u").over(per_channel)
-    summary = summary.withColumn(
-        "_schange", F.col("u").isNull() | prev_u.isNull() | (F.col("u") != prev_u)
-    )
-    target = F.struct("f", "c")
-    summary = summary.withColumn(
-        "_after_run",
-        F.min(F.when(F.col("_schange"), F.struct("b", target.alias("t")))).over(
-            Window.partitionBy("channel_id").orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
+    summary = summary.withColumn("_schange", F.col("u").isNull() | prev_u.isNull() | (F.col("u") != prev_u))
+    # "Every later bucket" as "every earlier one in descending order": Spark extends a frame that starts
+    # unbounded-preceding row by row, while one that ends unbounded-following is recomputed for every row.
+    following = Window.partitionBy("channel_id").orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_after", F.min(F.when(F.col("_schange"), F.struct("b", "t"))).over(following))
     summary = summary.select(
-        "channel_id",
-        "b",
-        F.lead(F.struct(target.alias("t"), "u", F.col("_after_run.t").alias("after"))).over(per_channel).alias("_b1"),
+        "channel_id", "b", F.lead(F.struct("t", "u", F.col("_after.t").alias("after"))).over(per_channel).alias("_b1")
     )
 
-    a = F.col("member_id")
-    msgs = rows.join(points.select("channel_id", "b", "v", "_next", "_next_nc"), ["channel_id", "b", "v"]).join(
-        summary, ["channel_id", "b"]
-    )
-    b1 = F.col("_b1")
-    across = F.when(
-        F.coalesce(b1.getField("u") == a, F.lit(False)), b1.getField("after")
-    ).otherwise(b1.getField("t"))
-    across_point = F.when(
-        _qualifies(across.getField("f"), a), across.getField("f")
-    ).otherwise(across.getField("c"))
-    nxt, nxt_nc = F.col("_next"), F.col("_next_nc")
+    author, b1, following_row = F.col("member_id"), F.col("_b1"), F.col("_next")
+    across = F.when(F.coalesce(b1.getField("u") == author, F.lit(False)), b1.getField("after")).otherwise(b1.getField("t"))
+    first = across.getField("f")
     reply = (
-        F.when(_qualifies(nxt, a), nxt)
-        .when(nxt.isNotNull() & nxt_nc.isNotNull(), nxt_nc)
-        .otherwise(across_point)
+        F.when(following_row.getField("member_id") != author, F.struct(following_row.getField("v").alias("v"), following_row.getField("member_id").alias("member_id")))
+        .when(following_row.getField("_change").isNotNull(), following_row.getField("_change"))
+        .when(first.getField("member_id") != author, first)
+        .otherwise(across.getField("c"))
     )
     return (
-        msgs.withColumn("_reply", reply)
+        marked.select("channel_id", "b", "v", "member_id", "ts", "_next")
+        .join(summary, ["channel_id", "b"])
+        .withColumn("_reply", reply)
         .filter(F.col("_reply").isNotNull())
         .select(
             "channel_id",
             "member_id",
             "ts",
-            _reply_member(F.col("_reply"), a).alias("reply_member_id"),
+            F.col("_reply.member_id").alias("reply_member_id"),
             (F.col("_reply.v") - F.col("v")).try_cast("decimal(20,6)").alias("reply_seconds"),
         )
     )

@@ -44,3 +44,8 @@ def assert_same_rows(actual, expected, columns=None):
             f"rows differ (columns {columns}): {sum(a.values())} vs {sum(e.values())} expected;"
             f" missing {missing}; unexpected {extra}"
         )
+
+
+def plan_text(df) -> str:
+    """The physical plan of a result, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

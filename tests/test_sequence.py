@@ -9,7 +9,7 @@ import pytest
 from conftest import data_dir
 from parley.operators import sequence
 from parley.plans.landed import Landed
-from rows import assert_same_rows, spark_rows
+from rows import assert_same_rows, plan_text, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +44,10 @@ def test_every_readable_timestamp_counts(spark):
         replies = {r.ts: (r.reply_member_id, r.reply_seconds) for r in sequence.first_reply_latency(rows, bucket_rows=bucket_rows).collect()}
         assert [replies[ts][0] for ts in stamps[:-1]] == [f"U{i}" for i in range(1, 7)] and stamps[-1] not in replies
         assert replies[stamps[0]][1] == Decimal("1.5") and replies[stamps[4]][1] is None and replies[stamps[5]][1] == 5
+
+
+def test_replies_join_messages_with_summaries_only(spark):
+    rows = spark.createDataFrame([("C1", "U1", "10"), ("C1", "U2", "10"), ("C1", "U1", "11")], "channel_id string, member_id string, ts string")
+    replies = sequence.first_reply_latency(rows)
+    assert plan_text(replies).count("SortMergeJoin") + plan_text(replies).count("BroadcastHashJoin") <= 4
+    assert {(r.member_id, r.ts, r.reply_member_id) for r in replies.collect()} == {("U2", "10", "U1")}
