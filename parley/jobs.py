@@ -516,7 +516,7 @@ def upsert_messages(spark: SparkSession, base: str, split_at: int | None = None)
     items = w.message_items()
     wh = _warehouse(spark, "upsert-messages")
     wh.replace("message", msg.latest_occurrences(items.filter(F.col("fetched_at") < split_at)), "date_key")
-    wh.upsert_messages(msg.latest_occurrences(items.filter(F.col("fetched_at") >= split_at)))
+    wh.upsert_messages(msg.stored_rows(items.filter(F.col("fetched_at") >= split_at)))
     return wh.read("message").select(*msg.MESSAGE_COLUMNS)
 
 
@@ -527,7 +527,7 @@ def upsert_reactions(spark: SparkSession, base: str, split_at: int | None = None
     items = w.message_items(with_reactions=True)
     wh = _warehouse(spark, "upsert-reactions")
     wh.replace("reaction", msg.reactions_of(items.filter(F.col("fetched_at") < split_at)), "date_key")
-    wh.insert_reactions(msg.reactions_of(items.filter(F.col("fetched_at") >= split_at)))
+    wh.insert_reactions(msg.reaction_rows(items.filter(F.col("fetched_at") >= split_at)))
     return wh.read("reaction").select(*msg.REACTION_COLUMNS)
 
 

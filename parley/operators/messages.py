@@ -47,31 +47,38 @@ ORDER_COLUMNS = ["fetched_at", "page", "position"]
 STORED_MESSAGE_COLUMNS = MESSAGE_COLUMNS + ORDER_COLUMNS
 
 
-def latest_occurrences(rows: DataFrame) -> DataFrame:
+def latest_occurrences(rows: DataFrame, *within: str) -> DataFrame:
     """One row per message: its latest occurrence's text and coordinates.
 
     ``rows`` carry the message key, text and the occurrence coordinates; they
     may be raw items or stored rows. Keeping the coordinates in the stored
     table makes merges commutative and idempotent: merging batches in any
-    order, or one batch twice, gives the same table.
+    order, or one batch twice, gives the same table. Rows that are already dealt to
+    tasks by the columns ``within``, which follow from the key, are not moved again.
     """
     latest = F.max(F.struct(*ORDER_COLUMNS, "text"))
     return (
-        rows.groupBy(*MESSAGE_KEY)
+        rows.groupBy(*within, *MESSAGE_KEY)
         .agg(latest.alias("_l"))
         .select(
             *MESSAGE_KEY,
             F.col("_l.text").alias("text"),
-            ts_date_key("ts").alias("date_key"),
+            F.col("date_key") if "date_key" in within else ts_date_key("ts").alias("date_key"),
             *[F.col(f"_l.{c}").alias(c) for c in ORDER_COLUMNS],
         )
     )
 
 
-def merge_stored_messages(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert keeping, per message, the occurrence with the greatest (fetched_at, page, position)."""
-    cols = STORED_MESSAGE_COLUMNS
-    return latest_occurrences(target.select(*cols).unionByName(source.select(*cols)))
+def stored_rows(items: DataFrame) -> DataFrame:
+    """Message items with the columns of the stored table, a row for each occurrence."""
+    return items.withColumn("date_key", ts_date_key("ts")).select(*STORED_MESSAGE_COLUMNS)
+
+
+def reaction_rows(items: DataFrame) -> DataFrame:
+    """A (message, reaction name, reactor) row for each time that message items list one."""
+    per_reaction = items.select(*MESSAGE_KEY, F.explode("reactions").alias("r"))
+    listed = per_reaction.select(*MESSAGE_KEY, F.col("r.name").alias("name"), F.explode("r.users").alias("reactor_id"))
+    return listed.withColumn("date_key", ts_date_key("ts")).select(*REACTION_COLUMNS)
 
 
 def reactions_of(items: DataFrame) -> DataFrame:
@@ -79,22 +86,16 @@ def reactions_of(items: DataFrame) -> DataFrame:
 
     A reactor listed twice counts once; a reaction seen in any occurrence stays.
     """
-    per_reaction = items.select(*MESSAGE_KEY, F.explode("reactions").alias("r"))
-    return (
-        per_reaction.select(
-            *MESSAGE_KEY, F.col("r.name").alias("name"), F.explode("r.users").alias("reactor_id")
-        )
-        .dropDuplicates(REACTION_KEY)
-        .withColumn("date_key", ts_date_key("ts"))
-        .select(*REACTION_COLUMNS)
-    )
+    return reaction_rows(items).dropDuplicates(REACTION_KEY)
 
 
-def new_reactions(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Source reactions absent from the target: the rows an insert-if-absent merge adds."""
-    return source.join(
-        target, null_safe_on(source, target, REACTION_KEY + ["date_key"]), "left_anti"
-    ).select(*REACTION_COLUMNS)
+def new_reactions(rows: DataFrame, *within: str) -> DataFrame:
+    """Reactions none of whose ``rows`` is ``stored``, each once: those an insert-if-absent merge adds.
+
+    Rows that are already dealt to tasks by the columns ``within`` are not moved again.
+    """
+    keys = list(dict.fromkeys([*within, *REACTION_KEY, "date_key"]))
+    return rows.groupBy(*keys).agg(F.max("stored").alias("stored")).where(~F.col("stored")).select(*REACTION_COLUMNS)
 
 
 def unstorable_text(text: Column, max_chars: int) -> Column:

@@ -129,16 +129,15 @@ def load_run(
     """
     oldest = last_watermark(wh.run_log()).first()["mark"]
     items = run_items(history_pages, channels, fetched_at, oldest, now, lookback)
-    upserted = msg.latest_occurrences(items)
-    wh.upsert_messages(upserted)
-    wh.insert_reactions(msg.reactions_of(items))
+    wh.upsert_messages(msg.stored_rows(items))
+    wh.insert_reactions(msg.reaction_rows(items))
     if Decimal(now) <= oldest:
         log.info("run %s is loaded already: the mark stays at %s", fetched_at, oldest)
     elif run_is_complete(history_pages, fetched_at):
         wh.append_run_log(Decimal(now), created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     else:
         log.warning("run %s is incomplete: the mark stays at %s", fetched_at, oldest)
-    return upserted.select(*msg.MESSAGE_COLUMNS)
+    return msg.latest_occurrences(items).select(*msg.MESSAGE_COLUMNS)
 
 
 def reload_items(history_pages: DataFrame, channels: DataFrame, now: Decimal) -> DataFrame:

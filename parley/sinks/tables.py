@@ -15,6 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,9 @@ STORED_MESSAGE = T.StructType(
     ]
 )
 
+# Rows of one day that a task takes before the day is cut.
+DAY_ROWS = 500_000
+
 # Stored schema and partition column of each warehouse table.
 TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "message": (STORED_MESSAGE, "date_key"),
@@ -102,14 +107,15 @@ class Warehouse:
             return df
         return df.hint("rebalance", partition)
 
-    def write_aside(self, name: str, df: DataFrame, partition: str | None = None) -> str:
+    def write_aside(self, name: str, df: DataFrame, partition: str | None = None, dealt: bool = False) -> str:
         """Write new contents of a table to the folder that readers don't use, and return its name.
 
         ``df`` may read the table itself. Nothing changes for readers before ``switch``.
+        Rows that are ``dealt`` by partition already are not moved for the write.
         """
         turn = f"{name}.turn"
         folder = name if self._folders().get(name) == turn else turn
-        writer = self._clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = self._clustered(df, None if dealt else partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(os.path.join(self.root, folder))
@@ -140,67 +146,89 @@ class Warehouse:
         """Replace several tables together: readers find all of the old ones or all of the new ones."""
         self.switch({name: self.write_aside(name, df) for name, df in tables.items()})
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition: str) -> None:
+    def overwrite_partitions(self, name: str, df: DataFrame, partition: str, dealt: bool = False) -> None:
         """Rewrite exactly the partitions present in ``df``; other partitions stay.
 
         ``df`` may read the partitions it replaces: with dynamic partition
         overwrite Spark writes the new partitions to a staging folder and swaps
         them in only when the job commits, after every task has read its input.
+        Rows that are ``dealt`` by partition already are not moved for the write.
         """
         (
-            self._clustered(df, partition)
+            self._clustered(df, None if dealt else partition)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
             .parquet(self.path(name))
         )
 
-    def append(self, name: str, df: DataFrame, partition: str | None = None) -> None:
-        writer = self._clustered(df, partition).write.mode("append")
+    def append(self, name: str, df: DataFrame, partition: str | None = None, dealt: bool = False) -> None:
+        writer = self._clustered(df, None if dealt else partition).write.mode("append")
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(self.path(name))
 
     # Fact maintenance.
 
-    def _touched(self, batch: DataFrame) -> tuple[list[int], bool]:
-        """Day keys a batch touches (one per day, bounded by the calendar span) and whether NULL is among them."""
-        keys = [r[0] for r in batch.select("date_key").distinct().collect()]
-        return [k for k in keys if k is not None], any(k is None for k in keys)
+    def _days(self, rows: DataFrame) -> Counter[int | None]:
+        """Rows per day key: one entry per day, bounded by the calendar span, None for rows without a day."""
+        return Counter({r["date_key"]: r["count"] for r in rows.groupBy("date_key").count().collect()})
+
+    def _on_days(self, table: DataFrame, days: Iterable[int | None]) -> DataFrame:
+        cond = F.col("date_key").isin([day for day in days if day is not None])
+        return table.filter(cond | F.col("date_key").isNull() if None in days else cond)
 
-    def _partitions_of(self, table: DataFrame, keys: list[int], has_null: bool) -> DataFrame:
-        cond = F.col("date_key").isin(keys) if keys else F.lit(False)
-        if has_null:
-            cond = cond | F.col("date_key").isNull()
-        return table.filter(cond)
+    def _dealt(self, rows: DataFrame, days: Counter[int | None], day_rows: int = DAY_ROWS) -> DataFrame:
+        """``rows`` dealt so that a task has whole days, a day of more than ``day_rows`` rows cut by message into ``slice``.
+
+        All rows of a message share a task. So they can be merged by day, slice and key and then
+        written by day where they are: texts move once. There are as many tasks as the rows need.
+        """
+        large = {day: -(-n // day_rows) for day, n in days.items() if n > day_rows}
+        slices = F.lit(large.pop(None, 1))
+        if large:
+            known = F.map_from_arrays(F.lit(list(large)), F.lit(list(large.values())))
+            slices = F.when(F.col("date_key").isNull(), slices).otherwise(F.coalesce(F.try_element_at(known, "date_key"), F.lit(1)))
+        else:
+            slices = F.when(F.col("date_key").isNull(), slices).otherwise(F.lit(1))
+        sliced = rows.withColumn("slice", F.pmod(F.hash(*msg.MESSAGE_KEY), slices))
+        tasks = -(-days.total() // day_rows)
+        usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return sliced.repartition(*([tasks] if tasks > usual else []), "date_key", "slice")
 
     def upsert_messages(self, batch: DataFrame) -> None:
-        """Merge stored-message rows into the message table, rewriting only touched days."""
-        batch = batch.select(*msg.STORED_MESSAGE_COLUMNS).persist()
-        try:
-            keys, has_null = self._touched(batch)
-            if not keys and not has_null:
-                return
-            current = self._partitions_of(self.read("message"), keys, has_null)
-            self.overwrite_partitions("message", msg.merge_stored_messages(current, batch), "date_key")
-        finally:
-            batch.unpersist()
+        """Merge rows into the message table, rewriting only touched days.
+
+        ``batch`` has the stored columns and may hold several occurrences of a message. It is read twice.
+        """
+        batch = batch.select(*msg.STORED_MESSAGE_COLUMNS)
+        days = self._days(batch)
+        if not days:
+            return
+        rows = batch
+        if self.exists("message"):
+            current = self._on_days(self.read("message"), days).select(*msg.STORED_MESSAGE_COLUMNS)
+            days += self._days(current)
+            rows = current.unionByName(batch)
+        merged = msg.latest_occurrences(self._dealt(rows, days), "date_key", "slice")
+        self.overwrite_partitions("message", merged, "date_key", dealt=True)
 
     def insert_reactions(self, batch: DataFrame) -> None:
         """Append the batch's reactions that the reaction table lacks.
 
-        The appended files only appear when the job commits, so reading the
-        table for the anti join in the same job is safe.
+        ``batch`` may hold a reaction several times, and is read twice. The appended files only appear
+        when the job commits, so reading the table in the same job is safe.
         """
-        batch = batch.select(*msg.REACTION_COLUMNS).dropDuplicates(msg.REACTION_KEY).persist()
-        try:
-            keys, has_null = self._touched(batch)
-            if not keys and not has_null:
-                return
-            current = self._partitions_of(self.read("reaction"), keys, has_null)
-            self.append("reaction", msg.new_reactions(current, batch), "date_key")
-        finally:
-            batch.unpersist()
+        batch = batch.select(*msg.REACTION_COLUMNS)
+        days = self._days(batch)
+        if not days:
+            return
+        rows = batch.withColumn("stored", F.lit(False))
+        if self.exists("reaction"):
+            current = self._on_days(self.read("reaction"), days).select(*msg.REACTION_COLUMNS)
+            days += self._days(current)
+            rows = current.withColumn("stored", F.lit(True)).unionByName(rows)
+        self.append("reaction", msg.new_reactions(self._dealt(rows, days), "date_key", "slice"), "date_key", dealt=True)
 
     def report_failed_pages(self, failed: DataFrame, endpoint: str) -> None:
         """Keep the failed pages of one endpoint's newest load beside those of the other endpoints."""

@@ -60,8 +60,8 @@ def page_stream(
 def merge_history_batch(wh: Warehouse, pages: DataFrame) -> None:
     """Upsert the messages and insert the reactions of one batch of history pages."""
     items = message_items(usable(pages), with_reactions=True)
-    wh.upsert_messages(msg.latest_occurrences(items))
-    wh.insert_reactions(msg.reactions_of(items))
+    wh.upsert_messages(msg.stored_rows(items))
+    wh.insert_reactions(msg.reaction_rows(items))
 
 
 def quarantine_failed_pages(wh: Warehouse, pages: DataFrame) -> None:
@@ -175,7 +175,7 @@ def stream_mentions(
     def sink(batch: DataFrame, batch_id: int) -> None:
         pages = batch.persist()
         try:
-            wh.upsert_messages(msg.latest_occurrences(message_items(usable(pages))))
+            wh.upsert_messages(msg.stored_rows(message_items(usable(pages))))
             refresh_alerts(wh, pages, hours)
             advance_clock(wh, pages)
         finally:
