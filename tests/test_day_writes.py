@@ -7,6 +7,7 @@ import pytest
 from parley.operators import messages as msg
 from parley.sinks import tables
 from parley.sinks.tables import Warehouse
+from parley.streaming.loads import channel_daily_counts
 from rows import plan_text
 
 DAY = 86400
@@ -34,3 +35,11 @@ def test_messages_move_once_for_merge_and_write(spark, written):
         wh.upsert_messages(messages(spark, version))
     assert [plan.count("Exchange") for plan, _ in plans] == [1, 1, 1] and all(kwargs["dealt"] for _, kwargs in plans)
     assert sorted(r.text for r in wh.read("message").collect()) == [f"3 of {i}" for i in range(8)]
+
+
+def test_daily_counts_follow_days_that_are_cut(spark, written):
+    wh, _ = written
+    rows = messages(spark, 1).unionByName(messages(spark, 2))
+    merged = msg.latest_occurrences(wh._dealt(rows, wh._days(rows), day_rows=3), "date_key", "slice")
+    assert plan_text(merged).count("Exchange") == 1
+    assert sorted(map(tuple, channel_daily_counts(merged).collect())) == [("C1", 19700101, 4, 4), ("C1", 19700102, 4, 4)]
