@@ -37,6 +37,15 @@ def test_messages_move_once_for_merge_and_write(spark, written):
     assert sorted(r.text for r in wh.read("message").collect()) == [f"3 of {i}" for i in range(8)]
 
 
+def test_reactions_move_once_for_merge_and_write(spark, written):
+    wh, plans = written
+    rows = [("C1", None, "5", "smile", f"U{i % 3}", 19700101) for i in range(6)]
+    for count in (2, 6, 6):
+        wh.insert_reactions(spark.createDataFrame(rows[:count], tables.schemas.REACTION))
+    assert [plan.count("Exchange") for plan, _ in plans] == [1, 1, 1] and all(kwargs["dealt"] for _, kwargs in plans)
+    assert sorted(r.reactor_id for r in wh.read("reaction").collect()) == ["U0", "U1", "U2"]
+
+
 def test_daily_counts_follow_days_that_are_cut(spark, written):
     wh, _ = written
     rows = messages(spark, 1).unionByName(messages(spark, 2))
