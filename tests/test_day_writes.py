@@ -52,3 +52,9 @@ def test_daily_counts_follow_days_that_are_cut(spark, written):
     merged = msg.latest_occurrences(wh._dealt(rows, wh._days(rows), day_rows=3), "date_key", "slice")
     assert plan_text(merged).count("Exchange") == 1
     assert sorted(map(tuple, channel_daily_counts(merged).collect())) == [("C1", 19700101, 4, 4), ("C1", 19700102, 4, 4)]
+
+
+def test_tasks_grow_with_the_rows(spark, written):
+    wh, _ = written
+    rows = messages(spark, 1).unionByName(messages(spark, 2)).unionByName(messages(spark, 3))
+    assert wh._dealt(rows, wh._days(rows), day_rows=2).rdd.getNumPartitions() == 12
