@@ -709,7 +709,7 @@ def stream_unanswered_mentions(spark: SparkSession, base: str, hours: int = 24,
 def export_transcripts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Write the history as text, one transcript per channel and day, to a new ``folder``; returns them as a table."""
     w = Landed(spark, base)
-    days = materialize(transcripts.transcripts(_fact(w), w.members, w.channels))
+    days = materialize(transcripts.transcripts(w.message_items(), w.members, w.channels))
     transcripts.write_transcripts(days, folder or new_scratch_dir(spark, "transcripts"))
     return days
 

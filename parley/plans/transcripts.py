@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.functions.epoch import ts_value
+from parley.functions.epoch import ts_time_key, ts_value
 from parley.operators.entities import UNKNOWN
 from parley.operators.mentions import MENTION
+from parley.operators.messages import MESSAGE_COLUMNS, latest_occurrences, stored_rows
 from parley.plans.landed_sql import with_landed
 
+# Member names that every task can hold, so that texts are not moved to meet their author's name.
+HELD_NAMES = 200_000
+
 
 def _with_names(text: Column, names: Column) -> Column:
     """``text`` with '@' and the name in place of each mention whose id is a key of ``names``."""
@@ -23,43 +27,42 @@ def _with_names(text: Column, names: Column) -> Column:
     return F.array_join(F.transform(F.split(text, MENTION, -1), followed), "")
 
 
-def name_mentions(messages: DataFrame, members: DataFrame) -> DataFrame:
-    """``messages`` with the names of listed members in place of their mentions.
-
-    Only texts that mention someone are looked up, each once however often it is stored.
-    """
-    mentions_someone = F.coalesce(F.col("text").rlike(MENTION), F.lit(False))
-    texts = messages.where(mentions_someone).select("text").distinct()
-    ids = texts.select("text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(MENTION), F.lit(1)))).alias("id"))
+def mentioned_names(items: DataFrame, members: DataFrame) -> DataFrame:
+    """The names of listed members that the texts of a channel's day mention, by id, one row per channel and day."""
+    day = ["channel_id", "date_key"]
+    ids = items.select(*day, F.explode(F.regexp_extract_all("text", F.lit(MENTION), F.lit(1))).alias("id")).distinct()
     named = members.where(F.col("name").isNotNull()).select("id", "name")
-    names = ids.join(named, "id").groupBy("text").agg(F.map_from_entries(F.collect_list(F.struct("id", "name"))).alias("_names"))
-    return messages.join(names, "text", "left").withColumn(
-        "text", F.when(F.col("_names").isNull(), F.col("text")).otherwise(_with_names(F.col("text"), F.col("_names")))
-    ).drop("_names")
+    return ids.join(named, "id").groupBy(*day).agg(F.map_from_entries(F.collect_list(F.struct("id", "name"))).alias("_names"))
 
 
-def transcripts(fact: DataFrame, members: DataFrame, channels: DataFrame) -> DataFrame:
+def transcripts(items: DataFrame, members: DataFrame, channels: DataFrame) -> DataFrame:
     """One row per channel and day: the channel's name, the number of messages and the transcript.
 
-    Messages without a readable day are left out. Each hour is put in order and joined on its own,
-    and a day joins its hours, so that no task sorts more than an hour of a channel.
+    ``items`` are message items, each message's latest occurrence counts. Messages without a
+    readable day are left out. A day becomes one text in the end, so its messages are brought together
+    at once, and merged, named and joined there. Each hour is put in order on its own.
     An empty history gives no rows.
     """
-    author = members.select(F.col("id").alias("source_member_id"), F.col("name").alias("_author"))
-    dated = fact.where(F.col("date_key").isNotNull()).select("source_channel_id", "date_key", "time_key", "ts", "source_member_id", "text")
+    day = ["channel_id", "date_key"]
+    dated = stored_rows(items).where(F.col("date_key").isNotNull())
+    messages = latest_occurrences(dated.repartition(*day), "date_key").select(*MESSAGE_COLUMNS, ts_time_key("ts").alias("time_key"))
+    author = members.select(F.col("id").alias("member_id"), F.col("name").alias("_author"))
+    if author.limit(HELD_NAMES + 1).count() <= HELD_NAMES:
+        author = F.broadcast(author)
     minute = F.floor(F.col("time_key") / 60)
     clock = F.format_string("%02d:%02d", F.floor(minute / 60), F.pmod(minute, F.lit(60)))
-    entry = F.concat(clock, F.lit(" "), F.coalesce("_author", F.lit(UNKNOWN)), F.lit(": "), F.coalesce("text", F.lit("")))
-    entries = name_mentions(dated, members).join(author, "source_member_id", "left").select(
-        F.col("source_channel_id").alias("channel_id"),
-        "date_key",
+    mentions_someone = F.col("_names").isNotNull() & F.col("text").rlike(MENTION)
+    text = F.when(mentions_someone, _with_names(F.col("text"), F.col("_names"))).otherwise(F.coalesce("text", F.lit("")))
+    entry = F.concat(clock, F.lit(" "), F.coalesce("_author", F.lit(UNKNOWN)), F.lit(": "), text)
+    entries = messages.join(author, "member_id", "left").join(mentioned_names(dated, members), day, "left").select(
+        *day,
         F.floor(F.col("time_key") / 3600).alias("hour"),
-        F.struct(ts_value("ts").alias("at"), "ts", "source_member_id", entry.alias("entry")).alias("line"),
+        F.struct(ts_value("ts").alias("at"), "ts", "member_id", entry.alias("entry")).alias("line"),
     )
-    hours = entries.groupBy("channel_id", "date_key", "hour").agg(
+    hours = entries.groupBy(*day, "hour").agg(
         F.count(F.lit(1)).alias("messages"), F.array_join(F.sort_array(F.collect_list("line")).entry, "\n").alias("part")
     )
-    days = hours.groupBy("channel_id", "date_key").agg(
+    days = hours.groupBy(*day).agg(
         F.sum("messages").alias("messages"),
         F.array_join(F.sort_array(F.collect_list(F.struct("hour", "part"))).part, "\n").alias("transcript"),
     )

@@ -7,9 +7,11 @@ import glob
 from builders import channel, channel_page, frame, history_page, member, user_page
 from parley import jobs
 from parley.operators.mentions import unanswered_mentions
+from parley.plans import erasure, transcripts
 from parley.plans.suggestions import channel_suggestions
 from parley.sinks.tables import Warehouse
 from parley.streaming import loads as streaming
+from rows import plan_text
 from test_warehouse import _land
 
 DAY = 86400
@@ -79,3 +81,14 @@ def test_suggestions_skip_closed_and_joined_channels(spark):
     want = {"a": ("Z", z), "c": ("Y", 4 / 5 + 1 / 10**0.5), "d": ("Z", z), "e": ("Z", z), "g": ("X", 4 / 5)}
     assert {r.member_id: (r.rank, r.channel_id, r.score) for r in got.collect()} == {m: (1, c, round(s, 6)) for m, (c, s) in want.items()}
     assert channel_suggestions(spark.createDataFrame([], "member_id string, channel_id string"), spark.createDataFrame(listed, "id string, is_archived boolean, is_deleted boolean")).count() == 0
+
+
+def test_transcripts_name_mentions_without_moving_texts_for_it(spark):
+    items = spark.createDataFrame(
+        [("C1", "U1", "60", "hi <@U2>", 1, 1, 1), ("C1", "U2", "61", None, 1, 1, 2)],
+        "channel_id string, member_id string, ts string, text string, fetched_at long, page int, position int",
+    )
+    named = spark.createDataFrame([("U1", "ann"), ("U2", "bob")], "id string, name string")
+    days = transcripts.transcripts(items, named, named)
+    assert "hashpartitioning(text" not in plan_text(days)
+    assert [r.transcript for r in days.collect()] == ["00:01 ann: hi @bob\n00:01 bob: "]
