@@ -725,8 +725,8 @@ def forget_deleted_members(spark: SparkSession, base: str, warehouse: str | None
         for name, rows in {"member": w.members, "channel": w.channels, "channel_member": w.channel_members,
                            "group_member": w.group_members, "star": w.stars}.items():
             wh.replace(name, rows)
-        wh.replace("message", w.messages, "date_key")
-        wh.replace("reaction", w.reactions, "date_key")
+        wh.upsert_messages(msg.stored_rows(w.message_items()))
+        wh.insert_reactions(msg.reaction_rows(w.message_items(with_reactions=True)))
     erasure.forget_deleted_members(wh)
     return wh.read("message").select("channel_id", "member_id", "ts", "text")
 

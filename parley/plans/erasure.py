@@ -28,6 +28,9 @@ MEMBER_COLUMNS: dict[str, tuple[list[str], list[str]]] = {
     "failed_page": ([], ["subject_id"]),
 }
 
+# Ids that every task can hold, so that stored rows stay in the order of their days.
+HELD_IDS = 200_000
+
 # What follows '<@' up to the end of an id.
 MENTIONED = r"<@([^<>|]*)"
 
@@ -67,7 +70,8 @@ def without_mentions(messages: DataFrame, ids: DataFrame) -> DataFrame:
     cleaned = mentioning.join(patterns, "text", "left").withColumn(
         "text", F.when(F.col("_pattern").isNull(), F.col("text")).otherwise(F.regexp_replace("text", F.col("_pattern"), F.lit(f"<@{UNKNOWN}>")))
     )
-    return messages.where(~holds).unionByName(cleaned.drop("_pattern"))
+    cleaned = cleaned.drop("_pattern")
+    return messages.where(~holds).unionByName(cleaned.hint("rebalance", "date_key") if "date_key" in cleaned.columns else cleaned)
 
 
 def forgotten(table: str, rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -92,7 +96,9 @@ def forget_deleted_members(wh: Warehouse) -> None:
     ids = deleted_ids(read("member"))
     partition = lambda name: TABLES.get(name, (None, None))[1]
     if not ids.isEmpty():
-        wh.switch({name: wh.write_aside(name, forgotten(name, read(name), ids), partition(name)) for name in stored})
+        held = ids.limit(HELD_IDS + 1).count() <= HELD_IDS
+        ids = F.broadcast(ids) if held else ids
+        wh.switch({name: wh.write_aside(name, forgotten(name, read(name), ids), partition(name), dealt=held) for name in stored})
     for name in stored:
         wh.write_aside(name, read(name).limit(0))
 

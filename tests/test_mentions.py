@@ -92,3 +92,11 @@ def test_transcripts_name_mentions_without_moving_texts_for_it(spark):
     days = transcripts.transcripts(items, named, named)
     assert "hashpartitioning(text" not in plan_text(days)
     assert [r.transcript for r in days.collect()] == ["00:01 ann: hi @bob\n00:01 bob: "]
+
+
+def test_erasing_leaves_texts_without_mentions_in_place(spark):
+    stored = spark.createDataFrame([("C1", "U1", "1", "plain", 19700101), ("C1", "U2", "2", "to <@U1>", 19700101)],
+                                   "channel_id string, member_id string, ts string, text string, date_key int")
+    left = erasure.forgotten("message", stored, spark.createDataFrame([("U1",)], "id string"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(left)
+    assert sorted((r.member_id, r.text) for r in left.collect()) == [("U2", "to <@Unknown>"), ("Unknown", "plain")]
