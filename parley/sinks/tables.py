@@ -196,15 +196,16 @@ class Warehouse:
         usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return sliced.repartition(*([tasks] if tasks > usual else []), "date_key", "slice")
 
-    def upsert_messages(self, batch: DataFrame) -> None:
-        """Merge rows into the message table, rewriting only touched days.
+    def upsert_messages(self, batch: DataFrame) -> list[int | None]:
+        """Merge rows into the message table, rewriting only touched days, and return the keys of these days.
 
         ``batch`` has the stored columns and may hold several occurrences of a message. It is read twice.
         """
         batch = batch.select(*msg.STORED_MESSAGE_COLUMNS)
         days = self._days(batch)
+        touched = list(days)
         if not days:
-            return
+            return touched
         rows = batch
         if self.exists("message"):
             current = self._on_days(self.read("message"), days).select(*msg.STORED_MESSAGE_COLUMNS)
@@ -212,6 +213,7 @@ class Warehouse:
             rows = current.unionByName(batch)
         merged = msg.latest_occurrences(self._dealt(rows, days), "date_key", "slice")
         self.overwrite_partitions("message", merged, "date_key", dealt=True)
+        return touched
 
     def insert_reactions(self, batch: DataFrame) -> None:
         """Append the batch's reactions that the reaction table lacks.

@@ -57,11 +57,12 @@ def page_stream(
     return reader.option("pathGlobFilter", named).parquet(folder)
 
 
-def merge_history_batch(wh: Warehouse, pages: DataFrame) -> None:
-    """Upsert the messages and insert the reactions of one batch of history pages."""
+def merge_history_batch(wh: Warehouse, pages: DataFrame) -> list[int | None]:
+    """Upsert the messages and insert the reactions of one batch of history pages; returns the days of its messages."""
     items = message_items(usable(pages), with_reactions=True)
-    wh.upsert_messages(msg.stored_rows(items))
+    days = wh.upsert_messages(msg.stored_rows(items))
     wh.insert_reactions(msg.reaction_rows(items))
+    return days
 
 
 def quarantine_failed_pages(wh: Warehouse, pages: DataFrame) -> None:
@@ -80,10 +81,10 @@ def _history_sink(wh: Warehouse, counts: bool):
     def sink(batch: DataFrame, batch_id: int) -> None:
         pages = batch.persist()
         try:
-            merge_history_batch(wh, pages)
+            days = merge_history_batch(wh, pages)
             quarantine_failed_pages(wh, pages)
             if counts:
-                refresh_daily_counts(wh, pages)
+                refresh_daily_counts(wh, days)
         finally:
             pages.unpersist()
 
@@ -108,13 +109,10 @@ def stream_history(
     )
 
 
-def refresh_daily_counts(wh: Warehouse, pages: DataFrame) -> None:
-    """Recount distinct messages and authors for the day partitions the batch touched."""
-    touched = message_items(usable(pages)).select(ts_date_key("ts").alias("date_key")).distinct()
-    keys = [r[0] for r in touched.collect()]
-    if not keys:
-        return
-    wh.overwrite_partitions("daily_count", channel_daily_counts(_on_days(wh.read("message"), keys)), "date_key")
+def refresh_daily_counts(wh: Warehouse, days: list[int | None]) -> None:
+    """Recount distinct messages and authors for the day partitions a batch touched."""
+    if days:
+        wh.overwrite_partitions("daily_count", channel_daily_counts(_on_days(wh.read("message"), days)), "date_key")
 
 
 def _on_days(rows: DataFrame, keys: list[int | None]) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from parley.operators import messages as msg
 from parley.sinks import tables
 from parley.sinks.tables import Warehouse
+from parley.streaming import loads as streaming
 from parley.streaming.loads import channel_daily_counts
 from rows import plan_text
 
@@ -58,3 +59,13 @@ def test_tasks_grow_with_the_rows(spark, written):
     wh, _ = written
     rows = messages(spark, 1).unionByName(messages(spark, 2)).unionByName(messages(spark, 3))
     assert wh._dealt(rows, wh._days(rows), day_rows=2).rdd.getNumPartitions() == 12
+
+
+def test_merge_names_the_days_to_count_again(spark, written):
+    wh, _ = written
+    assert sorted(wh.upsert_messages(messages(spark, 1))) == [19700101, 19700102]
+    days = wh.upsert_messages(messages(spark, 2).where("date_key = 19700102"))
+    assert days == [19700102]
+    streaming.refresh_daily_counts(wh, days)
+    counts = spark.read.parquet(wh.path("daily_count")).select("channel_id", "date_key", "messages", "members")
+    assert list(map(tuple, counts.collect())) == [("C1", 19700102, 4, 4)]
