@@ -7,6 +7,9 @@ the same order-aware upserts as the batch loads: merges keep each message's
 pages may arrive in any order and a replayed batch changes nothing. Progress
 lives in the query's checkpoint, so a restart resumes with the files not yet
 committed. No watermark is used: late pages are upserted like any other.
+
+Each step of a load reads the batch's files again. Pages unpacked in memory take several times
+the room of their files, so a batch that is kept would crowd out the merges or go to disk.
 """
 
 from __future__ import annotations
@@ -78,15 +81,11 @@ def quarantine_failed_pages(wh: Warehouse, pages: DataFrame) -> None:
 
 
 def _history_sink(wh: Warehouse, counts: bool):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.persist()
-        try:
-            days = merge_history_batch(wh, pages)
-            quarantine_failed_pages(wh, pages)
-            if counts:
-                refresh_daily_counts(wh, days)
-        finally:
-            pages.unpersist()
+    def sink(pages: DataFrame, batch_id: int) -> None:
+        days = merge_history_batch(wh, pages)
+        quarantine_failed_pages(wh, pages)
+        if counts:
+            refresh_daily_counts(wh, days)
 
     return sink
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from builders import frame, history_page
 from parley.operators import messages as msg
 from parley.sinks import tables
 from parley.sinks.tables import Warehouse
@@ -69,3 +70,17 @@ def test_merge_names_the_days_to_count_again(spark, written):
     streaming.refresh_daily_counts(wh, days)
     counts = spark.read.parquet(wh.path("daily_count")).select("channel_id", "date_key", "messages", "members")
     assert list(map(tuple, counts.collect())) == [("C1", 19700102, 4, 4)]
+
+
+def land_page(spark, base):
+    """One page with a reaction and a mention, made up for the tests."""
+    said = [("message", "10", "U1", "<@U2>", [("a", ["U2"])])]
+    frame(spark, "history_pages", [history_page("C1", 100, said)]).write.parquet(f"{base}/history_pages.parquet")
+
+
+def test_history_stream_keeps_no_pages(spark, tmp_path, written):
+    wh, plans = written
+    land_page(spark, tmp_path)
+    streaming.stream_history(spark, str(tmp_path), wh, str(tmp_path / "progress"), daily_counts=True).awaitTermination()
+    assert [r.reactor_id for r in wh.read("reaction").collect()] == ["U2"]
+    assert len(plans) == 4 and not any("InMemoryTableScan" in plan for plan, _ in plans)
