@@ -84,3 +84,11 @@ def test_history_stream_keeps_no_pages(spark, tmp_path, written):
     streaming.stream_history(spark, str(tmp_path), wh, str(tmp_path / "progress"), daily_counts=True).awaitTermination()
     assert [r.reactor_id for r in wh.read("reaction").collect()] == ["U2"]
     assert len(plans) == 4 and not any("InMemoryTableScan" in plan for plan, _ in plans)
+
+
+def test_mention_stream_keeps_no_pages(spark, tmp_path, written):
+    wh, plans = written
+    land_page(spark, tmp_path)
+    streaming.stream_mentions(spark, str(tmp_path), wh, str(tmp_path / "progress")).awaitTermination()
+    assert wh.read("message").count() == 1
+    assert len(plans) == 2 and not any("InMemoryTableScan" in plan for plan, _ in plans)
